@@ -14,41 +14,43 @@ from pyspark.sql import functions as F
 
 MIN_SUPPORT = 0.01
 MIN_LIFT = 1.2
-MAX_RULE_ITEMS = 20
 
 
 def basket_sets(net: DataFrame, key: str = "order_id", item: str = "product_id") -> DataFrame:
-    """One row per basket with its distinct items."""
-    return net.filter(F.col(item).isNotNull()).groupBy(key).agg(F.array_sort(F.collect_set(item)).alias("items"))
+    """One row per basket with its distinct items (a basket whose items are all null stays, empty)."""
+    return net.groupBy(key).agg(F.array_sort(F.collect_set(item)).alias("items"))
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT, items: str = "items") -> DataFrame:
     """Item sets contained in at least ``min_support`` of the baskets, with support and size."""
     n = baskets.agg(F.count(F.lit(1)).alias("_n"))
     fp = FPGrowth(itemsCol=items, minSupport=min_support, minConfidence=1.0)
-    model = fp.fit(baskets.select(F.array_distinct(items).alias(items)))
+    model = fp.fit(baskets.select(F.array_distinct(F.filter(items, lambda x: x.isNotNull())).alias(items)))
     sets = model.freqItemsets
     return sets.crossJoin(F.broadcast(n)).select(
         F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
         (F.col("freq") / F.col("_n")).alias("support"))
 
 
-def association_rules(itemsets: DataFrame, min_lift: float = MIN_LIFT, max_items: int = MAX_RULE_ITEMS) -> DataFrame:
-    """All rules A → C from frequent itemsets of two or more items, with lift ≥ ``min_lift``."""
-    big = itemsets.filter((F.col("size") >= 2) & (F.col("size") <= max_items))
-    masks = big.select("items", "support", F.explode(
-        F.sequence(F.lit(1), (F.shiftleft(F.lit(1), F.col("size")) - 2))).alias("mask"))
-    picked = F.filter("items", lambda x, i: (F.shiftright(F.col("mask"), i) % 2) == 1)
-    rest = F.filter("items", lambda x, i: (F.shiftright(F.col("mask"), i) % 2) == 0)
+def association_rules(itemsets: DataFrame, min_lift: float = MIN_LIFT) -> DataFrame:
+    """All rules A → C from frequent itemsets of two or more items, with lift ≥ ``min_lift``.
+
+    An itemset of k items has 2^k − 2 splits, all of which are candidate rules; each split's
+    antecedent and consequent are subsets of a frequent set and therefore frequent themselves,
+    so both supports are found by an equi-join on the sorted item list.
+    """
+    big = itemsets.filter(F.col("size") >= 2)
+    masks = big.select("items", "support", F.explode(F.expr("sequence(1L, shiftleft(1L, size) - 2)")).alias("mask"))
+    picked = F.expr("filter(items, (x, i) -> shiftright(mask, i) % 2 = 1)")
+    rest = F.expr("filter(items, (x, i) -> shiftright(mask, i) % 2 = 0)")
     splits = masks.select(picked.alias("antecedent"), rest.alias("consequent"), "support")
     sa = itemsets.select(F.col("items").alias("antecedent"), F.col("support").alias("s_a"))
     sc = itemsets.select(F.col("items").alias("consequent"), F.col("support").alias("s_c"))
-    rules = splits.join(sa, "antecedent").join(sc, "consequent")
     confidence = F.col("support") / F.col("s_a")
-    return rules.select("antecedent", "consequent", "support", confidence.alias("confidence")) \
-        .join(sc, "consequent") \
-        .select("antecedent", "consequent", "support", "confidence", (F.col("confidence") / F.col("s_c")).alias("lift")) \
-        .filter(F.col("lift") >= min_lift)
+    return splits.join(sa, "antecedent").join(sc, "consequent").select(
+        "antecedent", "consequent", "support", confidence.alias("confidence"),
+        (confidence / F.col("s_c")).alias("lift"),
+    ).filter(F.col("lift") >= min_lift)
 
 
 def top_rules(rules: DataFrame, k: int = 10) -> DataFrame:
