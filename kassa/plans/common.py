@@ -6,8 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.operators import cleaning, customers, sales
+from kassa.operators import cleaning, customers, sales, segments
 from kassa.sources.shop import Shop
+from kassa.sources.tables import write_output
 
 
 class ShopInputs(Shop):
@@ -44,3 +45,19 @@ class ShopInputs(Shop):
     @cached_property
     def rfm_scores(self) -> DataFrame:
         return customers.rfm_scores(customers.rfm_metrics(self.current_orders))
+
+    @cached_property
+    def completed_orders(self) -> DataFrame:
+        return cleaning.completed_orders(self.current_orders)
+
+    @cached_property
+    def recency_segments(self) -> DataFrame:
+        """Segments by RFM recency score, a simple segmentation that needs no clustering."""
+        return segments.recency_segments(self.rfm_scores)
+
+    @cached_property
+    def density_segments(self) -> DataFrame:
+        """Density clusters of the scaled features, noise split by k-means; written once."""
+        scaled = segments.scale_features(self.customer_features)
+        clusters = segments.density_clusters(scaled)
+        return write_output(segments.customer_segments(clusters, scaled), "customer_segments")

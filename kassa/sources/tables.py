@@ -32,6 +32,13 @@ def write_output(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     return write_parquet(df, output_path(df.sparkSession, name), partition_by)
 
 
+def write_json_lines(df: DataFrame, name: str) -> DataFrame:
+    """Replace a JSON-lines table (one JSON document per row) below the output root; read it back."""
+    path = output_path(df.sparkSession, name)
+    df.select(F.to_json(F.struct("*")).alias("value")).write.mode("overwrite").text(path)
+    return df.sparkSession.read.json(path)
+
+
 def table_sink(df: DataFrame, name: str, path: str | None = None) -> None:
     """Replace a named catalog table. With ``path`` the table's files live there (an external
     table), which lets a later session replace it again."""
