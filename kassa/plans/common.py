@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,11 @@ from kassa.sources.shop import Shop
 from kassa.sources.tables import write_output
 
 
+def reference_sql(name: str) -> str:
+    """DuckDB-dialect SQL stating what a job returns, over the raw tables as views of their names."""
+    return resources.files("kassa.plans").joinpath("sql", f"{name}.sql").read_text()
+
+
 class ShopInputs(Shop):
     """The exports of one data folder plus the cleaned views most jobs start from."""
 
