@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def one_hot(features: DataFrame, col: str = "region", key: str = "order_id") -> DataFrame:
     """Long-form indicators of ``col``: one row per key and vocabulary value after the first
     (values sorted by code point), 1 where the key's value equals it."""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.operators import demand, metrics, models, sales
+from kassa.operators import demand, forecast, metrics, models, sales
 from kassa.plans.common import ShopInputs
 from kassa.plans.model_jobs import _store, model_path
 from kassa.sources.tables import write_output
@@ -61,3 +61,29 @@ def demand_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     residuals = test.select((F.col("actual") - F.col("predicted")).alias("residual"))
     write_output(metrics.histogram(residuals, ["residual"], 50).drop("column_name"), "demand_residuals")
     return metrics.regression_metrics(test)
+
+
+BACKTEST_PRODUCTS = 5
+BACKTEST_DAYS = 30
+FORECAST_DAYS = 7
+
+
+def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest of the trend + seasonality model on the best-selling products' daily units: fit up to
+    30 days before the last sale date, forecast each later day, and score the forecasts."""
+    daily = ShopInputs(spark, data_dir).daily_sales
+    top = sales.top_products_by_units(daily, BACKTEST_PRODUCTS)
+    chosen = daily.join(F.broadcast(top.select("product_id")), "product_id", "left_semi")
+    filled = sales.fill_daily_gaps(chosen).select("product_id", F.col("sale_date").alias("ds"), F.col("net_units").alias("y"))
+    cutoff = daily.agg(F.date_sub(F.max("sale_date"), BACKTEST_DAYS).alias("cutoff"))
+    test_days = filled.crossJoin(F.broadcast(cutoff)).filter(F.col("ds") > F.col("cutoff")) \
+        .groupBy("product_id").agg(F.count(F.lit(1)).alias("n_test"))
+    forecasts = forecast.backtest(filled, cutoff)
+    return forecast.forecast_errors(forecasts, top, test_days)
+
+
+def forecast_total_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop-wide daily units fitted over the whole history and forecast seven days ahead."""
+    total = sales.total_demand(ShopInputs(spark, data_dir).clean_lines)
+    series = total.select(F.lit("total").alias("series"), "ds", "y")
+    return forecast.forecast(series, FORECAST_DAYS).select("ds", "yhat", "yhat_lower", "yhat_upper")
