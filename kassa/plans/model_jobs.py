@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from kassa.operators import cleaning, metrics, models, sales
 from kassa.plans.common import ShopInputs
 from kassa.session import output_path
+from kassa.sources.tables import write_output
+from kassa.streaming import requests
 
 LOGISTIC = "to_buy_logistic"
 
@@ -25,9 +27,13 @@ def imputed_products(shop: ShopInputs) -> DataFrame:
     return cleaning.impute_mode(cleaning.impute_median(shop.products))
 
 
+def data_tag(data_dir: str) -> str:
+    """Short stable name of a data folder, so outputs of different folders never mix."""
+    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+
+
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return output_path(spark, "models", tag, name)
+    return output_path(spark, "models", data_tag(data_dir), name)
 
 
 def _store(model: PipelineModel, path: str) -> PipelineModel:
@@ -153,3 +159,16 @@ def score_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = ShopInputs(spark, data_dir)
     requests = cleaning.dedupe_by_key(shop.score_requests, "request_id")
     return models.score_requests(requests, to_buy_scores(spark, data_dir))
+
+
+def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests scored as a stream into the ``request_answers`` sink; returns the whole sink.
+
+    The product score table is written once and read back as the stream's static side, so each
+    micro-batch scans it rather than re-running the model over the products."""
+    tag = data_tag(data_dir)
+    scores = write_output(to_buy_scores(spark, data_dir), f"streams/{tag}/product_scores")
+    answers = requests.answer_stream(requests.request_stream(spark, data_dir), scores)
+    sink = output_path(spark, "streams", tag, "request_answers")
+    requests.run_to_end(answers, sink, output_path(spark, "streams", tag, "_checkpoint"))
+    return spark.read.parquet(sink)
