@@ -129,12 +129,17 @@ def top_products_by_units(daily: DataFrame, k: int = 5) -> DataFrame:
     return top_k(totals, k, "net_units", "product_id").select("rank", "product_id", "net_units")
 
 
-def top_products_by_lines(lines: DataFrame, products: DataFrame, k: int = 50) -> DataFrame:
+def lines_per_name(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines per product name; lines are counted per product first (a partial aggregate
+    before the shuffle), then summed over the products sharing a name."""
     per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     named = per_product.join(products.select("product_id", "name"), "product_id", "inner") \
         .filter(F.col("name").isNotNull())
-    per_name = named.groupBy("name").agg(F.sum("n").alias("n_lines"))
-    return top_k(per_name, k, "n_lines", "name").select("rank", "name", "n_lines")
+    return named.groupBy("name").agg(F.sum("n").alias("n_lines"))
+
+
+def top_products_by_lines(lines: DataFrame, products: DataFrame, k: int = 50) -> DataFrame:
+    return top_k(lines_per_name(lines, products), k, "n_lines", "name").select("rank", "name", "n_lines")
 
 
 def fill_daily_gaps(daily: DataFrame) -> DataFrame:
