@@ -38,3 +38,26 @@ def restock_list(points: DataFrame, scores: DataFrame | None = None) -> DataFram
         flagged = flagged.withColumn("p_sell", F.lit(None).cast("double"))
     return flagged.select("product_id", "current_stock", "reorder_point", "p_sell") \
         .orderBy(F.col("reorder_point").desc(), F.col("product_id").asc())
+
+
+def stock_positions(stock: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product: warehouse rows, summed free, total and reserved stock, warehouses with negative
+    free stock (backorders), and the difference to the product table's ``total_stock``.
+
+    Exact copies of warehouse rows are removed first; products without a warehouse row get zero
+    sums and a null difference only when their own total is null."""
+    per = stock.dropDuplicates().groupBy("product_id").agg(
+        F.count_distinct("warehouse_id").alias("n_warehouses"),
+        F.coalesce(F.sum("free_stock"), F.lit(0)).alias("free_stock"),
+        F.coalesce(F.sum("stock"), F.lit(0)).alias("warehouse_stock"),
+        F.coalesce(F.sum("reserved"), F.lit(0)).alias("reserved"),
+        F.count_if(F.col("free_stock") < 0).alias("n_backordered"))
+    j = products.select("product_id", "total_stock").join(per, "product_id", "left")
+    return j.select(
+        "product_id", F.coalesce("n_warehouses", F.lit(0)).alias("n_warehouses"),
+        F.coalesce("free_stock", F.lit(0)).alias("free_stock"),
+        F.coalesce("warehouse_stock", F.lit(0)).alias("warehouse_stock"),
+        F.coalesce("reserved", F.lit(0)).alias("reserved"),
+        F.coalesce("n_backordered", F.lit(0)).alias("n_backordered"),
+        "total_stock",
+        (F.col("total_stock") - F.coalesce("warehouse_stock", F.lit(0))).alias("stock_gap"))

@@ -114,3 +114,9 @@ def product_search(spark: SparkSession, data_dir: str, text: str = "zwart") -> D
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_duplicate_rows(ShopInputs(spark, data_dir).lines)
+
+
+def stock_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse stock per product next to the product table's own stock figure."""
+    shop = ShopInputs(spark, data_dir)
+    return inventory.stock_positions(shop.stock, shop.products)

@@ -14,7 +14,7 @@ from kassa.operators import mining
 from kassa.plans import customer_jobs, sales_jobs
 from kassa.plans.common import ShopInputs, reference_sql
 
-TABLES = ("shop_orders", "order_lines", "shop_products", "shop_customers")
+TABLES = ("shop_orders", "order_lines", "shop_products", "shop_customers", "product_stock")
 
 JOBS = {
     "current_orders": sales_jobs.current_orders,
@@ -22,6 +22,7 @@ JOBS = {
     "rfm_metrics": customer_jobs.rfm_metrics,
     "repeat_customers": customer_jobs.repeat_customers,
     "total_demand": sales_jobs.total_demand,
+    "stock_positions": sales_jobs.stock_positions,
 }
 
 
