@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -106,16 +108,21 @@ def to_buy_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     table = table.cache()
     train_all = table.filter(F.col("part") == "train")
     test_all = table.filter(F.col("part") == "test")
-    out = None
-    for setting, (scheme, rounds, depth, rate) in BOOSTED_SETTINGS.items():
+
+    def fit_one(setting: str) -> DataFrame:
+        scheme, rounds, depth, rate = BOOSTED_SETTINGS[setting]
         train = models.with_weights(train_all, scheme)
         model = models.fit_boosted_classifier(train, features, rounds, depth, rate)
         model = _store(model, model_path(spark, data_dir, f"to_buy_boosted_{setting}"))
         test = models.positive_probability(model, test_all).withColumnRenamed("label", "y")
-        row = metrics.binary_metrics(test).select(
+        return metrics.binary_metrics(test).select(
             F.lit(setting).alias("setting"), F.col("n").alias("n_test"), "accuracy", "roc_auc", "average_precision")
-        out = row if out is None else out.unionByName(row)
-    return out
+
+    # The two settings are independent fits; submitting both at once lets their stages share the
+    # executors instead of leaving them idle between the many small boosting jobs.
+    with ThreadPoolExecutor(len(BOOSTED_SETTINGS)) as pool:
+        rows = list(pool.map(fit_one, BOOSTED_SETTINGS))
+    return reduce(DataFrame.unionByName, rows)
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
