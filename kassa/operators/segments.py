@@ -1,12 +1,21 @@
 """Customer segmentation: scaled features, density-based clusters and k-means groups for noise.
 
-``density_clusters`` is DBSCAN written as joins. Customers with identical feature vectors are
-collapsed into one weighted site first. Sites fall into grid cells of side ``eps``; two sites
-within ``eps`` of each other lie in the same or adjacent cells, so candidate pairs come from
-joining each site with the sites of the (at most 3^d) adjacent non-empty cells, found by a join
-over the distinct cells only. Pairs are filtered by exact Euclidean distance. Connected groups of
-core sites are found by min-label propagation with pointer jumping; each round is checkpointed,
-and the loop runs until no label changes.
+``density_clusters`` is exact DBSCAN written as joins and aggregates over a grid. Customers with
+identical feature vectors are collapsed into one weighted site. Sites fall into fine cells of side
+eps / 3, so any two sites of one cell are within eps of each other. That gives three shortcuts
+that keep dense regions cheap:
+
+* a cell holding at least ``min_samples`` customers is core as a whole, with no distance checks;
+* the core sites of one cell are always linked, so each cell with core sites is one graph node;
+* a site's relation to a nearby cell is decided from the cell's bounding box where possible
+  (the whole box within eps, or none of it), and only the remaining cells are compared site by
+  site. Site pairs are counted or reduced to cell links in the stage that finds them; they are
+  never materialised.
+
+Nearby cells come from coarse cells of side eps (3 fine cells per axis): two sites within eps lie
+in the same or adjacent coarse cells, found by a join over the non-empty coarse cells and the
+3^d offsets. Linked cells are grouped by min-label propagation with pointer jumping; each round
+is checkpointed and the loop runs until no label changes.
 """
 
 from __future__ import annotations
@@ -43,21 +52,77 @@ def _z_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("z_")]
 
 
-def _squared_distance(a: str, b: str) -> F.Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)
+# Fine cells per eps along each axis: a fine cell's diagonal is sqrt(d) / 3 · eps, below eps for d ≤ 8.
+FINE_SPLIT = 3
 
 
-def _neighbour_cells(cells: DataFrame, dims: int) -> DataFrame:
-    """Pairs ``(cell_a, cell_b)`` of non-empty cells, ``cell_a <= cell_b``, at most one apart in every
-    dimension. The 3^d offsets are a fixed table set by the dimension alone."""
-    spark = cells.sparkSession
-    offsets = spark.range(3 ** dims).select(F.transform(
-        F.sequence(F.lit(0), F.lit(dims - 1)),
-        lambda i: (F.floor(F.col("id") / F.pow(F.lit(3), i)) % 3 - 1).cast("long")).alias("off"))
-    shifted = cells.crossJoin(F.broadcast(offsets)).select(
-        F.col("cell").alias("cell_a"), F.zip_with("cell", "off", lambda x, o: x + o).alias("cell_b"))
-    return shifted.filter(F.col("cell_a") <= F.col("cell_b")) \
-        .join(cells.select(F.col("cell").alias("cell_b")), "cell_b", "inner")
+def _sum_sq(terms: list[F.Column]) -> F.Column:
+    """Σ t², added in axis order (the order a point-by-point check uses)."""
+    total = F.lit(0.0)
+    for t in terms:
+        total = total + t * t
+    return total
+
+
+def _point_sq(a: str, b: str, d: int) -> F.Column:
+    """Squared Euclidean distance of two d-element array columns."""
+    return _sum_sq([F.col(a)[i] - F.col(b)[i] for i in range(d)])
+
+
+def _to_box_min_sq(v: str, lo: str, hi: str, d: int) -> F.Column:
+    """Squared distance from a point to the nearest point of a box; no box point is closer."""
+    return _sum_sq([F.greatest(F.lit(0.0), F.col(lo)[i] - F.col(v)[i], F.col(v)[i] - F.col(hi)[i])
+                    for i in range(d)])
+
+
+def _to_box_max_sq(v: str, lo: str, hi: str, d: int) -> F.Column:
+    """Squared distance from a point to the farthest corner of a box; no box point is farther."""
+    return _sum_sq([F.greatest(F.col(v)[i] - F.col(lo)[i], F.col(hi)[i] - F.col(v)[i]) for i in range(d)])
+
+
+def _box_gap_sq(a: str, b: str, d: int) -> F.Column:
+    """Squared smallest distance between boxes ``a`` and ``b`` (columns ``{a}_lo``, ``{a}_hi``, ...)."""
+    return _sum_sq([F.greatest(F.lit(0.0), F.col(f"{b}_lo")[i] - F.col(f"{a}_hi")[i],
+                               F.col(f"{a}_lo")[i] - F.col(f"{b}_hi")[i]) for i in range(d)])
+
+
+def _box_span_sq(a: str, b: str, d: int) -> F.Column:
+    """Squared largest distance between a point of box ``a`` and a point of box ``b``."""
+    return _sum_sq([F.greatest(F.col(f"{b}_hi")[i] - F.col(f"{a}_lo")[i], F.col(f"{a}_hi")[i] - F.col(f"{b}_lo")[i])
+                    for i in range(d)])
+
+
+def _bounds(d: int, prefix: str) -> list[F.Column]:
+    """Aggregates: the per-axis minimum and maximum of ``v`` as two arrays."""
+    return [F.array(*[F.min(F.col("v")[i]) for i in range(d)]).alias(f"{prefix}_lo"),
+            F.array(*[F.max(F.col("v")[i]) for i in range(d)]).alias(f"{prefix}_hi")]
+
+
+def _coarse_key(col: str, d: int, offset: list[F.Column] | None = None) -> F.Column:
+    """64-bit hash of a coarse cell index (optionally shifted by per-axis offsets), axis by axis."""
+    parts = [F.col(col)[i] + (offset[i] if offset else F.lit(0)) for i in range(d)]
+    return F.xxhash64(*parts)
+
+
+def _near_cells(cells: DataFrame, eps: float, d: int) -> DataFrame:
+    """Directed pairs ``(g, h)``, g ≠ h, of non-empty fine cells whose point boxes come within eps,
+    with h's box and weight. Candidates are the fine cells of adjacent coarse cells; the 3^d offsets
+    are generated per non-empty coarse cell (a count fixed by the dimension). Coarse cells are
+    matched by a 64-bit hash of their index: a collision only adds a candidate, and every candidate
+    is checked by its exact box distance."""
+    coarse = cells.select(_coarse_key("coarse", d).alias("key"), "coarse").distinct()
+    k = F.col("_k")
+    offset = [(F.floor(k / F.lit(3 ** i)) % 3 - 1).cast("long") for i in range(d)]
+    adjacent = coarse.select(F.col("key").alias("key_g"), "coarse",
+                             F.explode(F.sequence(F.lit(0), F.lit(3 ** d - 1))).alias("_k")) \
+        .select("key_g", _coarse_key("coarse", d, offset).alias("key_h")) \
+        .join(coarse.select(F.col("key").alias("key_h")), "key_h")
+    g = cells.select(F.col("cell").alias("g"), _coarse_key("coarse", d).alias("key_g"), "g_lo", "g_hi")
+    h = cells.select(F.col("cell").alias("h"), _coarse_key("coarse", d).alias("key_h"),
+                     F.col("g_lo").alias("h_lo"), F.col("g_hi").alias("h_hi"), F.col("weight").alias("h_w"))
+    return g.join(adjacent, "key_g").join(h, "key_h") \
+        .filter((F.col("g") != F.col("h")) & (_box_gap_sq("g", "h", d) <= F.lit(eps * eps))) \
+        .select("g", "h", "h_lo", "h_hi", "h_w")
 
 
 def _components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -84,39 +149,81 @@ def density_clusters(scaled: DataFrame, eps: float = EPS, min_samples: int = MIN
     Clusters are numbered in order of their smallest core customer_id; a border customer takes the
     lowest-numbered cluster among its core neighbours."""
     zc = _z_columns(scaled)
+    d = len(zc)
+    eps2 = F.lit(eps * eps)
     ensure_checkpoint_dir(scaled.sparkSession)
     # Materialised once: sites and members are matched on the exact vector, and a recomputed
     # mean or deviation may differ in its last bits.
     pts = scaled.select("customer_id", F.array(*[F.col(c) for c in zc]).alias("v")).checkpoint()
-    sites = pts.groupBy("v").agg(F.min("customer_id").alias("site"), F.count(F.lit(1)).alias("w")) \
-        .withColumn("cell", F.transform("v", lambda x: F.floor(x / F.lit(eps)).cast("long")))
-    sites = sites.checkpoint()
-    cells = sites.select("cell").distinct()
-    adjacent = _neighbour_cells(cells, len(zc))
-    a = sites.select(F.col("site").alias("a"), F.col("v").alias("va"), F.col("w").alias("wa"), F.col("cell").alias("cell_a"))
-    b = sites.select(F.col("site").alias("b"), F.col("v").alias("vb"), F.col("w").alias("wb"), F.col("cell").alias("cell_b"))
-    candidates = a.join(adjacent, "cell_a").join(b, "cell_b") \
-        .filter((F.col("cell_a") < F.col("cell_b")) | (F.col("a") < F.col("b")))
-    pairs = candidates.filter(_squared_distance("va", "vb") <= F.lit(eps * eps)) \
-        .select("a", "b", "wa", "wb").checkpoint()
-
-    around = pairs.select(F.col("a").alias("site"), F.col("wb").alias("w")) \
-        .unionByName(pairs.select(F.col("b").alias("site"), F.col("wa").alias("w"))) \
-        .groupBy("site").agg(F.sum("w").alias("_near"))
-    counted = sites.select("site", "w").join(around, "site", "left") \
-        .select("site", ((F.col("w") + F.coalesce(F.col("_near"), F.lit(0))) >= min_samples).alias("is_core"))
-    core = counted.filter("is_core").select(F.col("site").alias("node"))
-    core_ids = core.select(F.col("node").alias("a"))
-    core_edges = pairs.join(core_ids, "a").join(core_ids.withColumnRenamed("a", "b"), "b") \
-        .select(F.col("a").alias("u"), F.col("b").alias("v"))
-    labels = _components(core, core_edges)
-
+    side = F.lit(eps / FINE_SPLIT)
+    placed = pts.groupBy("v").agg(F.min("customer_id").alias("site"), F.count(F.lit(1)).alias("w")) \
+        .withColumn("index", F.transform("v", lambda x: F.floor(x / side).cast("long")))
+    # A cell is named by its smallest site, so later joins use one long key instead of the index.
+    cells = placed.groupBy("index").agg(F.min("site").alias("cell"), F.sum("w").alias("weight"), *_bounds(d, "g")) \
+        .withColumn("coarse", F.transform("index", lambda c: F.floor(c / F.lit(FINE_SPLIT)).cast("long"))).checkpoint()
+    sites = placed.join(cells.select("index", "cell"), "index").select("site", "v", "w", "cell").checkpoint()
+    near = _near_cells(cells, eps, d).checkpoint()
+
+    # Core status. Sites of a full cell are core; any other site counts its own cell, the nearby
+    # cells wholly within eps by their weight, and the sites of cells that its eps-ball cuts.
+    sparse = sites.join(cells.filter(F.col("weight") < min_samples).select("cell", F.col("weight").alias("own_w")), "cell")
+    reach = sparse.select("site", "v", F.col("cell").alias("g")).join(near, "g").select(
+        "site", "v", "h", "h_w", _to_box_min_sq("v", "h_lo", "h_hi", d).alias("_mn"),
+        _to_box_max_sq("v", "h_lo", "h_hi", d).alias("_mx")).filter(F.col("_mn") <= eps2).checkpoint()
+    whole = reach.filter(F.col("_mx") <= eps2).groupBy("site").agg(F.sum("h_w").alias("_whole"))
+    others = sites.select(F.col("cell").alias("h"), F.col("v").alias("q_v"), F.col("w").alias("q_w"))
+    cut = reach.filter(F.col("_mx") > eps2).select("site", "v", "h").join(others, "h") \
+        .filter(_point_sq("v", "q_v", d) <= eps2).groupBy("site").agg(F.sum("q_w").alias("_cut"))
+    counted = sparse.select("site", "own_w").join(whole, "site", "left").join(cut, "site", "left").select(
+        "site", ((F.col("own_w") + F.coalesce("_whole", F.lit(0)) + F.coalesce("_cut", F.lit(0))) >= min_samples)
+        .alias("is_core"))
+    flags = sites.select("site", "cell", "v").join(counted, "site", "left") \
+        .select("site", "cell", "v", F.coalesce("is_core", F.lit(True)).alias("is_core")).checkpoint()
+
+    # Links between cells with core sites: decided from the core boxes where the farthest pair is
+    # within eps; otherwise from the cell with fewer core sites, site by site against the other's box
+    # and then, where still open, against its core sites.
+    core = flags.filter("is_core")
+    nodes = core.groupBy("cell").agg(F.min("site").alias("node"), F.count(F.lit(1)).alias("n_core"), *_bounds(d, "c")) \
+        .checkpoint()
+    side_g = nodes.select(F.col("cell").alias("g"), F.col("node").alias("node_g"), F.col("n_core").alias("n_g"),
+                          F.col("c_lo").alias("g_lo"), F.col("c_hi").alias("g_hi"))
+    side_h = nodes.select(F.col("cell").alias("h"), F.col("node").alias("node_h"), F.col("n_core").alias("n_h"),
+                          F.col("c_lo").alias("h_lo"), F.col("c_hi").alias("h_hi"))
+    linkable = near.select("g", "h").join(side_g, "g").join(side_h, "h").filter(_box_gap_sq("g", "h", d) <= eps2)
+    sure = linkable.filter((_box_span_sq("g", "h", d) <= eps2) & (F.col("node_g") < F.col("node_h"))) \
+        .select("node_g", "node_h")
+    smaller_first = (F.col("n_g") < F.col("n_h")) | ((F.col("n_g") == F.col("n_h")) & (F.col("node_g") < F.col("node_h")))
+    open_pairs = linkable.filter((_box_span_sq("g", "h", d) > eps2) & smaller_first) \
+        .select("g", "h", "node_g", "node_h", "h_lo", "h_hi")
+    probe = core.select(F.col("cell").alias("g"), "v").join(open_pairs, "g").select(
+        "v", "h", "node_g", "node_h", _to_box_min_sq("v", "h_lo", "h_hi", d).alias("_mn"),
+        _to_box_max_sq("v", "h_lo", "h_hi", d).alias("_mx")).filter(F.col("_mn") <= eps2).checkpoint()
+    by_box = probe.filter(F.col("_mx") <= eps2).select("node_g", "node_h").distinct()
+    core_pts = core.select(F.col("cell").alias("h"), F.col("v").alias("q_v"))
+    by_site = probe.filter(F.col("_mx") > eps2).join(by_box, ["node_g", "node_h"], "left_anti").join(core_pts, "h") \
+        .filter(_point_sq("v", "q_v", d) <= eps2).select("node_g", "node_h")
+    links = sure.unionByName(by_box).unionByName(by_site).distinct() \
+        .select(F.col("node_g").alias("u"), F.col("node_h").alias("v")).checkpoint()
+    labels = _components(nodes.select("node"), links)
     ranked = rank_ascending(labels.select("label").distinct(), ["label"], "label", "_r")
-    core_cluster = labels.join(ranked, "label").select(F.col("node").alias("site"), (F.col("_r") - 1).cast("int").alias("cluster"))
-    via = pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    border = via.join(core_cluster.withColumnRenamed("site", "b"), "b") \
-        .groupBy(F.col("a").alias("site")).agg(F.min("cluster").alias("_border"))
-    site_cluster = counted.join(core_cluster, "site", "left").join(border, "site", "left").select(
+    node_cluster = labels.join(ranked, "label").select("node", (F.col("_r") - 1).cast("int").alias("cluster")).checkpoint()
+
+    # Border sites: the nodes of their own cell and of nearby cells holding a core site within eps.
+    loose = flags.filter(~F.col("is_core")).select("site", F.col("cell").alias("g"), "v")
+    own = loose.join(nodes.select(F.col("cell").alias("g"), "node"), "g").select("site", "node")
+    reach_core = loose.join(near.select("g", "h"), "g").join(side_h.select("h", "node_h", "h_lo", "h_hi"), "h").select(
+        "site", "v", "h", "node_h", _to_box_min_sq("v", "h_lo", "h_hi", d).alias("_mn"),
+        _to_box_max_sq("v", "h_lo", "h_hi", d).alias("_mx")).filter(F.col("_mn") <= eps2).checkpoint()
+    in_box = reach_core.filter(F.col("_mx") <= eps2).select("site", F.col("node_h").alias("node"))
+    in_cut = reach_core.filter(F.col("_mx") > eps2).join(core_pts, "h") \
+        .filter(_point_sq("v", "q_v", d) <= eps2).select("site", F.col("node_h").alias("node"))
+    border = own.unionByName(in_box).unionByName(in_cut).join(node_cluster, "node") \
+        .groupBy("site").agg(F.min("cluster").alias("_border"))
+
+    core_cluster = core.select("site", "cell").join(nodes.select("cell", "node"), "cell").join(node_cluster, "node") \
+        .select("site", "cluster")
+    site_cluster = flags.select("site", "is_core").join(core_cluster, "site", "left").join(border, "site", "left").select(
         "site", "is_core",
         F.when(F.col("is_core"), F.col("cluster")).otherwise(F.coalesce(F.col("_border"), F.lit(-1))).alias("cluster"))
     member = pts.join(sites.select("v", "site"), "v")
