@@ -61,6 +61,26 @@ def test_density_clusters_match_brute_force(spark, eps, min_samples):
     assert got == expected
 
 
+def _crowded_points(seed: int = 8) -> np.ndarray:
+    rng = np.random.default_rng(seed)
+    tight = rng.normal(0.0, 0.02, size=(300, 7))                      # one crowded cell
+    halo = rng.normal(0.0, 0.35, size=(150, 7))                       # sparse cells cut by eps-balls
+    twin = rng.normal(0.0, 0.02, size=(120, 7)) + np.array([0.52] + [0.0] * 6)   # a blob just over eps away
+    edge = np.array([[0.5 * k / 10] + [0.0] * 6 for k in range(11)])  # a line reaching exactly eps
+    return np.vstack([tight, halo, twin, edge])
+
+
+@pytest.mark.parametrize("eps,min_samples", [(0.5, 50), (0.3, 20), (0.1, 60)])
+def test_density_clusters_crowded_cells_match_brute_force(spark, eps, min_samples):
+    x = _crowded_points()
+    ids = np.random.default_rng(2).permutation(len(x)) + 1
+    df = spark.createDataFrame([(int(i), *map(float, p)) for i, p in zip(ids, x)], ["customer_id", *ZC])
+    got = {r["customer_id"]: (r["cluster"], r["is_core"]) for r in
+           segments.density_clusters(df, eps, min_samples).collect()}
+    cluster, core = _brute_dbscan(x, ids, eps, min_samples)
+    assert got == {int(i): (int(c), bool(k)) for i, c, k in zip(ids, cluster, core)}
+
+
 def test_scale_features_constant_and_null_columns(spark):
     rows = [(1, 10.0, None), (2, 10.0, 4.0), (3, 10.0, 8.0)]
     df = spark.createDataFrame(rows, "customer_id long, total_revenue double, avg_order_value double")
