@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kassa.functions.scalars import epoch_micros
+from kassa.operators.values import with_values
 
 # Column lists kept per cleaned entity.
 ENTITY_COLUMNS = {
@@ -99,7 +100,7 @@ def impute_median(df: DataFrame, cols: Iterable[str] | None = None, empty: float
         return df
     source = fit_on if fit_on is not None else df
     stats = source.agg(*[F.median(F.col(c).cast("double")).alias(f"_m_{c}") for c in cols])
-    filled = df.crossJoin(F.broadcast(stats))
+    filled = df.transform(with_values, stats)
     out = [
         F.coalesce(F.col(c).cast("double"), F.col(f"_m_{c}"), F.lit(float(empty))).alias(c)
         if c in cols else F.col(c)
@@ -132,7 +133,7 @@ def impute_mode(df: DataFrame, cols: Iterable[str] | None = None, empty: str = U
     source = fit_on if fit_on is not None else df
     modes = column_modes(source, cols)
     wide = modes.agg(*[F.max(F.when(F.col("column_name") == c, F.col("mode"))).alias(f"_m_{c}") for c in cols])
-    filled = df.crossJoin(F.broadcast(wide))
+    filled = df.transform(with_values, wide)
     out = [
         F.coalesce(F.col(c), F.col(f"_m_{c}"), F.lit(empty)).alias(c) if c in cols else F.col(c)
         for c in df.columns
@@ -146,7 +147,7 @@ def impute_timestamp(df: DataFrame, cols: Sequence[str], as_of=None) -> DataFram
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     stats = df.agg(*[F.median(epoch_micros(c)).alias(f"_m_{c}") for c in cols])
     midnight = (F.lit(as_of).cast("date") if as_of is not None else F.current_date()).cast("timestamp_ntz")
-    filled = df.crossJoin(F.broadcast(stats))
+    filled = df.transform(with_values, stats)
     out = []
     for c in df.columns:
         if c in cols:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kassa.functions.scalars import hour, month, weekday, whole_days_between
 from kassa.operators.cleaning import completed_orders
 from kassa.operators.ordered import id_bucket, neighbours, running_sums
+from kassa.operators.values import with_values
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 QUINTILE_EDGES = (0.2, 0.4, 0.6, 0.8)
@@ -31,7 +32,7 @@ def rfm_metrics(orders: DataFrame) -> DataFrame:
         F.max("created_on").alias("_last"), F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("total_price"), F.lit(0.0)).alias("monetary"))
     latest = base.agg(F.max("created_on").alias("_latest"))
-    return per.crossJoin(F.broadcast(latest)).select(
+    return per.transform(with_values, latest).select(
         "customer_id", whole_days_between("_last", "_latest").alias("recency"), "frequency", "monetary")
 
 
@@ -55,7 +56,7 @@ def rfm_scores(rfm: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
     )
     ranked = rank_ascending(rfm, ["frequency", "customer_id"], "customer_id", "_r")
-    j = ranked.crossJoin(F.broadcast(edges))
+    j = ranked.transform(with_values, edges)
     f_score = F.when(F.col("_n") <= 1, F.lit(1)).otherwise(
         F.greatest(F.lit(1), F.ceil(F.lit(5) * (F.col("_r") - 1) / (F.col("_n") - 1)))).cast("int")
     scored = j.select(

@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from kassa.operators.values import with_values
 
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
@@ -123,7 +124,7 @@ def backtest(filled: DataFrame, cutoff: DataFrame) -> DataFrame:
     """Per product of ``filled`` (product_id, ds, y): fit on days ≤ cutoff, forecast the later days.
 
     ``cutoff`` is a one-row table with column ``cutoff`` (a date)."""
-    marked = filled.crossJoin(F.broadcast(cutoff)).select(
+    marked = filled.transform(with_values, cutoff).select(
         "product_id", F.col("ds").cast("timestamp_ntz").alias("ds"), F.col("y").cast("double").alias("y"),
         (F.col("ds") > F.col("cutoff")).cast("int").alias("is_test"))
     return marked.groupBy("product_id").applyInPandas(

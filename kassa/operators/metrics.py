@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa.operators.ordered import running_sums, value_bucket
+from kassa.operators.values import with_values
 
 
 def score_points(scored: DataFrame, label: str = "y", score: str = "score") -> DataFrame:
@@ -25,7 +26,7 @@ def score_points(scored: DataFrame, label: str = "y", score: str = "score") -> D
     bucket = value_bucket(counts, "_desc")
     cum = running_sums(counts, ["_desc"], bucket, {"tp": F.col("pos"), "fp": F.col("neg"), "point": F.lit(1)})
     totals = counts.agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
-    return cum.crossJoin(F.broadcast(totals)).drop("_desc")
+    return cum.transform(with_values, totals).drop("_desc")
 
 
 def roc_curve(scored: DataFrame, label: str = "y", score: str = "score") -> DataFrame:
@@ -60,7 +61,7 @@ def binary_metrics(scored: DataFrame, label: str = "y", score: str = "score", th
         F.count(F.lit(1)).alias("n"),
         F.avg(((F.col(score) >= threshold).cast("int") == F.col(label)).cast("double")).alias("accuracy"))
     both_classes = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
-    return acc.crossJoin(area).select(
+    return acc.transform(with_values, area).select(
         "n", "accuracy",
         F.when(both_classes, F.col("_auc2") / (F.lit(2.0) * F.col("n_pos") * F.col("n_neg"))).alias("roc_auc"),
         F.when(both_classes, F.col("_ap") / F.col("n_pos")).alias("average_precision"),
@@ -104,7 +105,7 @@ def multilabel_report(pred: DataFrame, key: str = "order_id", label: str = "labe
         F.count_if(t & p).alias("tp"), F.count_if(~t & p).alias("fp"), F.count_if(t & ~p).alias("fn"))
     sp, sr, sf = _prf(F.col("tp"), F.col("fp"), F.col("fn"))
     samples = per_key.agg(F.avg(sp).alias("precision"), F.avg(sr).alias("recall"), F.avg(sf).alias("f1")) \
-        .crossJoin(macro_w.select(F.col("s").alias("support"))) \
+        .transform(with_values, macro_w.select(F.col("s").alias("support"))) \
         .select(F.lit("samples avg").alias("label"), "precision", "recall", "f1", "support")
     return labels.unionByName(micro).unionByName(macro).unionByName(weighted).unionByName(samples) \
         .withColumn("support", F.col("support").cast("long"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from kassa.operators.values import with_values
 
 MIN_SUPPORT = 0.01
 MIN_LIFT = 1.2
@@ -27,7 +28,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT, item
     fp = FPGrowth(itemsCol=items, minSupport=min_support, minConfidence=1.0)
     model = fp.fit(baskets.select(F.array_distinct(F.filter(items, lambda x: x.isNotNull())).alias(items)))
     sets = model.freqItemsets
-    return sets.crossJoin(F.broadcast(n)).select(
+    return sets.transform(with_values, n).select(
         F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
         (F.col("freq") / F.col("_n")).alias("support"))
 

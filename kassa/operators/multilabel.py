@@ -12,13 +12,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from kassa.operators.values import with_values
 
 
 def one_hot(features: DataFrame, col: str = "region", key: str = "order_id") -> DataFrame:
     """Long-form indicators of ``col``: one row per key and vocabulary value after the first
     (values sorted by code point), 1 where the key's value equals it."""
     vocab = features.agg(F.slice(F.array_sort(F.collect_set(col)), 2, 1 << 30).alias("_vocab"))
-    return features.select(key, col).crossJoin(F.broadcast(vocab)) \
+    return features.select(key, col).transform(with_values, vocab) \
         .select(key, col, F.explode("_vocab").alias(f"{col}_value")) \
         .select(key, f"{col}_value", (F.col(col) == F.col(f"{col}_value")).cast("int").alias("indicator"))
 
@@ -28,7 +29,7 @@ def label_table(features: DataFrame, basket: DataFrame, top_names: DataFrame) ->
     names = top_names.agg(F.collect_list(F.struct("rank", "name")).alias("_labels"))
     held = basket.join(F.broadcast(top_names.select("name")), "name", "left_semi") \
         .select("order_id", F.col("name").alias("label"), F.col("in_basket").alias("_y"))
-    grid = features.crossJoin(F.broadcast(names)).select(
+    grid = features.transform(with_values, names).select(
         "order_id", "region", "month", "weekday", "quantity", F.inline("_labels")) \
         .withColumnRenamed("name", "label")
     return grid.join(held, ["order_id", "label"], "left").select(
@@ -74,7 +75,7 @@ def multilabel_report(scored: DataFrame, key: str = "order_id", label: str = "la
         return F.struct(F.lit(name).alias(label), pr.alias("precision"), rc.alias("recall"), f1.alias("f1"),
                         s.alias("support"))
 
-    averages = totals.crossJoin(samples).select(F.inline(F.array(
+    averages = totals.transform(with_values, samples).select(F.inline(F.array(
         row("micro avg", micro_p, micro_r, _f1(micro_p, micro_r)),
         row("macro avg", F.col("mp"), F.col("mr"), F.col("mf")),
         row("weighted avg", _ratio(F.col("wp"), s), _ratio(F.col("wr"), s), _ratio(F.col("wf"), s)),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kassa.operators import metrics
+from kassa.operators.values import with_values
 
 IQR_K = 1.5
 Z_LIMIT = 3.0
@@ -56,7 +57,7 @@ def table_overview(df: DataFrame) -> DataFrame:
                    for f in df.schema.fields]
     cols = spark.createDataFrame(schema_rows, "column_name string, spark_type string, likely_key boolean")
     counts = df.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("n_columns", F.lit(len(df.columns)).cast("long"))
-    return cols.crossJoin(counts)
+    return cols.transform(with_values, counts)
 
 
 def missing_profile(df: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str] | None = None, k: float = IQ
         return df.sparkSession.createDataFrame(
             [], "column_name string, lower double, upper double, n_outliers bigint, pct double, severity string")
     fences = iqr_fences(df, cols, k)
-    counted = df.crossJoin(F.broadcast(fences)).groupBy(*fences.columns).agg(
+    counted = df.transform(with_values, fences).groupBy(*fences.columns).agg(
         *[F.count_if(_outside(c)).alias(_stat(c, "n_outliers")) for c in cols])
     counted = counted.withColumns({_stat(c, "rows"): F.col("_rows") for c in cols})
     long = _per_column(counted, cols, ["lower", "upper", "iqr", "n_outliers", "rows"])
@@ -146,7 +147,7 @@ def zscore_outliers(df: DataFrame, cols: Sequence[str] | None = None, z: float =
         F.avg(F.col(c).cast("double")).alias(_stat(c, "mean")), F.stddev_pop(F.col(c).cast("double")).alias(_stat(c, "sd")),
         F.count(c).alias(_stat(c, "count")))])
     over = {c: (F.abs(F.col(c).cast("double") - F.col(_stat(c, "mean"))) / F.col(_stat(c, "sd")) > z) for c in cols}
-    counted = df.crossJoin(F.broadcast(stats)).groupBy(*stats.columns).agg(
+    counted = df.transform(with_values, stats).groupBy(*stats.columns).agg(
         *[F.count_if((F.col(_stat(c, "sd")) > 0) & over[c]).alias(_stat(c, "n_outliers")) for c in cols])
     long = _per_column(counted, cols, ["sd", "count", "n_outliers"])
     return long.filter((F.col("sd") > 0) & (F.col("count") > 0) & (F.col("n_outliers") > 0)).select(
@@ -157,7 +158,7 @@ def flag_outlier_rows(df: DataFrame, cols: Sequence[str], key: str, k: float = I
     """Per row: a flag per column for values strictly outside its IQR fences (null is false), and
     their OR."""
     fences = iqr_fences(df, cols, k)
-    j = df.crossJoin(F.broadcast(fences))
+    j = df.transform(with_values, fences)
     flags = [F.coalesce(_outside(c), F.lit(False)).alias(f"{c}_outlier") for c in cols]
     out = j.select(key, *flags)
     return out.withColumn("any_outlier", reduce(lambda a, b: a | b, [F.col(f"{c}_outlier") for c in cols]))
@@ -200,7 +201,7 @@ def box_stats(df: DataFrame, cols: Sequence[str] | None = None, k: float = IQR_K
     """Quartiles, mean, whiskers (furthest values inside the fences) and outlier count per column."""
     cols = list(cols) if cols is not None else numeric_columns(df, exclude)
     fences = iqr_fences(df, cols, k)
-    j = df.crossJoin(F.broadcast(fences))
+    j = df.transform(with_values, fences)
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")

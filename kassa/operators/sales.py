@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.functions.scalars import month, weekday
+from kassa.operators.values import with_values
 
 FAR_FUTURE = "2100-01-01 00:00:00"
 
@@ -156,7 +157,7 @@ def fill_daily_gaps(daily: DataFrame) -> DataFrame:
 def holdout_split(daily: DataFrame, days: int = 30, date_col: str = "sale_date") -> DataFrame:
     """Cut at the global last date minus ``days``: train on or before the cutoff, test after."""
     cutoff = daily.agg(F.date_sub(F.max(date_col), days).alias("cutoff"))
-    return daily.crossJoin(F.broadcast(cutoff)).withColumn(
+    return daily.transform(with_values, cutoff).withColumn(
         "part", F.when(F.col(date_col) <= F.col("cutoff"), F.lit("train")).otherwise(F.lit("test")))
 
 

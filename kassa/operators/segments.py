@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from kassa.operators.customers import rank_ascending
 from kassa.session import ensure_checkpoint_dir
+from kassa.operators.values import with_values
 
 # The seven behaviour features the segmentation works on.
 CLUSTER_FEATURES = (
@@ -43,7 +44,7 @@ def scale_features(features: DataFrame, cols: tuple[str, ...] = CLUSTER_FEATURES
     """z = (x − mean) / population deviation per column, nulls as 0; a constant column gives 0."""
     filled = features.select("customer_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
     stats = filled.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
-    return filled.crossJoin(F.broadcast(stats)).select("customer_id", *[
+    return filled.transform(with_values, stats).select("customer_id", *[
         F.when(F.col(f"_s_{c}") > 0, (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).otherwise(F.lit(0.0))
         .alias(f"z_{c}") for c in cols])
 

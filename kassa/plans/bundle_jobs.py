@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kassa.operators import bundles, customers
 from kassa.plans.common import ShopInputs
 from kassa.sources.tables import write_json_lines, write_output
+from kassa.operators.values import with_values
 
 CATALOG_COLUMNS = ["segment", "tier", "name", "target_price", "product_count", "discount_pct", "cross_sell"]
 
@@ -99,7 +100,7 @@ class BundleRun:
         }
         row = self.summary().select(F.current_timestamp().alias("generated_at"), F.struct("*").alias("counts"))
         for name, table in nested.items():
-            row = row.crossJoin(table.agg(F.collect_list(F.struct(*table.columns)).alias(name)))
+            row = row.transform(with_values, table.agg(F.collect_list(F.struct(*table.columns)).alias(name)))
         return row
 
 

@@ -12,6 +12,7 @@ from kassa.plans.common import ShopInputs
 from kassa.session import output_path
 from kassa.sources import baskets
 from kassa.sources.tables import table_scan, table_sink, write_output
+from kassa.operators.values import with_values
 
 PRODUCTS_TABLE = "products"
 
@@ -34,7 +35,7 @@ def clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, (raw, clean) in cleaned_tables(shop).items():
         written = write_output(clean, f"clean/{name}")
         reports.append(raw.agg(F.count(F.lit(1)).alias("rows_in"))
-                       .crossJoin(written.agg(F.count(F.lit(1)).alias("rows_out")))
+                       .transform(with_values, written.agg(F.count(F.lit(1)).alias("rows_out")))
                        .select(F.lit(name).alias("table_name"), "rows_in", "rows_out"))
     return reduce(DataFrame.unionByName, reports)
 
@@ -52,7 +53,7 @@ def impute_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         written = write_output(impute_table(clean), f"imputed/{name}")
         before = cleaning.null_cells(clean).select(F.col("missing").alias("missing_before"), "total_cells")
         after = cleaning.null_cells(written).select(F.col("missing").alias("missing_after"))
-        reports.append(before.crossJoin(after).select(
+        reports.append(before.transform(with_values, after).select(
             F.lit(name).alias("table_name"), "missing_before", "missing_after", "total_cells"))
     return reduce(DataFrame.unionByName, reports)
 

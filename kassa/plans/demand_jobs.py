@@ -10,6 +10,7 @@ from kassa.operators import demand, forecast, metrics, models, sales
 from kassa.plans.common import ShopInputs
 from kassa.plans.model_jobs import _store, model_path
 from kassa.sources.tables import write_output
+from kassa.operators.values import with_values
 
 DEMAND_FEATURES = ["price", "stock", "lead_time", "sold_7d", "sold_30d"]
 
@@ -76,7 +77,7 @@ def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = daily.join(F.broadcast(top.select("product_id")), "product_id", "left_semi")
     filled = sales.fill_daily_gaps(chosen).select("product_id", F.col("sale_date").alias("ds"), F.col("net_units").alias("y"))
     cutoff = daily.agg(F.date_sub(F.max("sale_date"), BACKTEST_DAYS).alias("cutoff"))
-    test_days = filled.crossJoin(F.broadcast(cutoff)).filter(F.col("ds") > F.col("cutoff")) \
+    test_days = filled.transform(with_values, cutoff).filter(F.col("ds") > F.col("cutoff")) \
         .groupBy("product_id").agg(F.count(F.lit(1)).alias("n_test"))
     forecasts = forecast.backtest(filled, cutoff)
     return forecast.forecast_errors(forecasts, top, test_days)

@@ -13,6 +13,7 @@ from kassa.plans.common import ShopInputs
 from kassa.plans.model_jobs import data_tag, model_path
 from kassa.session import output_path
 from kassa.sources.tables import write_output
+from kassa.operators.values import with_values
 
 TOP_LABELS = 50
 STAND_IN_POSITIVE_RANKS = 5
@@ -64,7 +65,7 @@ def multilabel_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     table = label_table(spark, data_dir)
     vocab = table.agg(F.array_sort(F.collect_set("region")).alias("_v"))
     # Orders without a time have no month or weekday; trees see them as their own value, -1.
-    encoded = table.crossJoin(F.broadcast(vocab)).select(
+    encoded = table.transform(with_values, vocab).select(
         "order_id", "label", "rank", "y", F.array_position("_v", F.col("region")).cast("double").alias("region_index"),
         F.coalesce("month", F.lit(-1)).alias("month"), F.coalesce("weekday", F.lit(-1)).alias("weekday"),
         F.coalesce("quantity", F.lit(0)).alias("quantity"))

@@ -20,6 +20,7 @@ from kassa.plans.common import ShopInputs
 from kassa.session import output_path
 from kassa.sources.tables import write_output
 from kassa.streaming import requests
+from kassa.operators.values import with_values
 
 LOGISTIC = "to_buy_logistic"
 
@@ -94,7 +95,7 @@ def to_buy_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     test = models.positive_probability(model, table.filter(F.col("part") == "test")).withColumnRenamed("label", "y")
     n_train = table.filter(F.col("part") == "train").agg(F.count(F.lit(1)).alias("n_train"))
     m = metrics.binary_metrics(test)
-    return n_train.crossJoin(m).select("n_train", F.col("n").alias("n_test"), "accuracy", "roc_auc",
+    return n_train.transform(with_values, m).select("n_train", F.col("n").alias("n_test"), "accuracy", "roc_auc",
                                        "average_precision")
 
 
