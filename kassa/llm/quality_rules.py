@@ -73,15 +73,13 @@ def measures(text: Column) -> Column:
     """The counts of a whole text as a struct of longs; null counts as empty."""
     text = whole(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
-    letters = without(text, " \t\n\x0b\f\r")
+    marks = F.regexp_replace(text, "[^A-Z!#*$%&|<>]+", "")  # short, so counting in it costs little
     stop_words = STOP_WORDS + [w.capitalize() for w in STOP_WORDS]
 
-    def size_without(characters: str) -> Column:
-        return F.length(text) - F.length(without(text, characters))
-
     def by_word(w: Column) -> Column:
         return F.struct(
             F.size(w).cast("long").alias("n_words"),
+            F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             n_repeated_words(w).cast("long").alias("n_repeat_words"),
             F.size(F.filter(w, lambda x: x.isin(*stop_words))).cast("long").alias("n_stop_words"),
         )
@@ -92,20 +90,24 @@ def measures(text: Column) -> Column:
             (F.size(rows) - F.size(F.array_distinct(rows))).cast("long").alias("n_dup_lines"),
         )
 
-    def together(w: Column, rows: Column) -> Column:
+    def together(w: Column, rows: Column, marks: Column) -> Column:
+        def count(characters: str) -> Column:
+            return (F.length(marks) - F.length(without(marks, characters))).cast("long")
+
         return F.struct(
             w["n_words"].alias("n_words"),
-            F.length(letters).cast("long").alias("word_chars"),
-            size_without(SYMBOLS).cast("long").alias("n_symbols"),
+            w["word_chars"].alias("word_chars"),
+            count(SYMBOLS).alias("n_symbols"),
             rows["n_dup_lines"].alias("n_dup_lines"),
             w["n_repeat_words"].alias("n_repeat_words"),
             rows["n_lines"].alias("n_lines"),
             w["n_stop_words"].alias("n_stop_words"),
-            size_without("!").cast("long").alias("n_exclamations"),
-            size_without("ABCDEFGHIJKLMNOPQRSTUVWXYZ").cast("long").alias("n_capitals"),
+            count("!").alias("n_exclamations"),
+            count("ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_capitals"),
         )
 
-    return let(let(words(text), by_word), lambda w: let(let(lines, by_line), lambda rows: together(w, rows)))
+    return let(let(words(text), by_word), lambda w: let(
+        let(lines, by_line), lambda rows: let(marks, lambda m: together(w, rows, m))))
 
 
 def verdict(text: Column, rules: tuple[Rule, ...] = RULES, min_words: int = 50, max_repeated: float = 0.5) -> Column:
