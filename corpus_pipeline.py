@@ -46,9 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The tokens of every document and their place in sequences of 4096 tokens."""
+    """The place of every document's tokens in training sequences of 4096 tokens."""
     ensure_checkpoint_dir(spark)
-    return packing.pack(packing.token_pieces(docs, vocabulary(), END_ID))
+    return packing.pack_documents(docs, vocabulary(), END_ID)
 
 
 STAGES = [

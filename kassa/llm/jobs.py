@@ -59,9 +59,7 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in training sequences of 4096 tokens."""
-    pieces = packing.token_pieces(documents(spark, data_dir), vocabulary(), END_ID)
-    # A checksum stands for the tokens, which then need not be shuffled.
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return packing.pack_documents(documents(spark, data_dir), vocabulary(), END_ID)
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,3 +136,14 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         })
 
     return placed.withColumn("_place", place("position")).select(*pieces.columns, "_place.sequence_id", "_place.offset")
+
+
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = 4096) -> DataFrame:
+    """The place of each piece of `docs` (doc_id, text) with a CRC-32 of its tokens instead of the tokens.
+
+    Only these few figures are shuffled. Packing reads the pieces twice, so they are checkpointed rather
+    than tokenized again.
+    """
+    pieces = token_pieces(docs, vocabulary, end_id, capacity)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack(digests.checkpoint(), capacity)
