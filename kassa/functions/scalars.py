@@ -86,7 +86,7 @@ def country_point(country: str | Column, axis: int) -> Column:
 
 def address_key(parts: Sequence[str | Column]) -> Column:
     """Trimmed, non-blank address parts joined with ', ' in the given order; null if none is left."""
-    trimmed = F.array(*[F.trim(col_of(p)) for p in parts])
+    trimmed = F.array(*[F.regexp_replace(col_of(p), r"^\s+|\s+\z", "") for p in parts])
     kept = F.filter(trimmed, lambda x: x.isNotNull() & (x != F.lit("")))
     return F.when(F.size(kept) > 0, F.array_join(kept, ", "))
 
@@ -109,23 +109,8 @@ def weight_band(weight: str | Column) -> Column:
     return _band(col_of(weight), WEIGHT_BANDS, WEIGHT_TOP_BAND)
 
 
-def round_half_away(value: str | Column, places: int) -> Column:
-    """Round half away from zero, applied to the value's decimal text as Spark's round does."""
-    return F.round(col_of(value), places)
-
-
-def trunc_to_long(value: str | Column) -> Column:
-    """Truncate towards zero, like int() on a float."""
-    return col_of(value).cast("long")
-
-
 def parse_long_id(text: str | Column) -> Column:
     """Parse an id sent as text: ASCII digits with an optional leading minus after trimming white
     space, within 64 bits. Anything else (decimals, letters, full-width digits, empty) is null."""
     t = F.regexp_replace(col_of(text), r"^\s+|\s+$", "")
     return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("long"))
-
-
-def safe_div(num: str | Column, den: str | Column) -> Column:
-    """num / den, null when den is 0 or null."""
-    return F.try_divide(col_of(num), col_of(den))

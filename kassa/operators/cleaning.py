@@ -29,14 +29,13 @@ UNKNOWN = "Unknown"
 def current_orders(orders: DataFrame, key: str = "order_id", version: str = "updated_on") -> DataFrame:
     """Latest exported version of every order.
 
-    Versions of one order are reduced with ``max(struct(version, ...))``: a hash aggregate with a
-    map-side partial step, so a heavily re-exported order never gathers all its rows in one task.
-    Rows equal in key and version are copies, so the struct order only breaks ties between equals.
+    Each column is reduced on its own, with a map-side partial step: a heavily re-exported order never
+    gathers all its rows in one task, and columns that a job does not use are neither read nor
+    shuffled. Rows equal in key and version are copies, so all columns come from equal rows.
     """
     rest = [c for c in orders.columns if c not in (key, version)]
-    latest = F.max(F.struct(F.col(version), *[F.col(c) for c in rest])).alias("_v")
-    return orders.groupBy(key).agg(latest).select(key, *[F.col(f"_v.{c}").alias(c) for c in [version, *rest]]) \
-        .select(*orders.columns)
+    latest = [F.max(version).alias(version), *[F.max_by(c, version).alias(c) for c in rest]]
+    return orders.groupBy(key).agg(*latest).select(*orders.columns)
 
 
 def dedupe_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:

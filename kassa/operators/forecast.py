@@ -87,11 +87,12 @@ def _forecast_group(horizon: int):
         pdf = pdf.sort_values("ds")
         ds = _as_days(pdf["ds"])
         y = pdf["y"].astype(float).to_numpy()
-        model = AdditiveModel().fit(ds, y)
+        known = np.isfinite(y)  # days without a value are forecast, but teach nothing
+        model = AdditiveModel().fit(ds[known], y[known]) if known.any() else None
         future = ds.max() + np.arange(1, horizon + 1).astype("timedelta64[D]")
         all_ds = np.concatenate([ds, future])
-        yhat = model.predict(all_ds)
-        half = INTERVAL_Z * model.sigma
+        yhat = model.predict(all_ds) if model else np.zeros(len(all_ds))
+        half = INTERVAL_Z * model.sigma if model else 0.0
         return pd.DataFrame({"series": pdf["series"].iloc[0], "ds": all_ds.astype("datetime64[s]").astype(object),
                              "yhat": yhat, "yhat_lower": yhat - half, "yhat_upper": yhat + half})
     return run
@@ -109,7 +110,7 @@ def forecast(series: DataFrame, horizon: int = 7, key: str = "series") -> DataFr
 
 def _backtest_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("ds")
-    train = pdf[pdf["is_test"] == 0]
+    train = pdf[(pdf["is_test"] == 0) & pdf["y"].notna()]
     test = pdf[pdf["is_test"] == 1]
     if train.empty or test.empty:
         return pd.DataFrame({"product_id": pd.Series([], dtype="int64"), "ds": pd.Series([], dtype="object"),

@@ -75,42 +75,6 @@ def _prf(tp: F.Column, fp: F.Column, fn: F.Column) -> tuple[F.Column, F.Column,
     return precision, recall, f1
 
 
-def multilabel_report(pred: DataFrame, key: str = "order_id", label: str = "label", y: str = "y",
-                      yhat: str = "yhat") -> DataFrame:
-    """Per-label precision, recall, F1 and support, then micro, macro, weighted and samples averages."""
-    t, p = F.col(y) == 1, F.col(yhat) == 1
-    per_label = pred.groupBy(label).agg(
-        F.count_if(t & p).alias("tp"), F.count_if(~t & p).alias("fp"), F.count_if(t & ~p).alias("fn"))
-    pr, rc, f1 = _prf(F.col("tp"), F.col("fp"), F.col("fn"))
-    labels = per_label.select(F.col(label).alias("label"), pr.alias("precision"), rc.alias("recall"),
-                              f1.alias("f1"), (F.col("tp") + F.col("fn")).alias("support"))
-    sums = per_label.agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn"))
-    mp, mr, mf = _prf(F.col("tp"), F.col("fp"), F.col("fn"))
-    micro = sums.select(F.lit("micro avg").alias("label"), mp.alias("precision"), mr.alias("recall"),
-                        mf.alias("f1"), (F.col("tp") + F.col("fn")).alias("support"))
-    sup = F.col("support")
-    macro_w = labels.agg(
-        F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
-        F.sum(sup).alias("s"),
-        F.sum(F.col("precision") * sup).alias("wp"), F.sum(F.col("recall") * sup).alias("wr"),
-        F.sum(F.col("f1") * sup).alias("wf"))
-    macro = macro_w.select(F.lit("macro avg").alias("label"), F.col("mp").alias("precision"),
-                           F.col("mr").alias("recall"), F.col("mf").alias("f1"), F.col("s").alias("support"))
-    weighted = macro_w.select(
-        F.lit("weighted avg").alias("label"),
-        F.coalesce(F.try_divide("wp", "s"), F.lit(0.0)).alias("precision"),
-        F.coalesce(F.try_divide("wr", "s"), F.lit(0.0)).alias("recall"),
-        F.coalesce(F.try_divide("wf", "s"), F.lit(0.0)).alias("f1"), F.col("s").alias("support"))
-    per_key = pred.groupBy(key).agg(
-        F.count_if(t & p).alias("tp"), F.count_if(~t & p).alias("fp"), F.count_if(t & ~p).alias("fn"))
-    sp, sr, sf = _prf(F.col("tp"), F.col("fp"), F.col("fn"))
-    samples = per_key.agg(F.avg(sp).alias("precision"), F.avg(sr).alias("recall"), F.avg(sf).alias("f1")) \
-        .transform(with_values, macro_w.select(F.col("s").alias("support"))) \
-        .select(F.lit("samples avg").alias("label"), "precision", "recall", "f1", "support")
-    return labels.unionByName(micro).unionByName(macro).unionByName(weighted).unionByName(samples) \
-        .withColumn("support", F.col("support").cast("long"))
-
-
 def regression_metrics(pred: DataFrame, actual: str = "actual", predicted: str = "predicted",
                        by: tuple[str, ...] = ()) -> DataFrame:
     """n, RMSE, MAE, R² (null when the actuals are constant) and MAPE over non-zero actuals."""

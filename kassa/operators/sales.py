@@ -147,10 +147,11 @@ def fill_daily_gaps(daily: DataFrame) -> DataFrame:
     """Zero rows for every day between a product's own first and last sale day."""
     span = daily.groupBy("product_id").agg(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi"))
     days = span.select("product_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("sale_date"))
-    return days.join(daily, ["product_id", "sale_date"], "left").select(
+    sold = daily.withColumn("_sold", F.lit(True))  # a sale day keeps what it has, also an unknown revenue
+    return days.join(sold, ["product_id", "sale_date"], "left").select(
         "product_id", "sale_date",
-        F.coalesce("net_units", F.lit(0)).cast("long").alias("net_units"),
-        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        F.when(F.col("_sold"), F.col("net_units")).otherwise(0).cast("long").alias("net_units"),
+        F.when(F.col("_sold"), F.col("revenue")).otherwise(0.0).alias("revenue"),
     )
 
 

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
-from kassa.operators import models, multilabel, sales
+from kassa.operators import label_boosting, models, multilabel, sales
 from kassa.plans.common import ShopInputs
-from kassa.plans.model_jobs import data_tag, model_path
-from kassa.session import output_path
-from kassa.sources.tables import write_output
+from kassa.plans.model_jobs import data_tag
+from kassa.sources.tables import latest_output, write_output
 from kassa.operators.values import with_values
 
 TOP_LABELS = 50
@@ -53,49 +49,31 @@ RECOMMENDER_ROUNDS = 100
 RECOMMENDER_DEPTH = 4
 RECOMMENDER_RATE = 0.1
 TEST_SHARE = 0.25
-PARALLEL_FITS = 8
 
 
-def multilabel_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One boosted classifier per top-50 product, predicting whether an order holds it from region,
-    month, weekday and quantity; every model is stored, and the test orders' predictions are scored.
-
-    The split table is written once and shared by all fits. The fits are independent Spark jobs,
-    submitted a few at a time from a thread pool so their stages share the cluster."""
+def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits and stores one model per top label, and writes its predictions for the test orders."""
     table = label_table(spark, data_dir)
     vocab = table.agg(F.array_sort(F.collect_set("region")).alias("_v"))
     # Orders without a time have no month or weekday; trees see them as their own value, -1.
     encoded = table.transform(with_values, vocab).select(
-        "order_id", "label", "rank", "y", F.array_position("_v", F.col("region")).cast("double").alias("region_index"),
+        "order_id", "label", "y", F.coalesce(F.array_position("_v", F.col("region")), F.lit(0)).cast("double").alias("region_index"),
         F.coalesce("month", F.lit(-1)).alias("month"), F.coalesce("weekday", F.lit(-1)).alias("weekday"),
         F.coalesce("quantity", F.lit(0)).alias("quantity"))
     tag = data_tag(data_dir)
     split = write_output(models.random_split(encoded, "order_id", TEST_SHARE), f"multilabel/{tag}/split")
-    names = [r["label"] for r in split.select("label", "rank").distinct().orderBy("rank").collect()]
-
-    def fit_one(position: int, name: str) -> DataFrame:
-        rows = split.filter(F.col("label") == name)
-        model = models.fit_boosted_classifier(
-            rows.filter(F.col("part") == "train").withColumnRenamed("y", "label_y"), LABEL_FEATURES,
-            RECOMMENDER_ROUNDS, RECOMMENDER_DEPTH, RECOMMENDER_RATE, label="label_y", weight=None)
-        model.write().overwrite().save(model_path(spark, data_dir, f"multilabel/{position:02d}"))
-        scored = models.positive_probability(model, rows.filter(F.col("part") == "test"))
-        return scored.select("order_id", "label", "y", (F.col("score") >= 0.5).cast("int").alias("yhat"))
-
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        predictions = list(pool.map(lambda p: fit_one(*p), enumerate(names)))
-    scored = write_output(multilabel.union_all(predictions), f"multilabel/{tag}/test_predictions")
-    return multilabel.multilabel_report(scored)
+    trees = label_boosting.fit_labels(
+        split.filter(F.col("part") == "train"), LABEL_FEATURES, RECOMMENDER_ROUNDS, RECOMMENDER_DEPTH, RECOMMENDER_RATE)
+    stored = write_output(trees, f"multilabel/{tag}/models", ["label"])
+    scored = label_boosting.score_labels(split.filter(F.col("part") == "test"), stored, LABEL_FEATURES)
+    return write_output(scored.select("order_id", "label", "y", (F.col("score") >= 0.5).cast("int").alias("yhat")),
+                        f"multilabel/{tag}/test_predictions")
 
 
-def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recommender's stored test predictions for this data folder, training it if none exist."""
-    path = output_path(spark, "multilabel", data_tag(data_dir), "test_predictions")
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        multilabel_recommender(spark, data_dir)
-        return spark.read.parquet(path)
+def multilabel_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One boosted classifier per top-50 product, predicting whether an order holds it from region,
+    month, weekday and quantity; every model is stored, and the test orders' predictions are scored."""
+    return multilabel.multilabel_report(_test_predictions(spark, data_dir))
 
 
 def product_report(spark: SparkSession, data_dir: str, text: str = "zwart") -> DataFrame:
@@ -105,9 +83,11 @@ def product_report(spark: SparkSession, data_dir: str, text: str = "zwart") -> D
     shop = ShopInputs(spark, data_dir)
     names = sales.product_search(shop.clean_lines, shop.products, text)
     lines = sales.lines_per_name(shop.clean_lines, shop.products)
-    per_label = multilabel.multilabel_report(_test_predictions(spark, data_dir)) \
+    stored = latest_output(spark, f"multilabel/{data_tag(data_dir)}/test_predictions")
+    predictions = _test_predictions(spark, data_dir) if stored is None else stored
+    per_label = multilabel.multilabel_report(predictions) \
         .withColumnRenamed("label", "name").withColumnRenamed("support", "true_test")
-    predicted = _test_predictions(spark, data_dir).groupBy(F.col("label").alias("name")) \
+    predicted = predictions.groupBy(F.col("label").alias("name")) \
         .agg(F.sum("yhat").alias("predicted_test"))
     return names.join(lines.select("name", "n_lines"), "name", "left") \
         .join(per_label, "name", "left").join(predicted, "name", "left").select(

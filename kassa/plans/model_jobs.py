@@ -7,7 +7,6 @@ trained on, so scoring always uses the model of the same data.
 from __future__ import annotations
 
 import hashlib
-import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from kassa.operators import cleaning, metrics, models, sales
 from kassa.plans.common import ShopInputs
 from kassa.session import output_path
-from kassa.sources.tables import write_output
+from kassa.sources.tables import path_exists, write_output
 from kassa.streaming import requests
 from kassa.operators.values import with_values
 
@@ -32,7 +31,7 @@ def imputed_products(shop: ShopInputs) -> DataFrame:
 
 def data_tag(data_dir: str) -> str:
     """Short stable name of a data folder, so outputs of different folders never mix."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -61,10 +60,9 @@ def train_to_buy_logistic(spark: SparkSession, data_dir: str) -> tuple[PipelineM
 def load_to_buy_logistic(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The stored logistic model of this data folder, trained first if none is stored."""
     path = model_path(spark, data_dir, LOGISTIC)
-    try:
+    if path_exists(spark, path):
         return PipelineModel.load(path)
-    except Exception:
-        return train_to_buy_logistic(spark, data_dir)[0]
+    return train_to_buy_logistic(spark, data_dir)[0]
 
 
 def to_buy_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,10 @@ def parse_basket_text(text: str | F.Column) -> F.Column:
     """Array of ids in text order, repeats kept; null when the text is not a valid basket or an id
     does not fit in 64 bits."""
     t = F.col(text) if isinstance(text, str) else text
-    inner = F.regexp_extract(t, r"\[(.*)\]", 1)
-    pieces = F.split(F.trim(inner), r"\s*,\s*")
-    ids = F.when(F.trim(inner) == "", F.array().cast("array<bigint>")).otherwise(
-        F.transform(pieces, lambda x: F.trim(x).try_cast("long")))
+    inner = F.regexp_extract(t, r"(?s)\[(.*)\]", 1)
+    pieces = F.split(inner, r"\s*,\s*")
+    ids = F.when(inner.rlike(r"^\s*\z"), F.array().cast("array<bigint>")).otherwise(
+        F.transform(pieces, lambda x: F.regexp_replace(x, r"\s+", "").try_cast("long")))
     parsed = F.when(t.rlike(BASKET_PATTERN), ids)
     return F.when(F.exists(parsed, lambda x: x.isNull()), F.lit(None).cast("array<bigint>")).otherwise(parsed)
 

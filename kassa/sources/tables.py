@@ -1,11 +1,13 @@
 """Sinks and sources for written tables: Parquet folders, catalog tables and headed CSV.
 
-Every sink replaces what was there (``mode('overwrite')``), so rerunning a job after a stop gives
-the same table. Reading the written table back also cuts the lineage of long plans.
+Each run of a job writes its tables to folders of its own, and a table counts once it is complete. So
+a later run, also over other data, never takes files away from a reader of an earlier one. Reading the
+written table back also cuts the lineage of long plans.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,18 +20,28 @@ from kassa.session import output_path
 CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "<NA>")
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it read back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_output(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new run of the named table below the session's output root and return it read back."""
+    path = output_path(df.sparkSession, name, uuid.uuid4().hex)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def write_output(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the named table below the session's output root and return it read back."""
-    return write_parquet(df, output_path(df.sparkSession, name), partition_by)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that its address names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def latest_output(spark: SparkSession, name: str) -> DataFrame | None:
+    """The newest complete run of the named table, or None if there is none."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(output_path(spark, name))
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = list(store.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "*/_SUCCESS")) or [])
+    if not found:
+        return None
+    newest = max(found, key=lambda status: status.getModificationTime())
+    return spark.read.parquet(newest.getPath().getParent().toString())
 
 
 def write_json_lines(df: DataFrame, name: str) -> DataFrame:
