@@ -64,7 +64,9 @@ def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     split = write_output(models.random_split(encoded, "order_id", TEST_SHARE), f"multilabel/{tag}/split")
     trees = label_boosting.fit_labels(
         split.filter(F.col("part") == "train"), LABEL_FEATURES, RECOMMENDER_ROUNDS, RECOMMENDER_DEPTH, RECOMMENDER_RATE)
-    stored = write_output(trees, f"multilabel/{tag}/models", ["label"])
+    # One folder per model; labels are product names and may be too long for a folder's name.
+    named = trees.withColumn("model", F.hex(F.xxhash64("label")))
+    stored = write_output(named, f"multilabel/{tag}/models", ["model"]).drop("model")
     scored = label_boosting.score_labels(split.filter(F.col("part") == "test"), stored, LABEL_FEATURES)
     return write_output(scored.select("order_id", "label", "y", (F.col("score") >= 0.5).cast("int").alias("yhat")),
                         f"multilabel/{tag}/test_predictions")
