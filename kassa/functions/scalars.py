@@ -61,6 +61,22 @@ def hour(ts: str | Column) -> Column:
     return F.hour(col_of(ts))
 
 
+def month_start(day: str | Column) -> Column:
+    """The first day of the calendar month."""
+    return F.trunc(F.to_date(col_of(day)), "month")
+
+
+def month_number(day: str | Column) -> Column:
+    """Calendar months since year 0, so that differences count months."""
+    return F.year(col_of(day)) * 12 + F.month(col_of(day))
+
+
+def clean_name(name: str | Column, missing: str) -> Column:
+    """A name in lower case without surrounding white space; null and blank names give `missing`."""
+    trimmed = F.lower(F.btrim(col_of(name), F.lit(" \t\n\x0b\f\r")))
+    return F.coalesce(F.nullif(trimmed, F.lit("")), F.lit(missing))
+
+
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970 of a zone-less timestamp."""
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), col_of(ts))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +54,24 @@ def completed_orders(orders: DataFrame, status: str = "status") -> DataFrame:
     return orders.filter(F.col(status) == F.lit(COMPLETED))
 
 
+def standardize_columns(df: DataFrame, columns: Mapping[str, tuple[str, Sequence[str]]]) -> DataFrame:
+    """Columns of an export under their standard names, in a fixed order and with fixed types.
+
+    ``columns`` maps a standard name to its type and to the headers it may have, in lower case without
+    underscores; case, underscores and outer spaces of the export's headers don't matter. A column that
+    the export lacks is null, other columns are left out, and two headers for one column are an error."""
+    headers = [(c, c.strip().lower().replace("_", "")) for c in df.columns]
+
+    def column(name: str, dtype: str, known: Sequence[str]) -> Column:
+        found = [c for c, header in headers if header in known]
+        if len(found) > 1:
+            raise ValueError(f"{name} has several columns: {found}")
+        value = F.col(f"`{found[0]}`") if found else F.lit(None)
+        return value.try_cast(dtype).alias(name)
+
+    return df.select(*[column(name, dtype, known) for name, (dtype, known) in columns.items()])
+
+
 def project_entity(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep a fixed column list, in that order."""
     return df.select(*columns)

@@ -9,7 +9,7 @@ back to the itemset table.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from kassa.operators.values import with_values
 
@@ -57,3 +57,21 @@ def association_rules(itemsets: DataFrame, min_lift: float = MIN_LIFT) -> DataFr
 def top_rules(rules: DataFrame, k: int = 10) -> DataFrame:
     """The k rules of highest lift; ties by higher support, then by the item lists."""
     return rules.orderBy(F.col("lift").desc(), F.col("support").desc(), "antecedent", "consequent").limit(k)
+
+
+def also_bought(net: DataFrame, k: int = 5) -> DataFrame:
+    """For each product the `k` others that share most orders with it, ties by smaller id.
+
+    An order counts once for a pair. Pairs are counted before both directions are made, and Spark
+    keeps each task's best `k` of a product before it moves any."""
+    held = net.select("order_id", "product_id").repartition("order_id").distinct()
+    pairs = held.join(held.select("order_id", F.col("product_id").alias("other")), "order_id").where("product_id < other")
+    shared = pairs.groupBy("product_id", "other").agg(F.count(F.lit(1)).alias("shared_orders"))
+    both = shared.unionByName(shared.select(
+        F.col("other").alias("product_id"), F.col("product_id").alias("other"), "shared_orders"))
+    best = Window.partitionBy("product_id").orderBy(F.desc("shared_orders"), "other")
+    top = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    return top.join(orders, "product_id").select(
+        "product_id", "rank", F.col("other").alias("other_product_id"), "shared_orders",
+        (F.col("shared_orders") / F.col("orders")).alias("share"))

@@ -56,6 +56,18 @@ BASKET_EXPORT = _schema(
     ("order_id", _L), ("order_date", T.DateType()), ("customer_id", _L), ("products", _S),
 )
 
+SHIPMENTS = _schema(
+    ("shipment_id", _L), ("order_id", _L), ("carrier", _S), ("promised_on", T.DateType()), ("shipped_on", _TS),
+    ("delivered_on", _TS),
+)
+
+BUNDLE_OFFERS = _schema(
+    ("offer_id", _L), ("campaign_id", _L), ("customer_id", _L), ("bundle_tier", _S), ("held_out", _B),
+    ("offered_on", _TS), ("valid_until", _TS),
+)
+
+LINE_PROMOTIONS = _schema(("line_id", _L), ("offer_id", _L), ("discount", _D))
+
 SCHEMAS: dict[str, T.StructType] = {
     "shop_orders": SHOP_ORDERS,
     "order_lines": ORDER_LINES,
@@ -65,6 +77,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "address_geocodes": ADDRESS_GEOCODES,
     "score_requests": SCORE_REQUESTS,
     "basket_export": BASKET_EXPORT,
+    "shipments": SHIPMENTS,
+    "bundle_offers": BUNDLE_OFFERS,
+    "line_promotions": LINE_PROMOTIONS,
 }
 
 
@@ -119,3 +134,15 @@ class Shop:
     @property
     def basket_export(self) -> DataFrame:
         return self.read("basket_export")
+
+    @property
+    def shipments(self) -> DataFrame:
+        return self.read("shipments")
+
+    @property
+    def bundle_offers(self) -> DataFrame:
+        return self.read("bundle_offers")
+
+    @property
+    def line_promotions(self) -> DataFrame:
+        return self.read("line_promotions")

@@ -12,12 +12,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kassa.session import output_path
 
-# Text that counts as a missing value in CSV exports.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "<NA>")
+# Text that counts as a missing value in CSV exports, besides the empty text.
+CSV_NULL_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
+# Quotes inside text are doubled, and white space and line breaks in it are kept.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_output(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -66,24 +67,18 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Replace a headed CSV folder."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-
-
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             multi_line: bool = False) -> DataFrame:
-    """Read headed CSV. With a schema, every column is read as text, the null tokens are nulled,
-    and then each column is cast to its declared type (``try_cast``: unparsable text is null)."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-    if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = reader.schema(text_schema).csv(path)
-    tokens = F.array(*[F.lit(t) for t in CSV_NULL_TOKENS])
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        cleaned = F.when(F.array_contains(tokens, F.trim(c)), F.lit(None)).otherwise(c)
-        cols.append(cleaned.alias(f.name) if isinstance(f.dataType, T.StringType)
-                    else cleaned.try_cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    """Write a new headed CSV folder that :func:`csv_scan` reads back without loss.
+
+    Values are written as Spark casts them to text, so times keep their microseconds. Null and the empty
+    text look the same in the files."""
+    text = df.select(*[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(c) for c in df.columns])
+    text.write.options(**CSV_FORMAT, quoteAll=True).csv(path)
+
+
+def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV as text columns named by the header; empty text and the null tokens become null.
+
+    Text may hold line breaks, so a file is read by one task; keep exports in files of moderate size."""
+    raw = spark.read.options(**CSV_FORMAT, multiLine=True).csv(path)
+    missing = ("", *CSV_NULL_TOKENS)
+    return raw.select(*[F.when(~F.col(f"`{c}`").isin(*missing), F.col(f"`{c}`")).alias(c) for c in raw.columns])
