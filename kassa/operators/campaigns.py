@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kassa.operators.cleaning import completed_orders
+from kassa.operators.cleaning import completed_orders, drop_incomplete_rows
 from kassa.operators.ordered import running_sums
 
 #: Money is summed in this type, so that the difference of two running sums is exact.
@@ -37,7 +37,7 @@ def campaign_uplift(offers: DataFrame, promotions: DataFrame, orders: DataFrame)
 
     Offers with a null are left out. `offers` and `promotions` should be free of copies and `orders`
     hold the current versions; only completed orders count."""
-    offers = offers.dropna()
+    offers = drop_incomplete_rows(offers, offers.columns)
     redeemed = promotions.groupBy("offer_id").agg(F.lit(True).alias("redeemed"), F.sum("discount").alias("discount"))
     each = offers.join(offer_revenue(offers, completed_orders(orders)), "offer_id", "left").join(redeemed, "offer_id", "left")
     held, revenue = F.col("held_out"), F.coalesce("revenue", F.lit(0.0))

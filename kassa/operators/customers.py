@@ -130,11 +130,13 @@ def repeat_customers(orders: DataFrame, min_orders: int = 2) -> DataFrame:
 
 
 def order_progression(orders: DataFrame) -> DataFrame:
-    """Per consecutive order pair of a repeat customer: value and product-count ratios, days between."""
-    base = customer_orders(orders).select("customer_id", "order_id", "created_on", "total_price", "total_products")
-    repeat = base.groupBy("customer_id").count().filter(F.col("count") >= 2).select("customer_id")
-    seq = neighbours(base.join(repeat, "customer_id", "left_semi"), ["created_on", "order_id"],
-                     F.to_date("created_on"), ["order_id", "created_on", "total_price", "total_products"],
+    """Per consecutive order pair of a repeat customer: value and product-count ratios, days between.
+
+    Orders without a time come last, and the days to or from them are null."""
+    base = completed_orders(orders).select("customer_id", "order_id", "created_on", "total_price", "total_products")
+    day = F.coalesce(F.to_date("created_on"), F.lit("9999-12-31").cast("date"))
+    seq = neighbours(base.join(repeat_customers(orders), "customer_id", "left_semi"), ["created_on", "order_id"],
+                     day, ["order_id", "created_on", "total_price", "total_products"],
                      partition_by=["customer_id"], direction="next")
     pairs = seq.filter(F.col("next_order_id").isNotNull())
 

@@ -25,8 +25,10 @@ LOGISTIC = "to_buy_logistic"
 
 
 def imputed_products(shop: ShopInputs) -> DataFrame:
-    """Products with numeric nulls at the column medians and string nulls at the modes."""
-    return cleaning.impute_mode(cleaning.impute_median(shop.products))
+    """Products with numeric nulls at the column medians and string nulls at the modes. An unknown
+    ``to_buy`` is 0, so that a median never makes it a positive label."""
+    known = cleaning.fill_constants(shop.products, {"to_buy": 0})
+    return cleaning.impute_mode(cleaning.impute_median(known))
 
 
 def data_tag(data_dir: str) -> str:

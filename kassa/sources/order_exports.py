@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.operators.cleaning import UNKNOWN, drop_duplicate_rows, standardize_columns
+from kassa.operators.cleaning import UNKNOWN, drop_duplicate_rows, fill_constants, standardize_columns
 from kassa.sources.tables import csv_scan
 
 #: Column -> its type and the headers it goes by in the exports, in lower case without underscores.
@@ -28,4 +28,4 @@ def standard_orders(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
 
     Each path is one export with its own header. Text that is not a value of its column's type is null."""
     exports = [standardize_columns(csv_scan(spark, path), ORDER_COLUMNS) for path in paths]
-    return drop_duplicate_rows(reduce(DataFrame.unionByName, exports).fillna({"country": UNKNOWN}))
+    return drop_duplicate_rows(fill_constants(reduce(DataFrame.unionByName, exports), {"country": UNKNOWN}))

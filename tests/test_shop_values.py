@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kassa.functions.scalars import address_key
-from kassa.operators import bundles, cleaning, forecast, label_boosting, sales
+from kassa.operators import bundles, cleaning, customers, forecast, label_boosting, sales
 from kassa.plans import customer_jobs, model_jobs, sales_jobs
 from kassa.sources.baskets import parse_basket_text
 from kassa.sources.tables import latest_output, write_output
@@ -106,3 +106,20 @@ def test_a_damaged_model_is_an_error(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(model_jobs, "model_path", lambda *_: str(path))
     with pytest.raises(Exception):
         model_jobs.load_to_buy_logistic(spark, "anywhere")
+
+
+def test_order_progression_keeps_orders_without_a_time(spark):
+    t = dt.datetime(2025, 3, 1)
+    rows = [(1, 7, t, 10.0, 2), (2, 7, None, 5.0, 1), (3, 7, t + dt.timedelta(days=2), 20.0, 1), (4, 7, None, 10.0, None),
+            (5, 8, t, 1.0, 1)]
+    orders = spark.createDataFrame(rows, "order_id long, customer_id long, created_on timestamp_ntz, total_price double, "
+                                         "total_products long").withColumn("status", F.lit("completed"))
+    got = customers.order_progression(orders).orderBy("order_id").collect()
+    assert [tuple(r) for r in got] == [(7, 1, 3, 2.0, 0.5, 2), (7, 2, 4, 2.0, None, None), (7, 3, 2, 0.25, 1.0, None)]
+
+
+def test_unknown_to_buy_is_never_a_positive_label(spark):
+    class Made:  # most products are to be bought, so the median is above 0
+        products = spark.createDataFrame([(1, 5, "a"), (2, 7, "b"), (3, None, None)], "product_id long, to_buy long, name string")
+
+    assert [r.to_buy for r in model_jobs.imputed_products(Made).orderBy("product_id").collect()] == [5, 7, 0]
