@@ -1,17 +1,20 @@
 """Finds personal data and secrets by their form, and others by the contexts that these appear in.
 
 Four kinds have a form of their own: e-mail addresses, IP addresses, payment cards and phone numbers;
-long hexadecimal keys are a fifth. They are the seeds. Where a seed has a label, as in `phone: ` or
-`token = "`, the label is a pattern. Patterns and the values that they label form a graph, which is
-scored in rounds: a pattern is trusted if most of its values are known to be of one kind, and the
-other values of a trusted pattern become known. That finds numbers and keys of other forms.
-
-Texts are scanned once. The rounds work on the labelled values alone, and all steps are DataFrame
-operations.
+long hexadecimal keys are a fifth. They are the seeds. The label of a seed, as in `phone: ` or
+`token = "`, is a pattern, and so are the words before and after it, as in `my number is`. Patterns and
+the values that they stand beside form a graph, which is scored in rounds: a pattern is trusted if most
+of its values are known to be of one kind, and the other values of a trusted pattern become known. That
+finds numbers and keys of other forms. Words say less than a label, so what they lead to must also look
+like its kind.
+
+Texts are scanned once. The rounds work on the values alone, and all steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +28,29 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: A label, a mark and a value of six characters or more, one of them a digit or @.
+#: A name, a mark and perhaps a quote.
 LABEL = r"(?<![A-Za-z0-9_])[A-Za-z_][A-Za-z0-9_]{0,39}\x20?[:=#]\x20?[\"']?"
-LABELLED = LABEL + r"(?=[A-Za-z_.+/()-]{0,60}[0-9@])[A-Za-z0-9@_.+/()-]{6,}+"
+#: A number in groups, such as (614) 555-8001: 16 to 19 digits as on cards, else ten if it can end there, else 7 to 15.
+NUMBER = (
+    r"(?:[0-9]{16,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3}(?:[\x20-][0-9]{1,3})?"
+    r"|(?:\((?=[0-9]++\)))?[0-9](?:[\x20().-]{0,2}[0-9]){9}(?![\x20().-]{0,2}[0-9]{4})"
+    r"|\+?(?:\((?=[0-9]++\)))?[0-9](?:[\x20().-]{0,2}[0-9]){6,14})"
+    r"(?![A-Za-z0-9@_+/]|[.()-]++[A-Za-z0-9]|:[0-9])"
+)
+#: Six characters or more without spaces, one of them a digit or @.
+TOKEN = r"(?=[A-Za-z_.+/()-]{0,60}[0-9@])[A-Za-z0-9@_.+/()-]{6,}+"
+LABELLED = f"{LABEL}(?:{NUMBER}|{TOKEN})"
+#: The same in running text, where brackets and a full stop do not belong to it, nor does a name that labels a value.
+BARE = (
+    rf"{EMAIL}|(?<![A-Za-z0-9@_.+/-])(?:{NUMBER}"
+    r"|(?=[A-Za-z_.+/-]{0,60}[0-9@])(?>[A-Za-z0-9@_.+/-]{6,}(?<!\.))"
+    rf"(?!\x20?[:=#]\x20?[\"']?(?:{NUMBER}|{TOKEN})))"
+)
+VALUE = f"{LABELLED}|{BARE}"
+#: Up to two words of the same sentence and line, after a value or, with both reversed, before it.
+WORDS_AFTER = r"^[\x20\t]++([^\s]++(?<![.!?])[\x20\t]++[^\s]++)"
+WORDS_BEFORE = r"^[\x20\t\"'(\[<]*+([^\s]++(?:[\x20\t]++(?![.!?])[^\s]++)?)"
+DATE = r"^(?:19|20)[0-9]{2}[\x20./-]?[01][0-9][\x20./-]?[0-3][0-9]$|^[0-3]?[0-9][\x20./-]?[01]?[0-9][\x20./-]?(?:19|20)[0-9]{2}$"
 KEY = r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]{32,}$|^(?=.*[0-9])(?=.*[A-F])[0-9A-F]{32,}$"
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 #: A pattern is trusted from this many known values on, and this share of all its values.
@@ -80,26 +103,50 @@ def seed_spans(text: Column) -> Column:
     )
 
 
-def labelled_values(text: Column, seeds: Column) -> Column:
-    """The labelled values as structs of pattern, value, start, end and kind (null unless a seed)."""
+def values_in_context(text: Column, seeds: Column) -> Column:
+    """The values as structs of patterns, value, start, end, kind (null unless known by form) and seed.
+
+    Patterns of words begin with < (before the value) or > (after it), which no label does.
+    """
 
-    def one(m: Column) -> Column:
-        pattern = F.regexp_extract(m["value"], "^" + LABEL, 0)
-        value = F.substring(m["value"], F.length(pattern) + 1, F.length(m["value"]))
-        at = m["start"] + F.length(pattern)
+    def one(m: Column, before: Column, after: Column) -> Column:
+        label = F.regexp_extract(m["value"], f"^{LABEL}(?=.)", 0)
+        value = F.substring(m["value"], F.length(label) + 1, F.length(m["value"]))
+        at = m["start"] + F.length(label)
         seed = F.filter(seeds, lambda s: (s["start"] < m["end"]) & (s["end"] > at))
+        left = F.reverse(F.regexp_extract(F.reverse(before), WORDS_BEFORE, 1))
+        right = F.regexp_extract(after, WORDS_AFTER, 1)
+        patterns = F.array(
+            F.when(label != "", label).when(left != "", F.concat(F.lit("<"), left)),
+            F.when(right != "", F.concat(F.lit(">"), right)))
         return F.struct(
-            F.lower(pattern).alias("pattern"), value.alias("value"), at.alias("start"), m["end"].alias("end"),
+            F.transform(F.array_compact(patterns), F.lower).alias("patterns"),
+            value.alias("value"), at.alias("start"), m["end"].alias("end"),
             F.coalesce(F.get(seed, F.lit(0))["kind"], F.when(value.rlike(KEY), len(KINDS))).alias("kind"),
             (F.size(seed) > 0).alias("seed"))
 
-    return F.when(text.rlike("[:=#]"), F.transform(matches(text, LABELLED), one)).otherwise(F.array())
+    found = let(F.split(text, VALUE, -1), lambda gaps: F.transform(
+        matches(text, VALUE), lambda m, i: one(m, gaps[i], gaps[i + 1])))
+    return F.when(text.rlike("[0-9@]"), found).otherwise(F.array())
+
+
+def looks_like(value: Column, kind: Column) -> Column:
+    """Whether a value can be of a kind, by a wider form than that of the seeds."""
+    n_digits = F.length(_digits(value))
+    number = value.rlike(r"^[+(]?[0-9][\x20().0-9-]*$")
+    forms = {
+        "email": F.contains(value, F.lit("@")),
+        "card": number & n_digits.between(12, 19) & F.call_function("luhn_check", _digits(value)),
+        "phone": number & n_digits.between(7, 15) & ~value.rlike(DATE) & ~value.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"),
+    }
+    secret = value.rlike(r"^(?=.*[0-9])(?=.*[A-Za-z])[^@]{16,}$") & (kind == len(KINDS))
+    return reduce(lambda a, b: a | b, [(kind == KINDS.index(k)) & form for k, form in forms.items()], secret)
 
 
-def known_values(labelled: DataFrame) -> DataFrame:
-    """(value, kind) of the seeds in `labelled` (pattern, value, kind) and of all values that trusted
+def known_values(in_context: DataFrame) -> DataFrame:
+    """(value, kind) of the seeds in `in_context` (pattern, value, kind) and of all values that trusted
     patterns lead to. Rounds end when they find nothing new."""
-    pairs = labelled.groupBy("pattern", "value").agg(F.min("kind").alias("kind")).checkpoint()
+    pairs = in_context.groupBy("pattern", "value").agg(F.min("kind").alias("kind")).checkpoint()
     known = pairs.where("kind is not null").groupBy("value").agg(F.min("kind").alias("kind")).checkpoint()
     while True:
         by_kind = [F.count(F.when(F.col("known.kind") == k, 1)) for k in range(len(KINDS) + 1)]
@@ -110,7 +157,8 @@ def known_values(labelled: DataFrame) -> DataFrame:
             .where((F.col("best.votes") >= TRUSTED_VALUES) & (F.col("best.votes") >= TRUSTED_SHARE * F.col("values")))
             .select("pattern", "best.kind")
         )
-        led_to = pairs.drop("kind").join(trusted, "pattern").join(known, "value", "left_anti")
+        fits = ~F.col("pattern").rlike("^[<>]") | looks_like(F.col("value"), F.col("kind"))
+        led_to = pairs.drop("kind").join(trusted, "pattern").where(fits).join(known, "value", "left_anti")
         new = led_to.groupBy("value").agg(F.min("kind").alias("kind")).checkpoint()
         if new.isEmpty():
             return known
@@ -129,11 +177,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "id", "text", seed_spans(F.col("text")).alias("seeds"))
     rows = scanned.select(
         "id", F.monotonically_increasing_id().alias("row"), "seeds",
-        labelled_values(F.col("text"), F.col("seeds")).alias("labelled")).checkpoint()
-    values = rows.select("row", F.explode("labelled").alias("l")).select("row", "l.*")
-    known = known_values(values.select("pattern", "value", "kind"))
+        values_in_context(F.col("text"), F.col("seeds")).alias("values")).checkpoint()
+    values = rows.select("row", F.explode("values").alias("v")).select("row", "v.*")
+    known = known_values(values.select(F.explode_outer("patterns").alias("pattern"), "value", "kind"))
     more = (
-        values.where("not seed").drop("kind").join(known, "value")
+        values.where("not seed").drop("kind", "patterns").join(known, "value")
         .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
     )
     names = F.array(*[F.lit(k) for k in (*KINDS, SECRET)])

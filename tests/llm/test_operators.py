@@ -232,6 +232,22 @@ def test_personal_data(spark, none):
     assert pii.find_personal_data(none).count() == 0
 
 
+def test_personal_data_by_the_words_around_it(spark):
+    # Made-up numbers and keys.
+    texts = [f"Phone: +1 (614) 555-800{i}" for i in range(4)] + [f"Well, my phone number is +1 (614) 555-810{i}." for i in range(8)]
+    hidden = {
+        "Phone: (614) 555-8001 or later": ("phone", "(614) 555-8001"),
+        "phone: 030 1234567": ("phone", "030 1234567"),
+        "Now my phone number is 614-555-8001.": ("phone", "614-555-8001"),
+    }
+    others = ["The number is 2024-10-11 today", "It took 1234567 steps", "Its number is unknown-7"]
+    texts += [*hidden, *others]
+    found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {texts[r.doc_id]: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.found] for r in found.collect()}
+    assert {t: spans[t] for t in hidden} == {t: [span] for t, span in hidden.items()}
+    assert all(spans[t] == [] for t in others)
+
+
 def test_quality_model_on_held_out_texts(spark):
     rng = random.Random(3)
     texts = [prose(rng, 80) if i % 2 else " | ".join(prose(rng, 80).split()) for i in range(400)]
