@@ -29,7 +29,7 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: A name, a mark and perhaps a quote.
-LABEL = r"(?<![A-Za-z0-9_])[A-Za-z_][A-Za-z0-9_]{0,39}\x20?[:=#]\x20?[\"']?"
+LABEL = r"(?<![A-Za-z0-9_])[A-Za-z_][A-Za-z0-9_]*+\x20?[:=#]\x20?[\"']?"
 #: A number in groups, such as (614) 555-8001: 16 to 19 digits as on cards, else ten if it can end there, else 7 to 15.
 NUMBER = (
     r"(?:[0-9]{16,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3}(?:[\x20-][0-9]{1,3})?"
@@ -38,12 +38,12 @@ NUMBER = (
     r"(?![A-Za-z0-9@_+/]|[.()-]++[A-Za-z0-9]|:[0-9])"
 )
 #: Six characters or more without spaces, one of them a digit or @.
-TOKEN = r"(?=[A-Za-z_.+/()-]{0,60}[0-9@])[A-Za-z0-9@_.+/()-]{6,}+"
+TOKEN = r"(?=[A-Za-z_.+/()-]*+[0-9@])[A-Za-z0-9@_.+/()-]{6,}+"
 LABELLED = f"{LABEL}(?:{NUMBER}|{TOKEN})"
 #: The same in running text, where brackets and a full stop do not belong to it, nor does a name that labels a value.
 BARE = (
     rf"{EMAIL}|(?<![A-Za-z0-9@_.+/-])(?:{NUMBER}"
-    r"|(?=[A-Za-z_.+/-]{0,60}[0-9@])(?>[A-Za-z0-9@_.+/-]{6,}(?<!\.))"
+    r"|(?=[A-Za-z_.+/-]*+[0-9@])(?>[A-Za-z0-9@_.+/-]{6,}(?<!\.))"
     rf"(?!\x20?[:=#]\x20?[\"']?(?:{NUMBER}|{TOKEN})))"
 )
 VALUE = f"{LABELLED}|{BARE}"

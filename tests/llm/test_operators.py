@@ -234,11 +234,14 @@ def test_personal_data(spark, none):
 
 def test_personal_data_by_the_words_around_it(spark):
     # Made-up numbers and keys.
+    long_name = "service_" * 8 + "key"
     texts = [f"Phone: +1 (614) 555-800{i}" for i in range(4)] + [f"Well, my phone number is +1 (614) 555-810{i}." for i in range(8)]
+    texts += [f'{long_name} = "{"0123456789abcdef" * 2}{i}"' for i in range(4)]
     hidden = {
         "Phone: (614) 555-8001 or later": ("phone", "(614) 555-8001"),
         "phone: 030 1234567": ("phone", "030 1234567"),
         "Now my phone number is 614-555-8001.": ("phone", "614-555-8001"),
+        f'{long_name} = "{"x" * 70}-1"': ("secret", "x" * 70 + "-1"),
     }
     others = ["The number is 2024-10-11 today", "It took 1234567 steps", "Its number is unknown-7"]
     texts += [*hidden, *others]
