@@ -224,7 +224,7 @@ def test_personal_data(spark, none):
     found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     spans = {r.doc_id: [(s.kind, (texts[r.doc_id] or "")[s.start:s.end]) for s in r.found] for r in found.collect()}
     assert spans[0] == [("email", ".a@b.example.org"), ("ip", "10.0.0.25")]
-    assert spans[1] == [("card", "4111 1111 1111 1111")] or spans[1] == []
+    assert spans[1] == [("card", "4111 1111 1111 1111")]
     assert spans[2] == [("phone", "+1 (555) 010-9999")]
     assert [spans[5 + i] for i in range(4)] == [[("secret", k)] for k in keys]
     assert spans[9] == [("secret", "abc-999-short")]  # only its context gives it away
