@@ -4,6 +4,7 @@ per document (or query), with digests in place of long texts so that results are
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from kassa.llm import (
 )
 from kassa.llm.text import whole
 from kassa.llm.tokens import Vocabulary, read_vocabulary
-from kassa.session import ensure_checkpoint_dir
+from kassa.session import ensure_checkpoint_dir, output_path
 
 #: Vocabulary that the token jobs count and pack with, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
@@ -106,8 +107,12 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, none with more text than a shard may hold."""
-    return sharding.assign_shards(documents(spark, data_dir), SHARD_BYTES)
+    """Writes the documents into shards, none with more text than a shard may hold, in a new folder below
+    the output root. Returns the shard of every written document."""
+    docs = documents(spark, data_dir)
+    path = output_path(spark, "shards", uuid.uuid4().hex)
+    sharding.write_shards(docs, sharding.assign_shards(docs, SHARD_BYTES), path)
+    return sharding.written_shards(docs, path)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def prefix(hash_bits: Column, depth: int) -> Column:
@@ -57,3 +58,13 @@ def write_shards(docs: DataFrame, shards: DataFrame, path: str, id_col: str = "d
     names = shards.select(F.col(id_col).alias("_id"), F.col("shard").alias("_shard")).distinct()
     rows = docs.join(names, F.col(id_col).eqNullSafe(F.col("_id"))).drop("_id")
     rows.withColumn("_shard", F.concat(F.lit("s"), "_shard")).repartition("_shard").write.partitionBy("_shard").parquet(path)
+
+
+def written_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, n_bytes, shard, shard_bytes) of each row in the files that `write_shards` made of `docs`."""
+    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
+    # A folder without rows has no file to take the columns from.
+    files = docs.sparkSession.read.schema(T.StructType([*docs.schema.fields, T.StructField("_shard", T.StringType())])).parquet(path)
+    rows = files.select(id_col, size.alias("n_bytes"), F.expr("substring(_shard, 2)").alias("shard"))
+    totals = rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
+    return rows.join(totals, "shard").select(id_col, "n_bytes", "shard", "shard_bytes")

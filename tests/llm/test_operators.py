@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kassa.llm import (
+    jobs,
     line_dedup,
     mixing,
     packing,
@@ -282,6 +283,20 @@ def test_shards_fit_their_limit(docs, none, rows, tmp_path):
     assert sharding.assign_shards(none, 5000).count() == 0
 
 
+def test_shard_job_writes_the_documents(spark, docs, none, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "SHARD_BYTES", 5000)
+    for name, table in (("some", docs), ("none", none)):
+        table.write.parquet(str(tmp_path / name / "documents.parquet"))
+        spark.conf.set("spark.kassa.outputDir", str(tmp_path / name / "out"))
+        try:
+            found = jobs.document_shards(spark, str(tmp_path / name)).collect()
+        finally:
+            spark.conf.unset("spark.kassa.outputDir")
+        assert sorted(found, key=str) == sorted(sharding.assign_shards(table, 5000).collect(), key=str)
+        (folder,) = (tmp_path / name / "out" / "shards").iterdir()
+        assert len(list(folder.glob("_shard=*/*.parquet"))) == len({r.shard for r in found})
+
+
 def test_top_k_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "SHARD_ROWS", 150)
     monkeypatch.setattr(top_k, "BLOCK_ROWS", 20)
