@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.llm.ordering import with_position
-from kassa.llm.text import n_words
+from kassa.llm.text import n_words, text_key
 
 #: Newton steps end when every source is this close to its target, as a share of it.
 CLOSE = 1e-6
@@ -132,11 +132,21 @@ def document_copies(
     the words that the mix should take from the source, and how often it takes the document (0 to `cap`).
 
     Null texts have no words; documents without words are taken once, as they cost nothing. A null
-    source is a source of its own. Among documents of equal size a hash of the id decides, so reruns
-    agree. Rows equal in id, source and size are one document. An empty table gives an empty result.
+    source is a source of its own. Among documents of equal size hashes of the id and the text decide, so
+    reruns agree. Every row is a document, also without an id or with a repeated one. An empty table gives
+    an empty result.
     """
-    own = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size"))
-    own = own.distinct().checkpoint()
+    copies = _row_copies(docs, weights, total_share, cap, id_col, text_col, source_col)
+    return copies.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", "copies")
+
+
+def _row_copies(
+    docs: DataFrame, weights: tuple[float, ...], total_share: float, cap: int, id_col: str, text_col: str, source_col: str,
+) -> DataFrame:
+    """The result of `document_copies` with the columns id, source and text_key, which tell documents apart."""
+    own = docs.select(
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size"),
+        text_key(F.col(text_col)).alias("text_key"), F.monotonically_increasing_id().alias("row")).checkpoint()
     sizes = own.groupBy("source", "size").agg(F.count(F.lit(1)).alias("docs")).checkpoint()
     targets = source_targets(sizes, weights, total_share, cap)
     tilts = solve_tilts(sizes, targets, float(cap)).checkpoint()
@@ -147,8 +157,7 @@ def document_copies(
     # A group holds one row for each distinct size of a source, not its documents.
     source_type = docs.schema[source_col].dataType.simpleString()
     rounded = rates.groupBy("source").applyInPandas(whole_copies, f"source {source_type}, size long, base long, extra long")
-    return _decided(own, rounded).join(tilts, F.col("source").eqNullSafe(F.col("name"))).select(
-        F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", "copies")
+    return _decided(own, rounded).join(tilts, F.col("source").eqNullSafe(F.col("name")))
 
 
 def mixed(
@@ -156,21 +165,23 @@ def mixed(
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
 ) -> DataFrame:
     """The mix itself: each row of `docs` as often as `document_copies` says, with its own columns."""
-    copies = document_copies(docs, weights, total_share, cap, id_col, text_col, source_col)
-    copies = copies.where("copies > 0").select(F.struct("*").alias("_mix"))
-    rows = docs.select(F.struct("*").alias("_doc"), n_words(F.col(text_col)).alias("_size"))
-    same = [F.col(f"_doc.{c}").eqNullSafe(F.col(f"_mix.{c}")) for c in (id_col, source_col)]
-    return rows.join(copies, same[0] & same[1] & (F.col("_size") == F.col("_mix.size"))).select(
-        "_doc", F.explode(F.sequence(F.lit(1), F.col("_mix.copies")))).select("_doc.*")
+    copies = _row_copies(docs, weights, total_share, cap, id_col, text_col, source_col)
+    # Rows equal in all three share a key, and take the numbers of copies in turn. Structs match where both hold null.
+    copies = copies.groupBy(F.struct("id", "source", "text_key").alias("_key")).agg(F.collect_list("copies").alias("_copies"))
+    key = F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"), text_key(F.col(text_col)).alias("text_key"))
+    rows = docs.select(F.struct("*").alias("_doc"), key.alias("_key"))
+    rows = rows.withColumn("_number", F.row_number().over(Window.partitionBy("_key").orderBy("_key")))
+    return rows.join(copies, "_key").select("_doc", F.get("_copies", F.col("_number") - 1).alias("_n")).where("_n > 0").select(
+        "_doc", F.explode(F.sequence(F.lit(1), F.col("_n")))).select("_doc.*")
 
 
 def _decided(own: DataFrame, rounded: DataFrame) -> DataFrame:
     """`own` with `copies`: a document's rank among those of its source and size decides."""
-    order = [F.col("source"), F.col("size"), F.xxhash64("id"), F.col("id")]
+    order = [F.col("source"), F.col("size"), F.xxhash64("id"), F.col("id"), F.col("text_key"), F.col("row")]
     ranked = with_position(own, order)
     firsts = ranked.groupBy(F.col("source").alias("_source"), F.col("size").alias("_size")).agg(F.min("position").alias("first"))
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))
     cells = firsts.join(rounded, same).drop("source", "size")
     more = (F.col("position") - F.col("first") < F.col("extra")).cast("long")
     return ranked.join(cells, same).select(
-        "id", "source", "size", (F.col("base") + more).cast("int").alias("copies"))
+        "id", "source", "size", "text_key", (F.col("base") + more).cast("int").alias("copies"))

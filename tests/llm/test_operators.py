@@ -217,6 +217,18 @@ def test_mix_meets_its_targets(docs, none, rows):
     assert mixing.mixed(none).columns == none.columns and mixing.mixed(none).count() == 0
 
 
+def test_mix_takes_every_row_as_a_document(spark):
+    rows = [(None, "one two", "a")] * 3 + [(None, "two three", "a"), (7, "one two", "a"), (7, "six seven", "a"), (8, "x y z", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = mixing.document_copies(docs).collect()
+    assert len(copies) == len(rows)
+    assert {r.source: r.source_size for r in copies} == {"a": 12, "b": 3}
+    taken = Counter()
+    for r in copies:
+        taken[r.doc_id, r.size] += r.copies
+    assert Counter((r.doc_id, len(r.text.split())) for r in mixing.mixed(docs).collect()) == +taken
+
+
 def test_personal_data(spark, none):
     # Made-up addresses, numbers and keys.
     keys = ["0123456789abcdef" * 2 + str(i) for i in range(4)]
