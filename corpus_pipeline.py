@@ -31,12 +31,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates. Documents without an
-    id stay; rows that repeat an id are the same document."""
+    """Keeps one document of each group of near-duplicates, that with the smallest id."""
     ensure_checkpoint_dir(spark)
-    groups = simhash.near_duplicates(docs, shingle_words=3, radius=3)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null")).select(docs.columns)
+    return simhash.without_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -26,11 +26,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kassa.llm.components import connected_components
+from kassa.llm.text import text_key
 
 BITS = 64
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -56,15 +57,15 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, fingerprint) of every row; texts are lower-cased (A-Z) and read whole."""
+    """(id, fingerprint, text_key) of every row; texts are lower-cased (A-Z) and read whole."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(x.as_py(), shingle_words) for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], [id_col, "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64()), batch.column(2)], [id_col, "fingerprint", "text_key"])
 
-    schema = T.StructType([docs.schema[id_col], T.StructField("fingerprint", T.LongType())])
-    return docs.select(id_col, text_col).mapInArrow(hashed, schema)
+    schema = T.StructType([docs.schema[id_col], T.StructField("fingerprint", T.LongType()), T.StructField("text_key", T.LongType())])
+    return docs.select(id_col, text_col, text_key(F.col(text_col)).alias("text_key")).mapInArrow(hashed, schema)
 
 
 def bucket_keys(fingerprint: Column, radius: int) -> Column:
@@ -185,6 +186,28 @@ def near_duplicates(
     becomes a component_id unless a component has no other. Rows that repeat an id are kept, each
     with its own fingerprint. An empty table gives an empty result. Other columns are ignored.
     """
+    return _grouped(docs, shingle_words, radius, id_col, text_col).select(id_col, "fingerprint", "component_id")
+
+
+def without_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, radius: int = 3, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row of each group of near-duplicates, with all its columns: that with the smallest id, and among
+    rows that share it the one with the smallest text hash. Rows without an id come last."""
+
+    def key(hashed: Column) -> Column:
+        return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), hashed.alias("text_key"))
+
+    groups = _grouped(docs, shingle_words, radius, id_col, text_col)
+    kept = groups.groupBy("root").agg(F.min(key(F.col("text_key"))).alias("_key")).select("_key")
+    # Rows equal in id and text share a key, so only the first of them counts.
+    rows = docs.withColumn("_key", key(text_key(F.col(text_col))))
+    rows = rows.withColumn("_number", F.row_number().over(Window.partitionBy("_key").orderBy("_key"))).where("_number = 1")
+    return rows.join(kept, "_key", "left_semi").select(docs.columns)
+
+
+def _grouped(docs: DataFrame, shingle_words: int, radius: int, id_col: str, text_col: str) -> DataFrame:
+    """The result of `near_duplicates` with text_key and root, a fingerprint that names the component."""
     hashed = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
     firsts = hashed.groupBy("fingerprint").agg(F.min(id_col).alias("first")).checkpoint()
     roots = connected_components(near_links(firsts, radius))
@@ -192,5 +215,5 @@ def near_duplicates(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = grouped.join(smallest, "root").select("fingerprint", "component_id")
-    return hashed.join(classes, "fingerprint").select(id_col, "fingerprint", "component_id")
+    classes = grouped.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return hashed.join(classes, "fingerprint")

@@ -201,6 +201,14 @@ def test_repeated_lines(docs, none, rows):
     assert line_dedup.without_repeated_lines(none).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(8)
+    a, b, c = (" ".join(rng.choice("abcdefgh") * rng.randint(1, 9) for _ in range(80)) for _ in range(3))
+    rows = [(None, a), (None, a), (None, b), (4, b), (4, b), (4, c), (9, c), (None, c)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (4, b), (4, c)])
+
+
 def test_mix_meets_its_targets(docs, none, rows):
     copies = mixing.document_copies(docs).collect()
     assert len(copies) == len(rows) and all(0 <= r.copies <= 2 for r in copies)
