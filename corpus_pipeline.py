@@ -19,7 +19,7 @@ from kassa.session import ensure_checkpoint_dir
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out the documents that the quality rules reject."""
-    return docs.where(quality_rules.verdict(F.col("text"))["kept"])
+    return docs.where(quality_rules.verdict(F.col("text"), language=F.col("lang"))["kept"])
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

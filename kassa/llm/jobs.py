@@ -53,7 +53,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and whether the quality rules keep it."""
-    judged = documents(spark, data_dir).select("doc_id", quality_rules.verdict(F.col("text")).alias("v"))
+    judged = documents(spark, data_dir).select("doc_id", quality_rules.verdict(F.col("text"), language=F.col("lang")).alias("v"))
     counts = [F.col(f"v.measures.{c}") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return judged.select("doc_id", *counts, "v.base_failed", "v.kept", F.array_join("v.broken", ",").alias("broken_rules"))
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from kassa.llm.text import let, whole, without, words
 
 SYMBOLS = "#*$%&|<>"
-#: Words so common that running text in English, German, French or Spanish always has some.
+#: Languages that have stop words below; the rule on them says nothing about texts in others.
+LANGUAGES = ("en", "de", "fr", "es")
+#: Words so common that running text in these languages always has some.
 STOP_WORDS = (
     "the of and to in is was it for on with as by at be this that are or an from not "
     "der die das und in den von zu mit auf für ist im nicht ein eine als auch es dem des "
@@ -110,11 +112,14 @@ def measures(text: Column) -> Column:
         let(lines, by_line), lambda rows: let(marks, lambda m: together(w, rows, m))))
 
 
-def verdict(text: Column, rules: tuple[Rule, ...] = RULES, min_words: int = 50, max_repeated: float = 0.5) -> Column:
+def verdict(
+    text: Column, rules: tuple[Rule, ...] = RULES, min_words: int = 50, max_repeated: float = 0.5, language: Column | None = None,
+) -> Column:
     """A struct with the measures of `text`, `base_failed`, `broken` (names of the broken rules) and `kept`.
 
     base_failed: fewer than `min_words` words, or over `max_repeated` of them in repeated windows.
-    kept: neither that nor a broken rule. Null, empty and blank texts fail the base. Being a column,
+    kept: neither that nor a broken rule. `language` holds codes such as en or pt-BR; rules on stop words
+    leave out texts in a language without a list, and judge those whose language is not stated. Null, empty and blank texts fail the base. Being a column,
     it works beside any other columns, whatever their names, and gives equal rows equal verdicts.
     """
 
@@ -128,6 +133,9 @@ def verdict(text: Column, rules: tuple[Rule, ...] = RULES, min_words: int = 50,
                 outside = outside | (above < rule.low * below)
             if rule.high is not None:
                 outside = outside | (above > rule.high * below)
+            if language is not None and "n_stop_words" in (rule.above, rule.below):
+                code = F.lower(F.regexp_extract(language, "^[A-Za-z]+", 0))
+                outside = outside & F.coalesce(code.isin("", *LANGUAGES), F.lit(True))
             broken.append(F.when(outside, F.lit(rule.name)))
         names = F.array_compact(F.array(*broken))
         return F.struct(m.alias("measures"), base_failed.alias("base_failed"), names.alias("broken"),

@@ -209,6 +209,13 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(map(tuple, kept)) == Counter([(None, a), (4, b), (4, c)])
 
 
+def test_stop_words_judge_only_languages_with_a_list(spark):
+    text = " ".join(f"дом{i} река{i}" for i in range(40))
+    docs = spark.createDataFrame([("ru", text), ("pt-BR", text), ("en", text), ("de-AT", text), (None, text)], "lang string, text string")
+    judged = docs.select("lang", quality_rules.verdict(F.col("text"), language=F.col("lang"))["kept"].alias("kept")).collect()
+    assert {r.lang: r.kept for r in judged} == {"ru": True, "pt-BR": True, "en": False, "de-AT": False, None: False}
+
+
 def test_mix_meets_its_targets(docs, none, rows):
     copies = mixing.document_copies(docs).collect()
     assert len(copies) == len(rows) and all(0 <= r.copies <= 2 for r in copies)
