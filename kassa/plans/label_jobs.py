@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kassa.operators import label_boosting, models, multilabel, sales
 from kassa.plans.common import ShopInputs
 from kassa.plans.model_jobs import data_tag
-from kassa.sources.tables import latest_output, write_output
+from kassa.sources.tables import folder_version, latest_output, write_output
 from kassa.operators.values import with_values
 
 TOP_LABELS = 50
@@ -51,8 +51,14 @@ RECOMMENDER_RATE = 0.1
 TEST_SHARE = 0.25
 
 
+def _predictions_name(spark: SparkSession, data_dir: str) -> str:
+    """The table of test predictions for what the folder holds now."""
+    return f"multilabel/{data_tag(data_dir)}/test_predictions/{folder_version(spark, data_dir)}"
+
+
 def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits and stores one model per top label, and writes its predictions for the test orders."""
+    name = _predictions_name(spark, data_dir)  # before the reads, so that later files make a new version
     table = label_table(spark, data_dir)
     vocab = table.agg(F.array_sort(F.collect_set("region")).alias("_v"))
     # Orders without a time have no month or weekday; trees see them as their own value, -1.
@@ -69,7 +75,7 @@ def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = write_output(named, f"multilabel/{tag}/models", ["model"]).drop("model")
     scored = label_boosting.score_labels(split.filter(F.col("part") == "test"), stored, LABEL_FEATURES)
     return write_output(scored.select("order_id", "label", "y", (F.col("score") >= 0.5).cast("int").alias("yhat")),
-                        f"multilabel/{tag}/test_predictions")
+                        name)
 
 
 def multilabel_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +91,7 @@ def product_report(spark: SparkSession, data_dir: str, text: str = "zwart") -> D
     shop = ShopInputs(spark, data_dir)
     names = sales.product_search(shop.clean_lines, shop.products, text)
     lines = sales.lines_per_name(shop.clean_lines, shop.products)
-    stored = latest_output(spark, f"multilabel/{data_tag(data_dir)}/test_predictions")
+    stored = latest_output(spark, _predictions_name(spark, data_dir))
     predictions = _test_predictions(spark, data_dir) if stored is None else stored
     per_label = multilabel.multilabel_report(predictions) \
         .withColumnRenamed("label", "name").withColumnRenamed("support", "true_test")

@@ -7,6 +7,7 @@ written table back also cuts the lineage of long plans.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -34,6 +35,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def folder_version(spark: SparkSession, path: str) -> str:
+    """A short name for what a folder holds now: it changes with the names, sizes and times of its files."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    listed, files = target.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(target, True), []
+    while listed.hasNext():
+        file = listed.next()
+        files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:12]
+
+
 def latest_output(spark: SparkSession, name: str) -> DataFrame | None:
     """The newest complete run of the named table, or None if there is none."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(output_path(spark, name))

@@ -8,6 +8,8 @@ import random
 import pytest
 
 from kassa.operators import multilabel
+from kassa.plans import label_jobs
+from kassa.sources.tables import latest_output, write_output
 
 
 def _prf(tp, fp, fn):
@@ -53,3 +55,13 @@ def test_one_hot_drops_first_value_by_code_point(spark):
     got = {(r["order_id"], r["region_value"]): r["indicator"] for r in multilabel.one_hot(df).collect()}
     vocab = sorted({r for _, r in rows})[1:]
     assert got == {(o, v): int(r == v) for o, r in rows for v in vocab}
+
+
+def test_predictions_are_stored_for_the_files_they_cover(spark, tmp_path):
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders" / "1.parquet").write_bytes(b"one")
+    name = label_jobs._predictions_name(spark, str(tmp_path))
+    write_output(spark.range(1), name)
+    assert latest_output(spark, label_jobs._predictions_name(spark, str(tmp_path))) is not None
+    (tmp_path / "orders" / "2.parquet").write_bytes(b"two")
+    assert latest_output(spark, label_jobs._predictions_name(spark, str(tmp_path))) is None
