@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kassa.llm import (
     line_dedup,
+    minhash,
     mixing,
     packing,
     pii,
@@ -51,6 +52,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of five-word shingles share at least 85 percent, and the one to keep."""
+    found = minhash.near_duplicates(documents(spark, data_dir), shingle_words=5, min_percent=85)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and whether the quality rules keep it."""
     judged = documents(spark, data_dir).select("doc_id", quality_rules.verdict(F.col("text"), language=F.col("lang")).alias("v"))
