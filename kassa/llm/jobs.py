@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.llm import (
+    alignment,
+    hard_negatives,
     line_dedup,
     minhash,
     mixing,
@@ -28,6 +30,8 @@ from kassa.session import ensure_checkpoint_dir, output_path
 
 #: Vocabulary that the token jobs count and pack with, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
+#: Tokenizers whose tokens are aligned.
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 #: Documents with more tokens are marked as over the limit of a training sequence.
 TOKEN_LIMIT = 2048
 #: Token that ends each packed document.
@@ -89,6 +93,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer group and overlap in every document."""
+    docs = documents(spark, data_dir)
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZERS)
+    path = f"{ensure_checkpoint_dir(spark)}/aligned-{uuid.uuid4().hex}"
+    return alignment.align(docs, alignment.read_tokenizers(*files), path)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data and secrets in every document: counts of four kinds, and all spans."""
 
@@ -131,3 +143,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = raw.select("vec_id", steps.alias("vector"))
     found = top_k.top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def mined_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten hard negatives for each of the five positives of every hundredth vector, in whole steps of 1/256.
+
+    Every seventh vector counts as one of the next label, so that labels and directions do not agree everywhere.
+    """
+    ensure_checkpoint_dir(spark)
+    raw = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    # A float holds such a step exactly. Non-finite components stay as they are; the search leaves them out.
+    steps = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double")).cast("float")).otherwise(x))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = raw.select(F.col("vec_id").alias("id"), label.alias("label"), steps.alias("vector"), (F.col("vec_id") % 100 == 0).alias("is_anchor"))
+    found = hard_negatives.hard_negatives(vectors, n_positives=5, n_negatives=10, low_percent=30, high_percent=90)
+    return found.withColumns({c: F.col(c).cast("long") for c in ("positive_score", "negative_score")})
