@@ -5,91 +5,113 @@ Byte offsets where tokens of both end cut a text into groups. What is known abou
 Joining neighbouring fragments is associative and closes the group at the seam, so the pieces of a very
 long document are tokenized in separate tasks and joined as a tree.
 
-Neither tokenizer joins anything across a single space between two other characters. So a text falls
-into chunks there, and a worker keeps the fragments of short chunks that it has seen.
+Neither tokenizer joins anything across a single space between two other characters. So a piece is
+tokenized together with what lies between its ends and the next such spaces outside, and keeps the
+tokens that end within its own bytes.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-#: Start of a chunk: a single space between two characters that are no white space.
+#: A single space between two characters that are no white space.
 CUT = re.compile(r"(?<=\S)(?= \S)")
+#: How byte-level tokenizers cut a text before they merge.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters in one piece of a long document.
 PIECE = 1 << 15
-#: A boundary inside a chunk with more characters than this moves to the chunk's end.
+#: An end of a piece that is further than this from the next cuts moves to the later one.
 MARGIN = 1 << 12
-#: Chunks that a worker remembers, and the length up to which it does: under 300 MB in the worst case.
-REMEMBERED, REMEMBERED_LENGTH = 1 << 18, 48
 #: Fragments that one task joins at a time.
 FAN_IN = 16
 #: Pairs of token ids that are broadcast at most (about 50 MB); more of them are joined by a shuffle.
 BROADCAST_PAIRS = 1_000_000
 
-Tokens = list[tuple[int, int]]  # ids and the byte offsets where they end
+
+class Tokens(NamedTuple):
+    """Token ids, and the byte offsets where the tokens end."""
+
+    ids: np.ndarray = np.empty(0, np.int64)
+    ends: np.ndarray = np.empty(0, np.int64)
+
+    def within(self, low: float, high: float) -> Tokens:
+        """Those that end after `low` and up to `high`."""
+        first, last = np.searchsorted(self.ends, (low, high), "right")
+        return Tokens(self.ids[first:last], self.ends[first:last])
+
+    def then(self, more: Tokens) -> Tokens:
+        return Tokens(*map(np.concatenate, zip(self, more)))
 
 
 class Groups(NamedTuple):
     """Closed groups: `a1,a2|b1;` for each, a code for each pair of overlapping tokens, and token counts."""
 
     text: str = ""
-    links: tuple[int, ...] = ()
+    links: np.ndarray = np.empty(0, np.int64)
     n_a: int = 0
     n_b: int = 0
 
 
+Open = tuple[Tokens, Tokens]
+
+
 class Fragment(NamedTuple):
     """What a range of bytes holds; without a common end everything is in the prefix, and groups are None."""
 
-    prefix: tuple[Tokens, Tokens]
+    prefix: Open = (Tokens(), Tokens())
     groups: Groups | None = None
-    suffix: tuple[Tokens, Tokens] = ([], [])
+    suffix: Open = (Tokens(), Tokens())
+
+
+@lru_cache
+def _numbers(mark: str, size: int) -> np.ndarray:
+    """The texts of all numbers below `size`, each with a mark behind it."""
+    return np.array([f"{i}{mark}" for i in range(size)], object)
 
 
 def closed(a: Tokens, b: Tokens) -> Groups:
     """The groups of tokens that start and end together."""
-    text: list[str] = []
-    links: list[int] = []
-    i = j = from_a = from_b = 0
-    while i < len(a) and j < len(b):
-        (a_id, a_end), (b_id, b_end) = a[i], b[j]
-        links.append(a_id << 32 | b_id)
-        i += a_end <= b_end
-        j += b_end <= a_end
-        if a_end == b_end:
-            text.append(f"{','.join(str(t) for t, _ in a[from_a:i])}|{','.join(str(t) for t, _ in b[from_b:j])};")
-            from_a, from_b = i, j
-    return Groups("".join(text), tuple(links), len(a), len(b))
+    if not len(a.ids):
+        return Groups()
+    over_a, over_b = np.searchsorted(b.ends, a.ends), np.searchsorted(a.ends, b.ends)
+    last_a, last_b = b.ends[over_a] == a.ends, a.ends[over_b] == b.ends  # the last tokens of their groups
+    # Each end closes an overlap of one token with one other.
+    links = np.concatenate([a.ids << 32 | b.ids[over_a], (a.ids[over_b] << 32 | b.ids)[~last_b]])
+    upto_a, upto_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+    text = np.empty(len(a.ids) + len(b.ids), object)
+    for own, last, before, mark in ((a, last_a, np.r_[0, upto_b], "|"), (b, last_b, upto_a, ";")):
+        size = 1 << max(16, int(own.ids.max()).bit_length())
+        place = np.arange(len(own.ids)) + before[np.cumsum(last) - last]
+        text[place] = np.where(last, _numbers(mark, size)[own.ids], _numbers(",", size)[own.ids])
+    return Groups("".join(text.tolist()), links, len(a.ids), len(b.ids))
 
 
 def fragment(a: Tokens, b: Tokens) -> Fragment:
-    common = {end for _, end in a} & {end for _, end in b}
-    if not common:
+    common = np.intersect1d(a.ends, b.ends, assume_unique=True)
+    if not len(common):
         return Fragment((a, b))
-    first, last = min(common), max(common)
-    prefix, middle, suffix = (
-        tuple([t for t in tokens if low < t[1] <= high] for tokens in (a, b))
-        for low, high in ((-1, first), (first, last), (last, float("inf"))))
+    first, last = common[0], common[-1]
+    prefix, middle, suffix = ((a.within(*ends), b.within(*ends)) for ends in ((-1, first), (first, last), (last, np.inf)))
     return Fragment(prefix, closed(*middle), suffix)
 
 
 def joined_groups(parts: list[Groups]) -> Groups:
-    text, links, n_a, n_b = zip(*parts) if parts else ((),) * 4
-    return Groups("".join(text), tuple(chain.from_iterable(links)), sum(n_a), sum(n_b))
+    text, links, n_a, n_b = zip(*parts)
+    return Groups("".join(text), np.concatenate(links), sum(n_a), sum(n_b))
 
 
 def joined(left: Fragment | None, right: Fragment | None) -> Fragment | None:
@@ -97,7 +119,7 @@ def joined(left: Fragment | None, right: Fragment | None) -> Fragment | None:
     if left is None or right is None:
         return None
     before = left.prefix if left.groups is None else left.suffix
-    seam = (before[0] + right.prefix[0], before[1] + right.prefix[1])
+    seam = (before[0].then(right.prefix[0]), before[1].then(right.prefix[1]))
     if left.groups is None:
         return Fragment(seam, right.groups, right.suffix)
     if right.groups is None:
@@ -107,82 +129,70 @@ def joined(left: Fragment | None, right: Fragment | None) -> Fragment | None:
 
 def complete(whole: Fragment | None) -> Groups | None:
     """The groups of a fragment that covers a document from its start to its end."""
-    if whole is None or whole.groups is None or any(whole.suffix):
+    if whole is None or whole.groups is None or any(len(side.ids) for side in whole.suffix):
         return None
     return joined_groups([closed(*whole.prefix), whole.groups])
 
 
-class Aligner(dict):
-    """Maps a chunk of text to its groups, or to None if its tokens do not give its bytes back.
-
-    Every text gets a space in front, which the second tokenizer adds by itself.
-    """
+def byte_level_encoder(spec: str) -> tuple[Callable[[str], list[int]], list[bytes]]:
+    """Encodes texts as a byte-level tokenizer's JSON file says; also returns the bytes of each id."""
+    parts = json.loads(spec)
+    ids = parts["model"]["vocab"]
+    # A token has a letter for each byte: that of the same number if it can be seen, else the next from 256 on.
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    unseen = [i for i in range(256) if i not in seen]
+    byte = {chr(i): i for i in seen} | {chr(256 + n): i for n, i in enumerate(unseen)}
+    names = {i: bytes(map(byte.__getitem__, text)) for text, i in ids.items()}
+    merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in parts["model"]["merges"]]
+    if merged == sorted(merged) and not parts["normalizer"] and parts["pre_tokenizer"].get("use_regex"):
+        # Merges come in the order of their ids, so a much faster library gives the same tokens.
+        ranks = {name: i for i, name in names.items()}
+        encode = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    else:
+        own = Tokenizer.from_str(spec)
+        own.encode_special_tokens = True  # their strings inside texts are plain text
+        encode = lambda text: own.encode(text, add_special_tokens=False).ids
+    return encode, [names.get(i, b"") for i in range(max(names) + 1)]
+
+
+class Aligner:
+    """Tokenizes texts that have a space in front, which the second tokenizer adds by itself."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        self.first = Tokenizer.from_str(byte_level)
-        self.first.encode_special_tokens = True  # their strings inside texts are plain text
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        # A byte-level token has a letter for each byte: that of the same number if it can be seen,
-        # else the next one from 256 on.
-        seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        unseen = [i for i in range(256) if i not in seen]
-        byte = {chr(i): i for i in seen} | {chr(256 + n): i for n, i in enumerate(unseen)}
-        self.first_bytes = {i: bytes(map(byte.__getitem__, text)) for text, i in self.first.get_vocab().items()}
-        names = map(self.second.id_to_piece, range(self.second.vocab_size()))
-        self.second_bytes = [bytes([int(x[3:5], 16)]) if self.second.is_byte(i) else x.replace("▁", " ").encode()
-                             for i, x in enumerate(names)]
-
-    def tokens(self, chunk: str) -> tuple[Tokens, Tokens] | None:
-        """Tokens of a chunk, which starts with a space."""
-        raw = chunk.encode()
-        found = []
-        for ids, names in ((self.first.encode(chunk, add_special_tokens=False).ids, self.first_bytes),
-                           (self.second.encode(chunk[1:]), self.second_bytes)):
-            own = [names[i] for i in ids]
-            if b"".join(own) != raw:
+        first, first_bytes = byte_level_encoder(byte_level)
+        second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        names = map(second.id_to_piece, range(second.vocab_size()))
+        second_bytes = [bytes([int(x[3:5], 16)]) if second.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(names)]
+        self.sides = [(encode, names, np.array([*map(len, names)]))
+                      for encode, names in ((first, first_bytes), (lambda text: second.encode(text[1:]), second_bytes))]
+
+    def tokens(self, text: str) -> Open | None:
+        """The tokens of a text that starts with a space; None if they do not give back its bytes."""
+        raw, found = text.encode(), []
+        for encode, names, sizes in self.sides:
+            ids = encode(text)
+            if b"".join(map(names.__getitem__, ids)) != raw:
                 return None
-            found.append(list(zip(ids, np.cumsum([*map(len, own)]).tolist())))
+            found.append(Tokens(np.array(ids, np.int64), np.cumsum(sizes[ids])))
         return found[0], found[1]
 
-    def __missing__(self, chunk: str) -> Groups | None:
-        tokens = self.tokens(chunk)
-        found = None if tokens is None else closed(*tokens)
-        if len(chunk) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[chunk] = found
-        return found
-
     def of_text(self, text: str | None) -> Groups | None:
-        parts = [self[chunk] for chunk in CUT.split(" " + text)] if text else [None]
-        return None if None in parts else joined_groups(parts)
-
-    def of_piece(self, region: str, low: int, high: int) -> Fragment | None:
-        """The fragment of the tokens that end after byte `low` and up to byte `high` of the region."""
-        chunks = CUT.split(region)
-        ends = np.cumsum([len(c.encode()) for c in chunks]).tolist()
-        whole = [i for i, end in enumerate(ends) if end - len(chunks[i].encode()) >= low and end <= high]
-        inner = [self[chunks[i]] for i in whole]
-        if None in inner:
-            return None
-
-        def edge(i: int) -> Fragment | None:
-            tokens, start = self.tokens(chunks[i]), ends[i] - len(chunks[i].encode())
-            return None if tokens is None else fragment(*([t for t in own if low < start + t[1] <= high] for own in tokens))
-
-        first, last = (whole[0], whole[-1] + 1) if whole else (len(chunks), len(chunks))
-        closed_part = [Fragment(([], []), joined_groups(inner))] if whole else []
-        return reduce(joined, [*map(edge, range(first)), *closed_part, *map(edge, range(last, len(chunks)))])
-
-
-def pieces(text: str, size: int, margin: int) -> Iterator[tuple[str, int, int]]:
-    """(region, low, high) for each `size` characters of a long text: the bytes of the region after `low`
-    up to `high`, with the rest of the chunks that their ends lie in. An end inside a chunk with over
-    `margin` characters moves to the chunk's end."""
+        tokens = self.tokens(" " + text) if text else None
+        return None if tokens is None else closed(*tokens)
+
+    def of_piece(self, region: str, start: int, low: int, high: int) -> Fragment | None:
+        """The fragment of the tokens that end after byte `low` and up to byte `high` of a document, of
+        which the region starts at byte `start`."""
+        tokens = self.tokens(region)
+        return None if tokens is None else fragment(*(Tokens(ids, ends + start).within(low, high) for ids, ends in tokens))
+
+
+def pieces(text: str, size: int, margin: int) -> Iterator[tuple[str, int, int, int]]:
+    """(region, start, low, high) for each `size` characters of a long text: its bytes after `low` up to
+    `high`, and the region around them, which starts at byte `start`. The region reaches to the next cuts outside. Where cuts are over `margin` characters
+    apart, an end between them moves to the later one."""
     text = " " + text
-    spans = []  # of each boundary: start and end of the chunk around it, and itself
+    spans = []  # of each end: the cut before it, itself, the cut after it
     at = 0
     while at + size < len(text):
         at += size
@@ -195,9 +205,11 @@ def pieces(text: str, size: int, margin: int) -> Iterator[tuple[str, int, int]]:
         if at < len(text):
             spans.append((start, at, end))
     edges = [(0, 0, 0), *spans, (len(text),) * 3]
+    done = 0
     for (start, low, _), (_, high, end) in zip(edges, edges[1:]):
-        skipped = len(text[start:low].encode())
-        yield text[start:end], skipped, skipped + len(text[low:high].encode())
+        upto = done + len(text[low:high].encode())
+        yield text[start:end], done - len(text[start:low].encode()), done, upto
+        done = upto
 
 
 class Tokenizers(NamedTuple):
@@ -214,10 +226,11 @@ def read_tokenizers(byte_level_path: str, pieces_path: str) -> Tokenizers:
 
 @lru_cache(maxsize=1)
 def _aligner(tokenizers: Tokenizers) -> Aligner:
-    """The aligner that later tasks of the same worker find again, with its memory."""
+    """The aligner that later tasks of the same worker find again."""
     return Aligner(*tokenizers)
 
 
+REGION = ("region", "start", "low", "high")
 LONGS = T.ArrayType(T.LongType())
 SUMMARY = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<struct<a:int,b:int,n:int>>"
 PAIR = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int32())])
@@ -226,7 +239,7 @@ PAIR = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int32())])
 def _summary(found: list[Groups | None]) -> list[pa.Array]:
     """The columns of SUMMARY."""
     some = [g or Groups() for g in found]
-    counted = [np.unique(np.array(g.links, np.int64), return_counts=True) for g in some]
+    counted = [np.unique(g.links, return_counts=True) for g in some]
     codes, counts = (np.concatenate([np.empty(0, np.int64), *(c[i] for c in counted)]) for i in (0, 1))
     pairs = pa.StructArray.from_arrays(
         [pa.array(x.astype(np.int32)) for x in (codes >> 32, codes & 0xFFFFFFFF, counts)], fields=list(PAIR))
@@ -250,7 +263,7 @@ def _long_documents(rows: DataFrame, tokenizers: Tokenizers, shape: T.StructType
                 for n, piece in enumerate(pieces(text.as_py(), size, margin)):
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).slice(i, 1), batch.column(1).slice(i, 1), pa.array([n], pa.int64()),
-                        *(pa.array([x]) for x in piece)], ["_row", "_id", "_piece", "region", "low", "high"])
+                        *(pa.array([x]) for x in piece)], ["_row", "_id", "_piece", *REGION])
 
     tokens = T.ArrayType(LONGS)
     columns = {"_piece": T.LongType(), "sound": T.BooleanType(), "closed": T.BooleanType(), "text": T.StringType(),
@@ -258,17 +271,16 @@ def _long_documents(rows: DataFrame, tokenizers: Tokenizers, shape: T.StructType
     key = shape.fields[:2]
     schema = T.StructType([*key, *(T.StructField(n, t) for n, t in columns.items())])
 
-    def flat(sides: tuple[Tokens, Tokens]) -> list[list[int]]:
-        return [[t[i] for t in side] for side in sides for i in (0, 1)]
-
     def stored(piece: int, f: Fragment | None) -> dict:
-        held = f or Fragment(([], []))
+        held = f or Fragment()
+        prefix, suffix = ([x for ids, ends in sides for x in (ids, ends)] for sides in (held.prefix, held.suffix))
         return {"_piece": piece, "sound": f is not None, "closed": held.groups is not None,
-                **(held.groups or Groups())._asdict(), "prefix": flat(held.prefix), "suffix": flat(held.suffix)}
+                **(held.groups or Groups())._asdict(), "prefix": prefix, "suffix": suffix}
 
     def restored(row: dict) -> Fragment | None:
-        prefix, suffix = ((list(zip(x[0], x[1])), list(zip(x[2], x[3]))) for x in (row["prefix"], row["suffix"]))
-        groups = Groups(row["text"], tuple(row["links"]), row["n_a"], row["n_b"]) if row["closed"] else None
+        arrays = [[np.array(x, np.int64) for x in row[name]] for name in ("prefix", "suffix")]
+        prefix, suffix = ((Tokens(*x[:2]), Tokens(*x[2:])) for x in arrays)
+        groups = Groups(row["text"], np.array(row["links"], np.int64), row["n_a"], row["n_b"]) if row["closed"] else None
         return Fragment(prefix, groups, suffix) if row["sound"] else None
 
     def with_key(batch: pa.RecordBatch | pa.Table, found: list[dict]) -> dict:
@@ -284,9 +296,9 @@ def _long_documents(rows: DataFrame, tokenizers: Tokenizers, shape: T.StructType
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(tokenizers)
         for batch in batches:
-            for i, row in enumerate(batch.select(["_piece", "region", "low", "high"]).to_pylist()):
-                found = aligner.of_piece(row["region"], row["low"], row["high"])
-                yield pa.RecordBatch.from_pydict(typed(with_key(batch.slice(i, 1), [stored(row["_piece"], found)])))
+            for i, (piece, *region) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("_piece", *REGION)))):
+                found = stored(piece, aligner.of_piece(*region))
+                yield pa.RecordBatch.from_pydict(typed(with_key(batch.slice(i, 1), [found])))
 
     def together(table: pa.Table) -> pa.Table:
         parts = sorted(table.select(list(columns)).to_pylist(), key=lambda r: r["_piece"])
@@ -298,8 +310,7 @@ def _long_documents(rows: DataFrame, tokenizers: Tokenizers, shape: T.StructType
             groups = [complete(restored(row)) for row in batch.select(list(columns)).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("_row"), batch.column("_id"), *_summary(groups)], shape.names)
 
-    cut_schema = T.StructType([*key, T.StructField("_piece", T.LongType()), T.StructField("region", T.StringType()),
-                               T.StructField("low", T.LongType()), T.StructField("high", T.LongType())])
+    cut_schema = T.StructType([*key, *T._parse_datatype_string("_piece long, region string, start long, low long, high long").fields])
     dealt = rows.mapInArrow(cut, cut_schema).repartition("_row", "_piece")
     parts = dealt.mapInArrow(read, schema).checkpoint()
     last = parts.agg(F.max("_piece")).first()[0] or 0

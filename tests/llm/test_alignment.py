@@ -94,22 +94,25 @@ def test_any_cut_of_the_bytes_joins_to_the_same_groups(paths):
         whole = aligner.tokens(" " + text)
         if whole is None:
             continue
-        size = len(text.encode()) + 1
+        size = len(text.encode()) + 1  # with the space in front
         edges = sorted({0, size, *(rng.randrange(size) for _ in range(5))})
-        parts = [alignment.fragment(*([t for t in side if low < t[1] <= high] for side in whole)) for low, high in zip(edges, edges[1:])]
+        parts = [alignment.fragment(*(side.within(low, high) for side in whole)) for low, high in zip(edges, edges[1:])]
         split = rng.randrange(1, len(parts)) if len(parts) > 1 else 1
         halves = [reduce(alignment.joined, half) for half in (parts[:split], parts[split:]) if half]
-        assert alignment.complete(reduce(alignment.joined, halves)) == alignment.closed(*whole) == aligner.of_text(text)
+        found, expected = alignment.complete(reduce(alignment.joined, halves)), aligner.of_text(text)
+        assert (found.text, found.n_a, found.n_b) == (expected.text, expected.n_a, expected.n_b)
+        assert sorted(found.links) == sorted(expected.links)
 
 
 def test_pieces_cover_a_text_once(paths):
     aligner = alignment.Aligner(*alignment.read_tokenizers(*paths))
     text = " ".join(filter(None, texts())).replace("▁", "")
     parts = list(alignment.pieces(text, 25, 12))
-    assert len(parts) > 50 and any(low for _, low, _ in parts)
-    assert b"".join(region.encode()[low:high] for region, low, high in parts) == (" " + text).encode()
+    assert len(parts) > 50 and any(start < low for _, start, low, _ in parts)
+    assert b"".join(region.encode()[low - start:high - start] for region, start, low, high in parts) == (" " + text).encode()
     fragments = [aligner.of_piece(*part) for part in parts]
-    assert any(f.groups is None or f.suffix != ([], []) for f in fragments)
+    assert any(f.groups is None or len(f.suffix[0].ids) for f in fragments)
+    assert alignment.complete(reduce(alignment.joined, fragments)).text == aligner.of_text(text).text
 
 
 def test_empty_table(spark, paths, tmp_path):
