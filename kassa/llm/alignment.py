@@ -144,7 +144,9 @@ def byte_level_encoder(spec: str) -> tuple[Callable[[str], list[int]], list[byte
     byte = {chr(i): i for i in seen} | {chr(256 + n): i for n, i in enumerate(unseen)}
     names = {i: bytes(map(byte.__getitem__, text)) for text, i in ids.items()}
     merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in parts["model"]["merges"]]
-    if merged == sorted(merged) and not parts["normalizer"] and parts["pre_tokenizer"].get("use_regex"):
+    if parts["normalizer"]:
+        raise ValueError("the byte-level tokenizer changes texts before it reads them")
+    if merged == sorted(merged) and parts["pre_tokenizer"].get("use_regex"):
         # Merges come in the order of their ids, so a much faster library gives the same tokens.
         ranks = {name: i for i, name in names.items()}
         encode = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
@@ -159,31 +161,32 @@ class Aligner:
     """Tokenizes texts that have a space in front, which the second tokenizer adds by itself."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        first, first_bytes = byte_level_encoder(byte_level)
-        second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        names = map(second.id_to_piece, range(second.vocab_size()))
-        second_bytes = [bytes([int(x[3:5], 16)]) if second.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(names)]
-        self.sides = [(encode, names, np.array([*map(len, names)]))
-                      for encode, names in ((first, first_bytes), (lambda text: second.encode(text[1:]), second_bytes))]
-
-    def tokens(self, text: str) -> Open | None:
-        """The tokens of a text that starts with a space; None if they do not give back its bytes."""
-        raw, found = text.encode(), []
-        for encode, names, sizes in self.sides:
-            ids = encode(text)
-            if b"".join(map(names.__getitem__, ids)) != raw:
-                return None
-            found.append(Tokens(np.array(ids, np.int64), np.cumsum(sizes[ids])))
-        return found[0], found[1]
-
-    def of_text(self, text: str | None) -> Groups | None:
-        tokens = self.tokens(" " + text) if text else None
-        return None if tokens is None else closed(*tokens)
+        self.first, self.first_bytes = byte_level_encoder(byte_level)
+        self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        names = map(self.second.id_to_piece, range(self.second.vocab_size()))
+        self.second_bytes = [bytes([int(x[3:5], 16)]) if self.second.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(names)]
+        self.sizes = [np.array([*map(len, names)]) for names in (self.first_bytes, self.second_bytes)]
+
+    def tokens(self, texts: list[str]) -> list[Open | None]:
+        """The tokens of texts that start with a space; None for those that do not give back their bytes."""
+        seconds = self.second.encode([text[1:] for text in texts], num_threads=1)
+        return [self._offsets(text.encode(), self.first(text), second) for text, second in zip(texts, seconds)]
+
+    def _offsets(self, raw: bytes, first: list[int], second: list[int]) -> Open | None:
+        a, b = (Tokens(np.array(ids, np.int64), np.cumsum(sizes[ids])) for ids, sizes in zip((first, second), self.sizes))
+        # A byte-level tokenizer without a normalizer gives every byte back, so its sum tells enough.
+        same = a.ends[-1] == len(raw) and b"".join(map(self.second_bytes.__getitem__, second)) == raw
+        return (a, b) if same else None
+
+    def of_texts(self, texts: list[str | None]) -> list[Groups | None]:
+        found = self.tokens([" " + text for text in texts if text])
+        groups = iter([None if tokens is None else closed(*tokens) for tokens in found])
+        return [next(groups) if text else None for text in texts]
 
     def of_piece(self, region: str, start: int, low: int, high: int) -> Fragment | None:
         """The fragment of the tokens that end after byte `low` and up to byte `high` of a document, of
         which the region starts at byte `start`."""
-        tokens = self.tokens(region)
+        tokens = self.tokens([region])[0]
         return None if tokens is None else fragment(*(Tokens(ids, ends + start).within(low, high) for ids, ends in tokens))
 
 
@@ -332,7 +335,7 @@ def aligned_tokens(docs: DataFrame, tokenizers: Tokenizers, id_col: str = "doc_i
         for batch in batches:
             for start in range(0, len(batch), 256):  # so that few links are held at once
                 part = batch.slice(start, 256)
-                found = [aligner.of_text(text.as_py()) for text in part.column(2)]
+                found = aligner.of_texts(part.column(2).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *_summary(found)], shape.names)
 
     rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))

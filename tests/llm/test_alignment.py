@@ -91,7 +91,7 @@ def test_any_cut_of_the_bytes_joins_to_the_same_groups(paths):
     aligner = alignment.Aligner(*alignment.read_tokenizers(*paths))
     rng = random.Random(8)
     for text in filter(None, texts()):
-        whole = aligner.tokens(" " + text)
+        whole = aligner.tokens([" " + text])[0]
         if whole is None:
             continue
         size = len(text.encode()) + 1  # with the space in front
@@ -99,7 +99,7 @@ def test_any_cut_of_the_bytes_joins_to_the_same_groups(paths):
         parts = [alignment.fragment(*(side.within(low, high) for side in whole)) for low, high in zip(edges, edges[1:])]
         split = rng.randrange(1, len(parts)) if len(parts) > 1 else 1
         halves = [reduce(alignment.joined, half) for half in (parts[:split], parts[split:]) if half]
-        found, expected = alignment.complete(reduce(alignment.joined, halves)), aligner.of_text(text)
+        found, expected = alignment.complete(reduce(alignment.joined, halves)), aligner.of_texts([text])[0]
         assert (found.text, found.n_a, found.n_b) == (expected.text, expected.n_a, expected.n_b)
         assert sorted(found.links) == sorted(expected.links)
 
@@ -112,7 +112,7 @@ def test_pieces_cover_a_text_once(paths):
     assert b"".join(region.encode()[low - start:high - start] for region, start, low, high in parts) == (" " + text).encode()
     fragments = [aligner.of_piece(*part) for part in parts]
     assert any(f.groups is None or len(f.suffix[0].ids) for f in fragments)
-    assert alignment.complete(reduce(alignment.joined, fragments)).text == aligner.of_text(text).text
+    assert alignment.complete(reduce(alignment.joined, fragments)).text == aligner.of_texts([text])[0].text
 
 
 def test_empty_table(spark, paths, tmp_path):
