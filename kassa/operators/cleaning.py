@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kassa.functions.scalars import epoch_micros
+from kassa.operators.quantiles import quantiles
 from kassa.operators.values import with_values
 
 # Column lists kept per cleaned entity.
@@ -105,6 +106,12 @@ def non_key_columns(df: DataFrame, kind: str) -> list[str]:
     return [c for i, c in enumerate(df.columns) if c in pick and not is_key_column(c, i)]
 
 
+def _medians(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """One row with the exact median of each column as ``_m_<column>``."""
+    found = quantiles(df, {f"_m_{c}": value for c, value in columns.items()}, [0.5])
+    return found.select(*[F.col(f"`{c}`")[0].alias(c) for c in found.columns])
+
+
 def impute_median(df: DataFrame, cols: Iterable[str] | None = None, empty: float = 0.0,
                   fit_on: DataFrame | None = None) -> DataFrame:
     """Numeric nulls become the column's exact median over non-null values, as double.
@@ -116,7 +123,7 @@ def impute_median(df: DataFrame, cols: Iterable[str] | None = None, empty: float
     if not cols:
         return df
     source = fit_on if fit_on is not None else df
-    stats = source.agg(*[F.median(F.col(c).cast("double")).alias(f"_m_{c}") for c in cols])
+    stats = _medians(source, {c: F.col(c) for c in cols})
     filled = df.transform(with_values, stats)
     out = [
         F.coalesce(F.col(c).cast("double"), F.col(f"_m_{c}"), F.lit(float(empty))).alias(c)
@@ -162,7 +169,7 @@ def impute_timestamp(df: DataFrame, cols: Sequence[str], as_of=None) -> DataFram
     """Timestamp nulls become the median instant (midpoint of the two middle ones, truncated to the
     microsecond); an all-null column becomes midnight of ``as_of`` (default: today)."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    stats = df.agg(*[F.median(epoch_micros(c)).alias(f"_m_{c}") for c in cols])
+    stats = _medians(df, {c: epoch_micros(c) for c in cols})
     midnight = (F.lit(as_of).cast("date") if as_of is not None else F.current_date()).cast("timestamp_ntz")
     filled = df.transform(with_values, stats)
     out = []

@@ -3,7 +3,7 @@ features, repeat customers, order-to-order progression and the busiest order tim
 
 Per-customer sequences (gaps between orders, next orders) use the bucketed neighbour operator, so
 the marketplace customer's orders are spread over one task per day instead of one task in all.
-Global quantiles are exact (``percentile``) and joined back as a one-row broadcast.
+Global quantiles are exact and joined back as a one-row broadcast.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from kassa.functions.scalars import hour, month, weekday, whole_days_between
 from kassa.operators.cleaning import completed_orders
 from kassa.operators.ordered import id_bucket, neighbours, running_sums
+from kassa.operators.quantiles import quantiles
 from kassa.operators.values import with_values
+from kassa.session import ensure_checkpoint_dir
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 QUINTILE_EDGES = (0.2, 0.4, 0.6, 0.8)
@@ -50,11 +52,10 @@ def rank_ascending(df: DataFrame, order_cols: list[str], id_col: str, name: str
 
 def rfm_scores(rfm: DataFrame) -> DataFrame:
     """Quintile scores: recency reversed, frequency from its rank, money from interpolated edges."""
-    edges = rfm.agg(
-        F.percentile("recency", list(QUINTILE_EDGES)).alias("_re"),
-        F.percentile("monetary", list(QUINTILE_EDGES)).alias("_me"),
-        F.count(F.lit(1)).alias("_n"),
-    )
+    ensure_checkpoint_dir(rfm.sparkSession)
+    rfm = rfm.checkpoint()  # read several times from here on
+    edges = rfm.agg(F.count(F.lit(1)).alias("_n")).transform(
+        with_values, quantiles(rfm, {"_re": F.col("recency"), "_me": F.col("monetary")}, QUINTILE_EDGES))
     ranked = rank_ascending(rfm, ["frequency", "customer_id"], "customer_id", "_r")
     j = ranked.transform(with_values, edges)
     f_score = F.when(F.col("_n") <= 1, F.lit(1)).otherwise(

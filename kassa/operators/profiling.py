@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kassa.operators import metrics
+from kassa.operators.quantiles import quantiles
 from kassa.operators.values import with_values
 
 IQR_K = 1.5
@@ -81,17 +82,21 @@ def duplicate_profile(df: DataFrame) -> DataFrame:
         (F.coalesce("n_rows", F.lit(0)) - F.coalesce("n_duplicates", F.lit(0))).cast("long").alias("n_distinct"))
 
 
+def _quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row with the exact quartiles of each column as ``<col>__q``."""
+    return quantiles(df, {_stat(c, "q"): F.col(c) for c in cols}, [0.25, 0.5, 0.75])
+
+
 def numeric_summary(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles (interpolated) and max, rounded to 2 places."""
     cols = list(cols) if cols is not None else numeric_columns(df)
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = F.percentile(x, [0.25, 0.5, 0.75])
         aggs += [F.count(x).alias(_stat(c, "count")), F.avg(x).alias(_stat(c, "mean")),
                  F.stddev_samp(x).alias(_stat(c, "std")), F.min(x).alias(_stat(c, "min")),
-                 q.alias(_stat(c, "q")), F.max(x).alias(_stat(c, "max"))]
-    wide = df.agg(*aggs)
+                 F.max(x).alias(_stat(c, "max"))]
+    wide = df.agg(*aggs).transform(with_values, _quartiles(df, cols))
     for c in cols:
         for i, n in enumerate(("p25", "p50", "p75")):
             wide = wide.withColumn(_stat(c, n), F.col(_stat(c, "q"))[i])
@@ -103,8 +108,7 @@ def numeric_summary(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 
 def iqr_fences(df: DataFrame, cols: Sequence[str], k: float = IQR_K) -> DataFrame:
     """One row: q1, q3 and the fences of every column (``<col>__q1`` ...)."""
-    wide = df.agg(*[F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75]).alias(_stat(c, "q")) for c in cols],
-                  F.count(F.lit(1)).alias("_rows"))
+    wide = df.agg(F.count(F.lit(1)).alias("_rows")).transform(with_values, _quartiles(df, cols))
     out = []
     for c in cols:
         q1, q2, q3 = (F.col(_stat(c, "q"))[i] for i in range(3))
