@@ -7,19 +7,20 @@ that keep dense regions cheap:
 
 * a cell holding at least ``min_samples`` customers is core as a whole, with no distance checks;
 * the core sites of one cell are always linked, so each cell with core sites is one graph node;
-* a site's relation to a nearby cell is decided from the cell's bounding box where possible
-  (the whole box within eps, or none of it), and only the remaining cells are compared site by
-  site. Site pairs are counted or reduced to cell links in the stage that finds them; they are
-  never materialised.
-
-Nearby cells come from coarse cells of side eps (3 fine cells per axis): two sites within eps lie
-in the same or adjacent coarse cells, found by a join over the non-empty coarse cells and the
-3^d offsets. Linked cells are grouped by min-label propagation with pointer jumping; each round
-is checkpointed and the loop runs until no label changes.
+* cells are parts of larger cells, like a tree. A pair of cells is settled by the boxes around their
+  sites where possible: all within eps, or none. Only the others are replaced by the pairs of their
+  parts, down to so few sites that they are compared one by one. So two crowded cells next to each
+  other cost about what lies along the border of the eps-ball, not the product of their sizes.
+
+The same descent from one cell around everything finds the fine cells near each other. Linked cells
+are grouped by min-label propagation with pointer jumping; each round is checkpointed and the loop
+runs until no label changes.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -55,6 +56,8 @@ def _z_columns(df: DataFrame) -> list[str]:
 
 # Fine cells per eps along each axis: a fine cell's diagonal is sqrt(d) / 3 · eps, below eps for d ≤ 8.
 FINE_SPLIT = 3
+# Comparisons of single sites for one pair of groups at most; larger pairs are split into their parts.
+FEW_COMPARISONS = 4096
 
 
 def _sum_sq(terms: list[F.Column]) -> F.Column:
@@ -70,17 +73,6 @@ def _point_sq(a: str, b: str, d: int) -> F.Column:
     return _sum_sq([F.col(a)[i] - F.col(b)[i] for i in range(d)])
 
 
-def _to_box_min_sq(v: str, lo: str, hi: str, d: int) -> F.Column:
-    """Squared distance from a point to the nearest point of a box; no box point is closer."""
-    return _sum_sq([F.greatest(F.lit(0.0), F.col(lo)[i] - F.col(v)[i], F.col(v)[i] - F.col(hi)[i])
-                    for i in range(d)])
-
-
-def _to_box_max_sq(v: str, lo: str, hi: str, d: int) -> F.Column:
-    """Squared distance from a point to the farthest corner of a box; no box point is farther."""
-    return _sum_sq([F.greatest(F.col(v)[i] - F.col(lo)[i], F.col(hi)[i] - F.col(v)[i]) for i in range(d)])
-
-
 def _box_gap_sq(a: str, b: str, d: int) -> F.Column:
     """Squared smallest distance between boxes ``a`` and ``b`` (columns ``{a}_lo``, ``{a}_hi``, ...)."""
     return _sum_sq([F.greatest(F.lit(0.0), F.col(f"{b}_lo")[i] - F.col(f"{a}_hi")[i],
@@ -99,31 +91,107 @@ def _bounds(d: int, prefix: str) -> list[F.Column]:
             F.array(*[F.max(F.col("v")[i]) for i in range(d)]).alias(f"{prefix}_hi")]
 
 
-def _coarse_key(col: str, d: int, offset: list[F.Column] | None = None) -> F.Column:
-    """64-bit hash of a coarse cell index (optionally shifted by per-axis offsets), axis by axis."""
-    parts = [F.col(col)[i] + (offset[i] if offset else F.lit(0)) for i in range(d)]
-    return F.xxhash64(*parts)
-
-
 def _near_cells(cells: DataFrame, eps: float, d: int) -> DataFrame:
-    """Directed pairs ``(g, h)``, g ≠ h, of non-empty fine cells whose point boxes come within eps,
-    with h's box and weight. Candidates are the fine cells of adjacent coarse cells; the 3^d offsets
-    are generated per non-empty coarse cell (a count fixed by the dimension). Coarse cells are
-    matched by a 64-bit hash of their index: a collision only adds a candidate, and every candidate
-    is checked by its exact box distance."""
-    coarse = cells.select(_coarse_key("coarse", d).alias("key"), "coarse").distinct()
-    k = F.col("_k")
-    offset = [(F.floor(k / F.lit(3 ** i)) % 3 - 1).cast("long") for i in range(d)]
-    adjacent = coarse.select(F.col("key").alias("key_g"), "coarse",
-                             F.explode(F.sequence(F.lit(0), F.lit(3 ** d - 1))).alias("_k")) \
-        .select("key_g", _coarse_key("coarse", d, offset).alias("key_h")) \
-        .join(coarse.select(F.col("key").alias("key_h")), "key_h")
-    g = cells.select(F.col("cell").alias("g"), _coarse_key("coarse", d).alias("key_g"), "g_lo", "g_hi")
-    h = cells.select(F.col("cell").alias("h"), _coarse_key("coarse", d).alias("key_h"),
-                     F.col("g_lo").alias("h_lo"), F.col("g_hi").alias("h_hi"), F.col("weight").alias("h_w"))
-    return g.join(adjacent, "key_g").join(h, "key_h") \
-        .filter((F.col("g") != F.col("h")) & (_box_gap_sq("g", "h", d) <= F.lit(eps * eps))) \
-        .select("g", "h", "h_lo", "h_hi", "h_w")
+    """Directed pairs ``(g, h)``, g ≠ h, of non-empty fine cells whose point boxes come within eps.
+
+    Found from the top of a tree: a pair of large cells within eps is replaced by the pairs of their
+    parts within eps, down to the fine cells. Larger cells are named by a hash of their index. A
+    collision only makes a box larger, so it adds candidates and loses none."""
+    reach = cells.agg(F.max(F.array_max(F.transform("index", F.abs)))).first()[0] or 0
+    scales = [1, 2, 4]
+    while scales[-1] <= reach:
+        scales.append(scales[-1] * 4)
+    names = {n: _scaled_index(n) if n > 1 else F.col("cell") for n in scales}
+    pairs = cells.sparkSession.range(1).select(F.lit(0).cast("long").alias("g"), F.lit(0).cast("long").alias("h"))
+    above = F.lit(0).cast("long")
+    for n in reversed(scales):
+        parts = cells.groupBy(above.alias("in"), names[n].alias("part")).agg(*_hull(d)).checkpoint()
+        one, two = (parts.select(F.col("in").alias(x), F.col("part").alias(f"{x}_part"), F.col("lo").alias(f"{x}_lo"),
+                                 F.col("hi").alias(f"{x}_hi")) for x in "gh")
+        pairs = pairs.join(one, "g").join(two, "h").filter(_box_gap_sq("g", "h", d) <= F.lit(eps * eps)) \
+            .select(F.col("g_part").alias("g"), F.col("h_part").alias("h")).distinct().checkpoint()
+        above = names[n]
+    return pairs.filter("g <> h")
+
+
+def _scaled_index(n: int) -> F.Column:
+    """A hash of the index of the cell ``n`` times as wide that holds a fine cell."""
+    return F.xxhash64(F.transform("index", lambda i: F.floor(i / F.lit(n))))
+
+
+def _hull(d: int) -> list[F.Column]:
+    """Aggregates: the box around the boxes ``g_lo`` to ``g_hi``."""
+    return [F.array(*[F.min(F.col("g_lo")[i]) for i in range(d)]).alias("lo"),
+            F.array(*[F.max(F.col("g_hi")[i]) for i in range(d)]).alias("hi")]
+
+
+def _compared(pairs: DataFrame, left: DataFrame, right: DataFrame, eps: float, d: int) -> DataFrame:
+    """``pairs`` of groups (g, h) whose boxes come within eps. ``near``: all of g is within eps of all of
+    h. ``few``: so few sites that they can be compared one by one."""
+    one = left.groupBy("g").agg(F.count(F.lit(1)).alias("n_g"), *_bounds(d, "g"))
+    two = right.groupBy("h").agg(F.count(F.lit(1)).alias("n_h"), F.sum("w").alias("w_h"), *_bounds(d, "h"))
+    return pairs.join(one, "g").join(two, "h").filter(_box_gap_sq("g", "h", d) <= F.lit(eps * eps)).select(
+        *pairs.columns, "w_h", (_box_span_sq("g", "h", d) <= F.lit(eps * eps)).alias("near"),
+        (F.col("n_g") * F.col("n_h") <= FEW_COMPARISONS).alias("few")).checkpoint()
+
+
+def _parts(members: DataFrame, name: str, pairs: DataFrame, side: float) -> DataFrame:
+    """The members of the groups still in ``pairs``, with the part of the group that holds them: a cell
+    of width ``side``, named by its smallest site."""
+    cut = members.join(pairs.select(name).distinct(), name).withColumn(
+        "_index", F.transform("v", lambda x: F.floor(x / F.lit(side)).cast("long")))
+    named = cut.groupBy(name, "_index").agg(F.min("site").alias("part"))
+    return cut.join(named, [name, "_index"]).drop("_index").checkpoint()
+
+
+def _refined(pairs: DataFrame, left: DataFrame, right: DataFrame, side: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The pairs of the parts of each pair's groups, and the members of these parts."""
+    sides = []
+    for name, members in (("g", left), ("h", right)):
+        members = _parts(members, name, pairs, side)
+        named = members.select(name, F.col("part").alias(f"{name}_part")).distinct()
+        pairs = pairs.join(named, name).drop(name).withColumnRenamed(f"{name}_part", name)
+        sides.append(members.drop(name).withColumnRenamed("part", name))
+    return pairs, *sides
+
+
+def _weight_near(pairs: DataFrame, left: DataFrame, right: DataFrame, eps: float, d: int, enough: int) -> DataFrame:
+    """``(site, n)`` rows that add up to the weight within eps of each site of ``left``, or to ``enough``
+    or more where there is as much.
+
+    pairs: groups (g, h); left: (g, site, v); right: (h, site, v, w)."""
+    side, found = eps / FINE_SPLIT, []
+    while True:
+        seen = _compared(pairs, left, right, eps, d)
+        sure = seen.filter("near").groupBy("g").agg(F.sum("w_h").alias("n"))
+        found.append(left.join(sure, "g").select("site", "n"))
+        # A group whose sites all have enough neighbours needs no closer look.
+        cut = seen.filter("NOT near").join(sure.filter(F.col("n") >= enough), "g", "left_anti").select("g", "h", "few")
+        single = cut.filter("few").join(left, "g").join(right.select("h", F.col("v").alias("q_v"), "w"), "h") \
+            .filter(_point_sq("v", "q_v", d) <= F.lit(eps * eps))
+        found.append(single.groupBy("site").agg(F.sum("w").alias("n")))
+        pairs = cut.filter("NOT few").select("g", "h").checkpoint()
+        if pairs.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        side /= 2
+        pairs, left, right = _refined(pairs, left, right, side)
+
+
+def _touching(pairs: DataFrame, left: DataFrame, right: DataFrame, eps: float, d: int) -> DataFrame:
+    """The distinct ``(u, v_node)`` of the ``pairs`` (u, v_node, g, h) where a site of g is within eps of one of h."""
+    side, found, key = eps / FINE_SPLIT, [], ["u", "v_node"]
+    while True:
+        seen = _compared(pairs, left, right, eps, d)
+        sure = seen.filter("near").select(key).distinct()
+        cut = seen.filter("NOT near").join(sure, key, "left_anti")
+        single = cut.filter("few").select(*key, "g", "h").join(left, "g").join(right.select("h", F.col("v").alias("q_v")), "h") \
+            .filter(_point_sq("v", "q_v", d) <= F.lit(eps * eps)).select(key).distinct().checkpoint()
+        found += [sure, single]
+        pairs = cut.filter("NOT few").join(single, key, "left_anti").select(*key, "g", "h").checkpoint()
+        if pairs.isEmpty():
+            return reduce(DataFrame.unionByName, found).distinct()
+        side /= 2
+        pairs, left, right = _refined(pairs, left, right, side)
 
 
 def _components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -160,52 +228,28 @@ def density_clusters(scaled: DataFrame, eps: float = EPS, min_samples: int = MIN
     placed = pts.groupBy("v").agg(F.min("customer_id").alias("site"), F.count(F.lit(1)).alias("w")) \
         .withColumn("index", F.transform("v", lambda x: F.floor(x / side).cast("long")))
     # A cell is named by its smallest site, so later joins use one long key instead of the index.
-    cells = placed.groupBy("index").agg(F.min("site").alias("cell"), F.sum("w").alias("weight"), *_bounds(d, "g")) \
-        .withColumn("coarse", F.transform("index", lambda c: F.floor(c / F.lit(FINE_SPLIT)).cast("long"))).checkpoint()
+    cells = placed.groupBy("index").agg(F.min("site").alias("cell"), F.sum("w").alias("weight"), *_bounds(d, "g")).checkpoint()
     sites = placed.join(cells.select("index", "cell"), "index").select("site", "v", "w", "cell").checkpoint()
-    near = _near_cells(cells, eps, d).checkpoint()
+    near = _near_cells(cells, eps, d)
 
-    # Core status. Sites of a full cell are core; any other site counts its own cell, the nearby
-    # cells wholly within eps by their weight, and the sites of cells that its eps-ball cuts.
+    # Core status. Sites of a full cell are core; any other site counts its own cell and what is near.
     sparse = sites.join(cells.filter(F.col("weight") < min_samples).select("cell", F.col("weight").alias("own_w")), "cell")
-    reach = sparse.select("site", "v", F.col("cell").alias("g")).join(near, "g").select(
-        "site", "v", "h", "h_w", _to_box_min_sq("v", "h_lo", "h_hi", d).alias("_mn"),
-        _to_box_max_sq("v", "h_lo", "h_hi", d).alias("_mx")).filter(F.col("_mn") <= eps2).checkpoint()
-    whole = reach.filter(F.col("_mx") <= eps2).groupBy("site").agg(F.sum("h_w").alias("_whole"))
-    others = sites.select(F.col("cell").alias("h"), F.col("v").alias("q_v"), F.col("w").alias("q_w"))
-    cut = reach.filter(F.col("_mx") > eps2).select("site", "v", "h").join(others, "h") \
-        .filter(_point_sq("v", "q_v", d) <= eps2).groupBy("site").agg(F.sum("q_w").alias("_cut"))
-    counted = sparse.select("site", "own_w").join(whole, "site", "left").join(cut, "site", "left").select(
-        "site", ((F.col("own_w") + F.coalesce("_whole", F.lit(0)) + F.coalesce("_cut", F.lit(0))) >= min_samples)
-        .alias("is_core"))
+    around = _weight_near(near, sparse.select(F.col("cell").alias("g"), "site", "v"),
+                          sites.select(F.col("cell").alias("h"), "site", "v", "w"), eps, d, min_samples)
+    counted = sparse.select("site", "own_w").join(around.groupBy("site").agg(F.sum("n").alias("n")), "site", "left").select(
+        "site", (F.col("own_w") + F.coalesce("n", F.lit(0)) >= min_samples).alias("is_core"))
     flags = sites.select("site", "cell", "v").join(counted, "site", "left") \
         .select("site", "cell", "v", F.coalesce("is_core", F.lit(True)).alias("is_core")).checkpoint()
 
-    # Links between cells with core sites: decided from the core boxes where the farthest pair is
-    # within eps; otherwise from the cell with fewer core sites, site by site against the other's box
-    # and then, where still open, against its core sites.
+    # All core sites of a cell are connected, so each cell is one node, linked with those it touches.
     core = flags.filter("is_core")
-    nodes = core.groupBy("cell").agg(F.min("site").alias("node"), F.count(F.lit(1)).alias("n_core"), *_bounds(d, "c")) \
-        .checkpoint()
-    side_g = nodes.select(F.col("cell").alias("g"), F.col("node").alias("node_g"), F.col("n_core").alias("n_g"),
-                          F.col("c_lo").alias("g_lo"), F.col("c_hi").alias("g_hi"))
-    side_h = nodes.select(F.col("cell").alias("h"), F.col("node").alias("node_h"), F.col("n_core").alias("n_h"),
-                          F.col("c_lo").alias("h_lo"), F.col("c_hi").alias("h_hi"))
-    linkable = near.select("g", "h").join(side_g, "g").join(side_h, "h").filter(_box_gap_sq("g", "h", d) <= eps2)
-    sure = linkable.filter((_box_span_sq("g", "h", d) <= eps2) & (F.col("node_g") < F.col("node_h"))) \
-        .select("node_g", "node_h")
-    smaller_first = (F.col("n_g") < F.col("n_h")) | ((F.col("n_g") == F.col("n_h")) & (F.col("node_g") < F.col("node_h")))
-    open_pairs = linkable.filter((_box_span_sq("g", "h", d) > eps2) & smaller_first) \
-        .select("g", "h", "node_g", "node_h", "h_lo", "h_hi")
-    probe = core.select(F.col("cell").alias("g"), "v").join(open_pairs, "g").select(
-        "v", "h", "node_g", "node_h", _to_box_min_sq("v", "h_lo", "h_hi", d).alias("_mn"),
-        _to_box_max_sq("v", "h_lo", "h_hi", d).alias("_mx")).filter(F.col("_mn") <= eps2).checkpoint()
-    by_box = probe.filter(F.col("_mx") <= eps2).select("node_g", "node_h").distinct()
-    core_pts = core.select(F.col("cell").alias("h"), F.col("v").alias("q_v"))
-    by_site = probe.filter(F.col("_mx") > eps2).join(by_box, ["node_g", "node_h"], "left_anti").join(core_pts, "h") \
-        .filter(_point_sq("v", "q_v", d) <= eps2).select("node_g", "node_h")
-    links = sure.unionByName(by_box).unionByName(by_site).distinct() \
-        .select(F.col("node_g").alias("u"), F.col("node_h").alias("v")).checkpoint()
+    nodes = core.groupBy("cell").agg(F.min("site").alias("node")).checkpoint()
+    of_h = nodes.select(F.col("cell").alias("h"), F.col("node").alias("v_node"))
+    core_g = core.select(F.col("cell").alias("g"), "site", "v")
+    core_h = core.select(F.col("cell").alias("h"), "site", "v", F.lit(1).alias("w"))
+    between = near.join(nodes.select(F.col("cell").alias("g"), F.col("node").alias("u")), "g").join(of_h, "h") \
+        .filter("u < v_node").select("u", "v_node", "g", "h")
+    links = _touching(between, core_g, core_h, eps, d).withColumnRenamed("v_node", "v").checkpoint()
     labels = _components(nodes.select("node"), links)
     ranked = rank_ascending(labels.select("label").distinct(), ["label"], "label", "_r")
     node_cluster = labels.join(ranked, "label").select("node", (F.col("_r") - 1).cast("int").alias("cluster")).checkpoint()
@@ -213,14 +257,10 @@ def density_clusters(scaled: DataFrame, eps: float = EPS, min_samples: int = MIN
     # Border sites: the nodes of their own cell and of nearby cells holding a core site within eps.
     loose = flags.filter(~F.col("is_core")).select("site", F.col("cell").alias("g"), "v")
     own = loose.join(nodes.select(F.col("cell").alias("g"), "node"), "g").select("site", "node")
-    reach_core = loose.join(near.select("g", "h"), "g").join(side_h.select("h", "node_h", "h_lo", "h_hi"), "h").select(
-        "site", "v", "h", "node_h", _to_box_min_sq("v", "h_lo", "h_hi", d).alias("_mn"),
-        _to_box_max_sq("v", "h_lo", "h_hi", d).alias("_mx")).filter(F.col("_mn") <= eps2).checkpoint()
-    in_box = reach_core.filter(F.col("_mx") <= eps2).select("site", F.col("node_h").alias("node"))
-    in_cut = reach_core.filter(F.col("_mx") > eps2).join(core_pts, "h") \
-        .filter(_point_sq("v", "q_v", d) <= eps2).select("site", F.col("node_h").alias("node"))
-    border = own.unionByName(in_box).unionByName(in_cut).join(node_cluster, "node") \
-        .groupBy("site").agg(F.min("cluster").alias("_border"))
+    to_nodes = loose.join(near, "g").join(of_h, "h").select(F.col("site").alias("u"), "v_node", F.col("site").alias("g"), "h")
+    touched = _touching(to_nodes, loose.select(F.col("site").alias("g"), "site", "v"), core_h, eps, d) \
+        .select(F.col("u").alias("site"), F.col("v_node").alias("node"))
+    border = own.unionByName(touched).join(node_cluster, "node").groupBy("site").agg(F.min("cluster").alias("_border"))
 
     core_cluster = core.select("site", "cell").join(nodes.select("cell", "node"), "cell").join(node_cluster, "node") \
         .select("site", "cluster")

@@ -70,8 +70,9 @@ def _crowded_points(seed: int = 8) -> np.ndarray:
     return np.vstack([tight, halo, twin, edge])
 
 
-@pytest.mark.parametrize("eps,min_samples", [(0.5, 50), (0.3, 20), (0.1, 60)])
-def test_density_clusters_crowded_cells_match_brute_force(spark, eps, min_samples):
+@pytest.mark.parametrize("eps,min_samples,few", [(0.5, 50, 4096), (0.3, 20, 40), (0.1, 60, 4), (0.5, 400, 10)])
+def test_density_clusters_crowded_cells_match_brute_force(spark, eps, min_samples, few, monkeypatch):
+    monkeypatch.setattr(segments, "FEW_COMPARISONS", few)  # small limits split the cells several times
     x = _crowded_points()
     ids = np.random.default_rng(2).permutation(len(x)) + 1
     df = spark.createDataFrame([(int(i), *map(float, p)) for i, p in zip(ids, x)], ["customer_id", *ZC])
@@ -81,6 +82,29 @@ def test_density_clusters_crowded_cells_match_brute_force(spark, eps, min_sample
     assert got == {int(i): (int(c), bool(k)) for i, c, k in zip(ids, cluster, core)}
 
 
+def test_two_crowded_cells_are_not_compared_site_by_site(spark, monkeypatch):
+    """Two discs of 2,000 sites whose boxes are within eps: 4 million pairs, nearly all settled by smaller boxes."""
+    rng = np.random.default_rng(4)
+    angle, radius = rng.uniform(0, 2 * np.pi, 4000), 0.05 * np.sqrt(rng.uniform(0, 1, 4000))
+    x = np.stack([np.cos(angle), np.sin(angle)], axis=1) * radius[:, None] + np.repeat([[0.0, 0.0], [0.4, 0.4]], 2000, axis=0)
+    sites = spark.createDataFrame([(i // 2000, i, p.tolist(), 1) for i, p in enumerate(x)], "g long, site long, v array<double>, w int")
+    compared = []
+    plain = segments._compared
+
+    def counting(*args):
+        seen = plain(*args)
+        compared.append(seen.filter("few AND NOT near").count() * segments.FEW_COMPARISONS)
+        return seen
+
+    monkeypatch.setattr(segments, "_compared", counting)
+    monkeypatch.setattr(segments, "FEW_COMPARISONS", 256)
+    pair = spark.createDataFrame([(0, 1, 0, 1)], "u long, v_node long, g long, h long")
+    for eps, linked in ((0.455, 0), (0.475, 1)):
+        compared.clear()
+        found = segments._touching(pair, sites.drop("w"), sites.withColumnRenamed("g", "h"), eps, 2).count()
+        assert found == linked and len(compared) > 1 and sum(compared) < 400_000
+
+
 def test_scale_features_constant_and_null_columns(spark):
     rows = [(1, 10.0, None), (2, 10.0, 4.0), (3, 10.0, 8.0)]
     df = spark.createDataFrame(rows, "customer_id long, total_revenue double, avg_order_value double")
