@@ -63,11 +63,18 @@ def stock_positions(stock: DataFrame, products: DataFrame) -> DataFrame:
         (F.col("total_stock") - F.coalesce("warehouse_stock", F.lit(0))).alias("stock_gap"))
 
 
-def supplier_risk(points: DataFrame, products: DataFrame) -> DataFrame:
-    """Per supplier (null: 'Unknown'), products whose stock is below the demand of their lead time, and
-    the missing units at list price. ``points`` comes from :func:`reorder_points`."""
-    short = points.where("total_stock < demand").select("product_id", (F.col("demand") - F.col("total_stock")).alias("missing"))
+def products_at_risk(points: DataFrame, products: DataFrame) -> DataFrame:
+    """Products whose stock is below the demand of their lead time, with their supplier (null: 'Unknown')
+    and the missing units at list price. ``points`` comes from :func:`reorder_points`."""
+    short = points.where("total_stock < demand").select("product_id", "total_stock", "demand")
     supplier = F.coalesce("supplier_name", F.lit("Unknown")).alias("supplier_name")
     price = F.greatest(F.coalesce("price", F.lit(0.0)), F.lit(0.0)).alias("price")
-    return short.join(products.select("product_id", supplier, price), "product_id").groupBy("supplier_name").agg(
-        F.count(F.lit(1)).alias("products_at_risk"), F.sum(F.col("missing") * F.col("price")).alias("revenue_at_risk"))
+    return short.join(products.select("product_id", supplier, price), "product_id").select(
+        "product_id", "supplier_name", "total_stock", "demand",
+        ((F.col("demand") - F.col("total_stock")) * F.col("price")).alias("revenue_at_risk"))
+
+
+def supplier_risk(at_risk: DataFrame) -> DataFrame:
+    """Number and revenue at risk of each supplier's :func:`products_at_risk`."""
+    return at_risk.groupBy("supplier_name").agg(
+        F.count(F.lit(1)).alias("products_at_risk"), F.sum("revenue_at_risk").alias("revenue_at_risk"))

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from kassa.operators import cleaning, enrich
 from kassa.plans.common import ShopInputs
-from kassa.session import output_path
 from kassa.sources import baskets
-from kassa.sources.tables import table_scan, table_sink, write_output
+from kassa.sources.tables import replace_table, table_scan, write_output
 from kassa.operators.values import with_values
 
 PRODUCTS_TABLE = "products"
@@ -33,7 +32,7 @@ def clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = ShopInputs(spark, data_dir)
     reports = []
     for name, (raw, clean) in cleaned_tables(shop).items():
-        written = write_output(clean, f"clean/{name}")
+        written = replace_table(clean, f"clean/{name}")
         reports.append(raw.agg(F.count(F.lit(1)).alias("rows_in"))
                        .transform(with_values, written.agg(F.count(F.lit(1)).alias("rows_out")))
                        .select(F.lit(name).alias("table_name"), "rows_in", "rows_out"))
@@ -50,7 +49,7 @@ def impute_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = ShopInputs(spark, data_dir)
     reports = []
     for name, (_, clean) in cleaned_tables(shop).items():
-        written = write_output(impute_table(clean), f"imputed/{name}")
+        written = replace_table(impute_table(clean), f"imputed/{name}")
         before = cleaning.null_cells(clean).select(F.col("missing").alias("missing_before"), "total_cells")
         after = cleaning.null_cells(written).select(F.col("missing").alias("missing_after"))
         reports.append(before.transform(with_values, after).select(
@@ -80,7 +79,7 @@ def impute_timestamp(spark: SparkSession, data_dir: str, as_of: str | None = Non
 def product_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the catalog's products table with the imputed products and read it back whole."""
     products = impute_table(ShopInputs(spark, data_dir).products)
-    table_sink(products, PRODUCTS_TABLE, output_path(spark, "catalog", PRODUCTS_TABLE))
+    replace_table(products, PRODUCTS_TABLE)
     return table_scan(spark, PRODUCTS_TABLE)
 
 
@@ -121,4 +120,4 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines ready for modelling, written as the ``prepared_lines`` table."""
     shop = ShopInputs(spark, data_dir)
     prepared = enrich.prepare_dataset(shop.clean_lines, shop.current_orders, shop.geocodes, shop.products)
-    return write_output(prepared, "prepared_lines")
+    return replace_table(prepared, "prepared_lines")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kassa.operators import campaigns, cleaning, delivery, inventory, mining, sales, trends
 from kassa.plans.common import ShopInputs
+from kassa.sources.tables import replace_table
 
 
 def category_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +49,12 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplier_lead_time_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suppliers whose products may sell out before a new delivery, and the revenue at risk."""
+    """Suppliers whose products may sell out before a new delivery, and the revenue at risk. The products
+    are written as the ``products_at_risk`` table."""
     shop = ShopInputs(spark, data_dir)
     points = inventory.reorder_points(shop.products, sales.product_sales_stats(shop.clean_lines))
-    return inventory.supplier_risk(points, shop.products)
+    at_risk = replace_table(inventory.products_at_risk(points, shop.products), "products_at_risk")
+    return inventory.supplier_risk(at_risk)
 
 
 def bundle_campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:

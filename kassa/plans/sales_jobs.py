@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from kassa.operators import cleaning, inventory, sales
 from kassa.plans.common import ShopInputs
-from kassa.sources.tables import write_output
+from kassa.sources.tables import replace_table
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of every order, written as the ``current_orders`` table."""
     shop = ShopInputs(spark, data_dir)
-    return write_output(shop.current_orders, "current_orders")
+    return replace_table(shop.current_orders, "current_orders")
 
 
 def completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per order line with its current order, product and customer; written."""
     shop = ShopInputs(spark, data_dir)
-    return write_output(shop.master, "master_dataset")
+    return replace_table(shop.master, "master_dataset")
 
 
 def net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     points = inventory.reorder_points(shop.products, sales.product_sales_stats(shop.clean_lines))
     scores = to_buy_scores(spark, data_dir).select("product_id", F.col("to_buy_probability").alias("p_sell"))
     plan = inventory.restock_list(points, scores)
-    written = write_output(plan, "restock_list")
+    written = replace_table(plan, "restock_list")
     return written.orderBy(F.col("reorder_point").desc(), F.col("product_id").asc())
 
 

@@ -3,6 +3,9 @@
 Each run of a job writes its tables to folders of its own, and a table counts once it is complete. So
 a later run, also over other data, never takes files away from a reader of an earlier one. Reading the
 written table back also cuts the lineage of long plans.
+
+A table that others look up by name is a catalog view of its newest version. Replacing it writes a new
+version and then switches the view in one step.
 """
 
 from __future__ import annotations
@@ -22,13 +25,53 @@ CSV_NULL_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _new_version(spark: SparkSession, name: str) -> str:
+    return output_path(spark, name, uuid.uuid4().hex)
+
+
 def write_output(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new run of the named table below the session's output root and return it read back."""
-    path = output_path(df.sparkSession, name, uuid.uuid4().hex)
+    path = _new_version(df.sparkSession, name)
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace the named table by a new version and return it read back.
+
+    Until the new version is complete, and if writing it fails, the name leads to the old one. Queries
+    that have looked up the name before keep reading the version that they found. Slashes in the name,
+    which sort tables into folders, become underscores in the catalog."""
+    spark = df.sparkSession
+    path = _new_version(spark, name)
+    df.write.parquet(path)
+    files = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW `{table_name(name)}` AS SELECT * FROM parquet.`{files}`")
+    return spark.read.parquet(path)
+
+
+def table_name(name: str) -> str:
+    """The catalog name of a table written by :func:`replace_table`."""
+    return name.replace("/", "_")
+
+
+def table_scan(spark: SparkSession, name: str) -> DataFrame:
+    """The newest version of a table written by :func:`replace_table`."""
+    return spark.table(f"`{table_name(name)}`")
+
+
+def superseded_versions(spark: SparkSession, name: str) -> list[str]:
+    """Folders of all complete versions of a table but the one its name leads to, oldest first.
+
+    Nothing in the library removes them. Do so once no query reads them any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(output_path(spark, name))
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = store.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "*/_SUCCESS")) or []
+    text = spark.sql(f"DESCRIBE EXTENDED `{table_name(name)}`").where("col_name = 'View Text'").first()["data_type"]
+    return [s.getPath().getParent().toString() for s in sorted(found, key=lambda s: s.getModificationTime())
+            if s.getPath().getParent().getName() not in text]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in the store that its address names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -57,26 +100,12 @@ def latest_output(spark: SparkSession, name: str) -> DataFrame | None:
 
 
 def write_json_lines(df: DataFrame, name: str) -> DataFrame:
-    """Replace a JSON-lines table (one JSON document per row) below the output root; read it back."""
-    path = output_path(df.sparkSession, name)
-    df.select(F.to_json(F.struct("*")).alias("value")).write.mode("overwrite").text(path)
+    """Write a new run of a JSON-lines table (one JSON document per row) below the output root; read it back."""
+    path = _new_version(df.sparkSession, name)
+    df.select(F.to_json(F.struct("*")).alias("value")).write.text(path)
     return df.sparkSession.read.json(path)
 
 
-def table_sink(df: DataFrame, name: str, path: str | None = None) -> None:
-    """Replace a named catalog table. With ``path`` the table's files live there (an external
-    table), which lets a later session replace it again."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-
-
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Read a whole named catalog table."""
-    return spark.table(name)
-
-
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write a new headed CSV folder that :func:`csv_scan` reads back without loss.
 
