@@ -1,23 +1,24 @@
 """Per-line demand windows: trailing 7 and 30 day sales (shifted one line back), the backward
 seven-day label built from next-line amounts, and the forward seven-day demand.
 
-All four sums are differences of running totals. Along each product's lines in (time, line_id)
-order we keep running sums of the previous-line amount ``v``, the next-line amount ``w`` and the
-line's own amount ``a``. A sum over "rows up to this one with time > t − N" is the running total
-at the row minus the running total of all rows with time ≤ t − N; the latter is read at a probe
-row placed at time t − N that sorts after every real row of that instant. One bucketed
-running-sum pass over lines plus probes gives every window, exactly, with no per-product task.
+All sums are differences of running totals along a product's lines: those up to the line, minus those up
+to the start of the window. Each product's lines are cut into 30-day periods, and a period also receives
+the neighbouring lines that its windows reach into. So running totals within a period are enough, and a
+product with very many lines is spread over as many tasks as it has periods.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassa.operators.ordered import neighbours, running_sums
+from kassa.functions.scalars import epoch_micros
+from kassa.operators.ordered import neighbours
 
-# Probe offsets in days, by name: the window edges needed by the trailing sums and labels.
-PROBES = {"m7": -7, "m30": -30, "now": 0, "p7": 7}
+DAY = 86_400_000_000  # in microseconds
+# No window reaches back further than one period, nor ahead further than AHEAD.
+PERIOD = 30 * DAY
+AHEAD = 7 * DAY
 
 
 def _valid_lines(lines: DataFrame) -> DataFrame:
@@ -32,32 +33,28 @@ def demand_windows(lines: DataFrame) -> DataFrame:
     bucket = F.to_date("created_on")
     prev = neighbours(base, order, bucket, ["a"], ["product_id"], "prev")
     both = neighbours(prev, order, bucket, ["a"], ["product_id"], "next")
-    real = both.select(
-        "product_id", "created_on", F.lit(0).alias("kind"), "line_id", F.lit("").alias("probe"),
-        F.coalesce("prev_a", F.lit(0)).alias("v"), F.coalesce("next_a", F.lit(0)).alias("w"), "a")
-    probes = base.select("product_id", "created_on", "line_id", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("probe"), F.lit(days).alias("days")) for name, days in PROBES.items()
-    ])).alias("_p")).select(
-        "product_id", F.timestamp_add("DAY", F.col("_p.days"), F.col("created_on")).alias("created_on"), F.lit(1).alias("kind"),
-        "line_id", F.col("_p.probe").alias("probe"), F.lit(0).alias("v"), F.lit(0).alias("w"), F.lit(0).alias("a"))
-    allrows = real.unionByName(probes)
-    sums = running_sums(allrows, ["created_on", "kind", "line_id", "probe"], F.to_date("created_on"),
-                        {"cv": F.col("v"), "cw": F.col("w"), "ca": F.col("a")}, ["product_id"])
-
-    def at(probe: str, col: str) -> F.Column:
-        return F.max(F.when(F.col("probe") == probe, F.col(col)))
-
-    per_line = sums.groupBy("line_id", "product_id").agg(
-        at("", "cv").alias("cv"), at("", "cw").alias("cw"),
-        at("m7", "cv").alias("cv7"), at("m30", "cv").alias("cv30"), at("m7", "cw").alias("cw7"),
-        at("now", "ca").alias("ca0"), at("p7", "ca").alias("ca7"))
-    return per_line.select(
-        "line_id", "product_id",
-        (F.col("cv") - F.col("cv7")).cast("long").alias("sold_7d"),
-        (F.col("cv") - F.col("cv30")).cast("long").alias("sold_30d"),
-        (F.col("cw") - F.col("cw7")).cast("long").alias("label"),
-        (F.col("ca7") - F.col("ca0")).cast("long").alias("forward_label"),
-    )
+    at, period = F.col("at"), F.floor(F.col("at") / F.lit(PERIOD))
+    read_by = F.array(F.lit(0), F.lit(1), F.when(at - period * PERIOD < AHEAD, F.lit(-1)))
+    spread = both.select(
+        "line_id", "product_id", "a", F.coalesce("prev_a", F.lit(0)).alias("v"), F.coalesce("next_a", F.lit(0)).alias("w"),
+        epoch_micros("created_on").alias("at"))
+    spread = spread.select("*", period.alias("home"), F.explode(F.array_compact(read_by)).alias("_shift")) \
+        .withColumn("period", F.col("home") + F.col("_shift"))
+    lines_so_far = Window.partitionBy("product_id", "period").orderBy("at", "line_id").rowsBetween(Window.unboundedPreceding, 0)
+
+    def until(days: int) -> Window:
+        """All lines of the period up to this one's time and so many days later."""
+        return Window.partitionBy("product_id", "period").orderBy("at").rangeBetween(Window.unboundedPreceding, days * DAY)
+
+    def since(value: str, days: int) -> F.Column:
+        before = F.coalesce(F.sum(value).over(until(-days)), F.lit(0))
+        return (F.sum(value).over(lines_so_far) - before).cast("long")
+
+    ahead = F.sum("a").over(until(7)) - F.sum("a").over(until(0))
+    return spread.select(
+        "line_id", "product_id", "home", "period", since("v", 7).alias("sold_7d"), since("v", 30).alias("sold_30d"),
+        since("w", 7).alias("label"), ahead.cast("long").alias("forward_label")) \
+        .filter("home = period").drop("home", "period")
 
 
 def trailing_sales(lines: DataFrame) -> DataFrame:

@@ -92,9 +92,19 @@ def id_bucket(df: DataFrame, id_col: str, n_buckets: int = 4096) -> Column:
     return F.floor((F.col(id_col) - F.lit(lo)) / F.lit(width)).cast("long")
 
 
-def value_bucket(df: DataFrame, col: str, n_buckets: int = 4096) -> Column:
-    """A bucket column of equal-width ranges of a numeric column (ascending), about ``n_buckets``."""
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    lo, hi = (float(row["lo"]), float(row["hi"])) if row is not None and row["lo"] is not None else (0.0, 0.0)
-    width = (hi - lo) / n_buckets if hi > lo else 1.0
-    return F.least(F.floor((F.col(col) - F.lit(lo)) / F.lit(width)), F.lit(n_buckets)).cast("long")
+def value_bucket(df: DataFrame, col: str, n_buckets: int = 256) -> Column:
+    """A bucket column of ascending ranges of a numeric column that hold about equally many rows.
+
+    The limits between them come from a sketch of the values (read as ``n_buckets`` numbers at most), so
+    values that crowd in a tiny range are spread as well as others. Equal values share a bucket."""
+    shares = [i / n_buckets for i in range(1, n_buckets)]
+    limits = sorted(set(df.agg(F.percentile_approx(F.col(col).cast("double"), shares, 100 * n_buckets)).first()[0] or []))
+
+    def place(first: int, last: int) -> Column:
+        """The number of limits up to the value, which is from ``first`` to ``last``."""
+        if first == last:
+            return F.lit(first).cast("long")
+        middle = (first + last) // 2
+        return F.when(F.col(col) < F.lit(limits[middle]), place(first, middle)).otherwise(place(middle + 1, last))
+
+    return place(0, len(limits))

@@ -10,9 +10,12 @@ result joined as a one-row broadcast. Value-level profiles unpivot the columns i
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +26,8 @@ from kassa.operators.values import with_values
 
 IQR_K = 1.5
 Z_LIMIT = 3.0
+#: Bandwidths after which exp(−x² / 2) is zero in double precision.
+KERNEL_REACH = 39.0
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -176,8 +181,9 @@ def histogram(df: DataFrame, cols: Sequence[str] | None = None, bins: int = 30,
 def density_curve(df: DataFrame, cols: Sequence[str] | None = None, points: int = 1000,
                   exclude: Sequence[str] = ()) -> DataFrame:
     """Gaussian kernel density on an evenly spaced grid from min − range/2 to max + range/2, with
-    bandwidth sd × n^(−1/5) (sample deviation). Each distinct value contributes once, weighted by
-    its count; contributions are summed per grid point with a map-side partial aggregate."""
+    bandwidth sd × n^(−1/5) (sample deviation). Each distinct value, weighted by its count, gives one
+    array over the grid, and the arrays are added up within the tasks that make them. The kernel is only
+    computed where it differs from zero."""
     cols = list(cols) if cols is not None else numeric_columns(df, exclude)
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols
@@ -190,15 +196,21 @@ def density_curve(df: DataFrame, cols: Sequence[str] | None = None, points: int
         (F.col("lo") - (F.col("hi") - F.col("lo")) / 2).alias("x0"),
         ((F.col("hi") - F.col("lo")) * 2 / F.lit(points - 1)).alias("dx"))
     j = values.join(F.broadcast(stats), "column_name")
-    grid = j.select("column_name", "v", "w", "n", "h", "x0", "dx",
-                    F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
-    x = F.col("x0") + (F.col("point") - 1) * F.col("dx")
-    kernel = F.col("w") * F.exp(-F.pow((x - F.col("v")) / F.col("h"), 2) / 2)
-    norm = F.col("n") * F.col("h") * F.lit((2 * 3.141592653589793) ** 0.5)
-    return grid.groupBy("column_name", F.col("point").cast("int").alias("point"), "n", "h", "x0", "dx") \
-        .agg(F.sum(kernel).alias("_s")) \
-        .select("column_name", "point", (F.col("x0") + (F.col("point") - 1) * F.col("dx")).alias("x"),
-                (F.col("_s") / norm).alias("density"))
+    at, reach = (F.col("v") - F.col("x0")) / F.col("dx"), F.lit(KERNEL_REACH) * F.col("h") / F.col("dx")
+    first = F.greatest(F.lit(0), F.ceil(at - reach)).cast("int")
+    last = F.least(F.lit(points - 1), F.floor(at + reach)).cast("int")
+    x = lambda i: F.col("x0") + i * F.col("dx")
+    kernel = F.transform(F.sequence("_first", "_last"), lambda i: F.exp(-F.pow((x(i) - F.col("v")) / F.col("h"), 2) / 2))
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+    curves = j.withColumns({"_first": first, "_last": last}).select(
+        "column_name", F.col("w").cast("double").alias("w"),
+        array_to_vector(F.concat(zeros(F.col("_first")), kernel, zeros(F.lit(points - 1) - F.col("_last")))).alias("curve"))
+    # The weighted mean is the sum over all rows, divided by their number.
+    sums = curves.groupBy("column_name").agg(vector_to_array(Summarizer.mean(F.col("curve"), F.col("w"))).alias("_mean"))
+    return sums.join(F.broadcast(stats), "column_name").select(
+        "column_name", "h", "x0", "dx", F.posexplode("_mean").alias("_i", "_d")).select(
+        "column_name", (F.col("_i") + 1).alias("point"), x(F.col("_i")).alias("x"),
+        (F.col("_d") / (F.col("h") * F.lit((2 * math.pi) ** 0.5))).alias("density"))
 
 
 def box_stats(df: DataFrame, cols: Sequence[str] | None = None, k: float = IQR_K, exclude: Sequence[str] = ()) -> DataFrame:
