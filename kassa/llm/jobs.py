@@ -130,7 +130,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     the output root. Returns the shard of every written document."""
     docs = documents(spark, data_dir)
     path = output_path(spark, "shards", uuid.uuid4().hex)
-    sharding.write_shards(docs, sharding.assign_shards(docs, SHARD_BYTES), path)
+    sharding.write_shards(docs, sharding.directory(docs, SHARD_BYTES), path)
     return sharding.written_shards(docs, path)
 
 

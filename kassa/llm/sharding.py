@@ -21,50 +21,67 @@ def prefix(hash_bits: Column, depth: int) -> Column:
     return F.shiftrightunsigned(hash_bits, 64 - depth) if depth else F.lit(0).cast("long")
 
 
-def assign_shards(docs: DataFrame, max_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_bytes, shard, shard_bytes) of each row of `docs`; shard is its prefix as binary digits.
+def _hash(id_col: str, text_col: str) -> Column:
+    """Tells rows apart by id and text, so that rows without an id or with a repeated one spread as well."""
+    return F.xxhash64(id_col, text_col)
 
-    No shard holds over `max_bytes` of UTF-8 text unless it cannot be split: one document that is
-    larger by itself, or rows that repeat an id, which share their hash. Null texts have no bytes,
-    null ids hash like any other. If everything fits in one shard, its name is empty. An empty table
-    gives an empty result. Other columns are ignored.
+
+def _size(text_col: str) -> Column:
+    return F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
+
+
+def directory(docs: DataFrame, max_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(depth, prefix, shard, shard_bytes) of each shard; shard is its prefix as binary digits.
+
+    No shard holds over `max_bytes` of UTF-8 text unless it cannot be split: one document that is larger
+    by itself, or rows equal in both id and text. Null texts have no bytes. If everything fits in one
+    shard, its name is empty. An empty table gives an empty directory. Other columns are ignored.
     """
-    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
-    left = docs.select(F.col(id_col).alias("id"), size.alias("n_bytes"), F.xxhash64(id_col).alias("hash")).checkpoint()
+    left = docs.select(_size(text_col).alias("n_bytes"), _hash(id_col, text_col).alias("hash")).checkpoint()
     total = left.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
     depth = max(0, math.ceil(math.log2(max(1, total / max_bytes))))
-    placed: list[DataFrame] = []
+    shards: list[DataFrame] = []
     while True:
         buckets = left.groupBy(prefix(F.col("hash"), depth).alias("prefix")).agg(
-            F.sum("n_bytes").alias("shard_bytes"), (F.min("hash") == F.max("hash")).alias("indivisible"))
-        here = (
-            left.withColumn("prefix", prefix(F.col("hash"), depth)).join(buckets, "prefix")
-            .withColumn("fits", (F.col("shard_bytes") <= max_bytes) | F.col("indivisible"))
-            .checkpoint()
-        )
+            F.sum("n_bytes").alias("shard_bytes"), (F.min("hash") == F.max("hash")).alias("indivisible")).checkpoint()
+        fits = (F.col("shard_bytes") <= max_bytes) | F.col("indivisible")
         name = F.lpad(F.bin("prefix"), depth, "0")
-        placed.append(here.where("fits").select(F.col("id").alias(id_col), "n_bytes", name.alias("shard"), "shard_bytes"))
-        left = here.where("not fits").select("id", "n_bytes", "hash")
-        if left.isEmpty():
-            return reduce(DataFrame.unionAll, placed)
+        shards.append(buckets.where(fits).select(F.lit(depth).alias("depth"), "prefix", name.alias("shard"), "shard_bytes"))
+        large = buckets.where(~fits).select("prefix")
+        if large.isEmpty():
+            return reduce(DataFrame.unionAll, shards)
+        left = left.withColumn("prefix", prefix(F.col("hash"), depth)).join(large, "prefix", "left_semi").drop("prefix").checkpoint()
         depth += 1
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str, id_col: str = "doc_id") -> None:
-    """Writes the documents to a new folder with one Parquet file per shard.
+def with_shard(docs: DataFrame, shards: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`docs` with the column `_shard`, looked up in the directory without moving the texts.
+
+    The directory has about a row per `max_bytes` of text, so it is small enough to be sent to all tasks.
+    """
+    depths = sorted(d for d, in shards.select("depth").distinct().collect())  # 64 at most
+    rows, found = docs.withColumn("_hash", _hash(id_col, text_col)), []
+    for depth in depths:
+        here = shards.where(F.col("depth") == depth).select(F.col("prefix").alias("_prefix"), F.col("shard").alias(f"_shard_{depth}"))
+        rows = rows.join(F.broadcast(here), prefix(F.col("_hash"), depth) == F.col("_prefix"), "left").drop("_prefix")
+        found.append(f"_shard_{depth}")
+    name = F.coalesce(*found) if found else F.lit("")
+    return rows.select(*[F.col(f"`{c}`") for c in docs.columns], name.alias("_shard"))
+
+
+def write_shards(docs: DataFrame, shards: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
+    """Writes the documents to a new folder with one Parquet file per shard of the directory.
 
     Each shard goes to one task, which its byte limit keeps small.
     """
-    names = shards.select(F.col(id_col).alias("_id"), F.col("shard").alias("_shard")).distinct()
-    rows = docs.join(names, F.col(id_col).eqNullSafe(F.col("_id"))).drop("_id")
-    rows.withColumn("_shard", F.concat(F.lit("s"), "_shard")).repartition("_shard").write.partitionBy("_shard").parquet(path)
+    rows = with_shard(docs, shards, id_col, text_col).withColumn("_shard", F.concat(F.lit("s"), "_shard"))
+    rows.repartition("_shard").write.partitionBy("_shard").parquet(path)
 
 
 def written_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, shard, shard_bytes) of each row in the files that `write_shards` made of `docs`."""
-    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
     # A folder without rows has no file to take the columns from.
     files = docs.sparkSession.read.schema(T.StructType([*docs.schema.fields, T.StructField("_shard", T.StringType())])).parquet(path)
-    rows = files.select(id_col, size.alias("n_bytes"), F.expr("substring(_shard, 2)").alias("shard"))
+    rows = files.select(id_col, _size(text_col).alias("n_bytes"), F.expr("substring(_shard, 2)").alias("shard"))
     totals = rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
     return rows.join(totals, "shard").select(id_col, "n_bytes", "shard", "shard_bytes")

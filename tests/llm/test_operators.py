@@ -292,22 +292,35 @@ def test_quality_model_on_held_out_texts(spark):
     assert quality_model.learn(docs, docs.selectExpr("doc_id", "1 AS label").limit(0)).rules == ()
 
 
+def shards_of(docs, max_bytes):
+    """(doc_id, n_bytes, shard) of each document, by the directory and by a plain walk down the hash bits."""
+    shards = sharding.directory(docs, max_bytes)
+    rows = sharding.with_shard(docs, shards).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"), F.col("_shard").alias("shard"),
+        F.lpad(F.bin(F.xxhash64("doc_id", "text")), 64, "0").alias("bits")).collect()
+    names = {r.shard: r.shard_bytes for r in shards.collect()}
+    for r in rows:
+        assert [name for name in names if r.bits.startswith(name)] == [r.shard]
+    for name, n_bytes in names.items():
+        own = [r for r in rows if r.shard == name]
+        assert n_bytes == sum(r.n_bytes for r in own) and (n_bytes <= max_bytes or len({r.bits for r in own}) == 1)
+    return shards, rows
+
+
 def test_shards_fit_their_limit(docs, none, rows, tmp_path):
-    shards = sharding.assign_shards(docs, 5000)
-    found = shards.collect()
-    assert len(found) == len(rows)
-    by_shard: dict[str, list] = {}
-    for r in found:
-        by_shard.setdefault(r.shard, []).append(r)
-    for name, own in by_shard.items():
-        assert own[0].shard_bytes == sum(r.n_bytes for r in own)
-        assert own[0].shard_bytes <= 5000 or len(own) == 1
-        assert not any(other != name and other.startswith(name) for other in by_shard)
+    shards, found = shards_of(docs, 5000)
+    assert len(found) == len(rows) and len({r.shard for r in found}) > 10
     path = str(tmp_path / "shards")
     sharding.write_shards(docs, shards, path)
     written = docs.sparkSession.read.parquet(path)
-    assert written.count() == len(rows) and len(written.inputFiles()) == len(by_shard)
-    assert sharding.assign_shards(none, 5000).count() == 0
+    assert written.count() == len(rows) and len(written.inputFiles()) == shards.count()
+    assert sharding.directory(none, 5000).count() == 0
+
+
+def test_rows_without_an_id_or_with_one_id_spread_over_shards(spark):
+    rows = [(None if i % 2 else 7, f"text number {i} " * 6, "", "", "") for i in range(1000)]
+    _, found = shards_of(spark.createDataFrame(rows, SCHEMA), 5000)
+    assert len({r.shard for r in found}) > 20
 
 
 def test_shard_job_writes_the_documents(spark, docs, none, tmp_path, monkeypatch):
@@ -319,7 +332,7 @@ def test_shard_job_writes_the_documents(spark, docs, none, tmp_path, monkeypatch
             found = jobs.document_shards(spark, str(tmp_path / name)).collect()
         finally:
             spark.conf.unset("spark.kassa.outputDir")
-        assert sorted(found, key=str) == sorted(sharding.assign_shards(table, 5000).collect(), key=str)
+        assert sorted((r.doc_id, r.n_bytes, r.shard) for r in found) == sorted(tuple(r)[:3] for r in shards_of(table, 5000)[1])
         (folder,) = (tmp_path / name / "out" / "shards").iterdir()
         assert len(list(folder.glob("_shard=*/*.parquet"))) == len({r.shard for r in found})
 
