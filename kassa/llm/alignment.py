@@ -79,8 +79,8 @@ class Fragment(NamedTuple):
 
 @lru_cache
 def _numbers(mark: str, size: int) -> np.ndarray:
-    """The texts of all numbers below `size`, each with a mark behind it."""
-    return np.array([f"{i}{mark}" for i in range(size)], object)
+    """The texts of all numbers below `size`, each twice: with a comma behind it, and with the mark."""
+    return np.array([f"{i}{end}" for i in range(size) for end in (",", mark)], object)
 
 
 def closed(a: Tokens, b: Tokens) -> Groups:
@@ -96,7 +96,7 @@ def closed(a: Tokens, b: Tokens) -> Groups:
     for own, last, before, mark in ((a, last_a, np.r_[0, upto_b], "|"), (b, last_b, upto_a, ";")):
         size = 1 << max(16, int(own.ids.max()).bit_length())
         place = np.arange(len(own.ids)) + before[np.cumsum(last) - last]
-        text[place] = np.where(last, _numbers(mark, size)[own.ids], _numbers(",", size)[own.ids])
+        text[place] = _numbers(mark, size)[2 * own.ids + last]
     return Groups("".join(text.tolist()), links, len(a.ids), len(b.ids))
 
 
