@@ -38,8 +38,8 @@ def geocode_fill(orders: DataFrame, geocodes: DataFrame) -> DataFrame:
     j = keyed.join(geocode_cache(geocodes), "address_key", "left")
     use = (F.col("lat").isNull() | F.col("lon").isNull()) & F.col("cache_lat").isNotNull()
     return j.withColumn("geocoded", use) \
-        .withColumn("lat", F.when(use, F.col("cache_lat")).otherwise(F.col("lat"))) \
-        .withColumn("lon", F.when(use, F.col("cache_lon")).otherwise(F.col("lon"))) \
+        .withColumn("lat", F.when(F.col("geocoded"), F.col("cache_lat")).otherwise(F.col("lat"))) \
+        .withColumn("lon", F.when(F.col("geocoded"), F.col("cache_lon")).otherwise(F.col("lon"))) \
         .drop("cache_lat", "cache_lon")
 
 

@@ -11,10 +11,10 @@ import pandas as pd
 import pytest
 
 from kassa.operators import mining
-from kassa.plans import customer_jobs, sales_jobs
+from kassa.plans import cleaning_jobs, customer_jobs, model_jobs, sales_jobs
 from kassa.plans.common import ShopInputs, reference_sql
 
-TABLES = ("shop_orders", "order_lines", "shop_products", "shop_customers", "product_stock")
+TABLES = ("shop_orders", "order_lines", "shop_products", "shop_customers", "product_stock", "address_geocodes")
 
 JOBS = {
     "current_orders": sales_jobs.current_orders,
@@ -25,6 +25,36 @@ JOBS = {
     "stock_positions": sales_jobs.stock_positions,
 }
 
+#: Jobs whose reference SQL reads the views of shop_views.sql.
+VIEW_JOBS = {
+    "master_dataset": sales_jobs.master_dataset,
+    "net_sales": sales_jobs.net_sales,
+    "order_baskets": sales_jobs.order_baskets,
+    "basket_matrix": sales_jobs.basket_matrix,
+    "daily_product_sales": sales_jobs.daily_product_sales,
+    "order_features": sales_jobs.order_features,
+    "product_sales_stats": sales_jobs.product_sales_stats,
+    "first_sale_dates": sales_jobs.first_sale_dates,
+    "first_sale_split": model_jobs.first_sale_split,
+    "class_weights": model_jobs.class_weights,
+    "items_with_products": sales_jobs.items_with_products,
+    "top_products_by_units": sales_jobs.top_products_by_units,
+    "top_products_by_lines": sales_jobs.top_products_by_lines,
+    "fill_daily_gaps": sales_jobs.fill_daily_gaps,
+    "holdout_split": sales_jobs.holdout_split,
+    "reorder_points": sales_jobs.reorder_points,
+    "purchase_intervals": customer_jobs.purchase_intervals,
+    "rfm_scores": customer_jobs.rfm_scores,
+    "customer_features": customer_jobs.customer_features,
+    "best_order_times": customer_jobs.best_order_times,
+    "impute_median": cleaning_jobs.impute_median,
+    "impute_mode": cleaning_jobs.impute_mode,
+    "impute_timestamp": cleaning_jobs.impute_timestamp,
+    "country_codes": cleaning_jobs.country_codes,
+    "bundle_labels": cleaning_jobs.bundle_labels,
+    "geocode_fill": cleaning_jobs.geocode_fill,
+}
+
 
 def _duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
@@ -63,6 +93,20 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert g == e
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(VIEW_JOBS))
+def test_job_matches_reference_sql_over_views(spark, data_root, folder, name):
+    con = _duck(f"{data_root}/{folder}")
+    con.execute(reference_sql("shop_views"))
+    expected = con.execute(reference_sql(name)).df()
+    got = VIEW_JOBS[name](spark, f"{data_root}/{folder}").toPandas()
+    assert list(got.columns) == list(expected.columns)
+    g, e = _normalise(got), _normalise(expected)
+    assert len(g) == len(e) > 0
+    for one, other in zip(g, e):
+        assert one == tuple(pytest.approx(x, rel=1e-9, abs=2e-6) if isinstance(x, float) else x for x in other)
+
+
 def test_frequent_itemsets_first_two_levels_match_sql(spark, sf001):
     net = ShopInputs(spark, sf001).net_sales
     sets = mining.frequent_itemsets(mining.basket_sets(net)).filter("size <= 2")
