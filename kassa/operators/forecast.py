@@ -3,8 +3,9 @@
 The model is y(t) = piecewise-linear trend + yearly Fourier terms (order 10) + weekly Fourier
 terms (order 3). The trend has 25 potential changepoints spread over the first 80% of the history;
 their slope changes are shrunk towards zero by a ridge penalty, and the whole model is one
-regularised least-squares solve. The 80% interval is yhat ± z·σ, σ the residual deviation on the
-fitted history.
+regularised least-squares solve. On the fitted history the 80% interval is yhat ± z·σ, σ the deviation of
+the residuals. After it, the interval also covers changes of the trend that may still come: they are
+drawn as often and as large as those found in the history, so the interval widens with the horizon.
 
 Spark aggregates the lines into daily series first; each series (one per product, or the single
 shop-wide series) has one row per day, so its size is bounded by the calendar, not by the number
@@ -27,6 +28,8 @@ WEEKLY_ORDER = 3
 CHANGEPOINT_PENALTY = 10.0
 SEASONAL_PENALTY = 0.01
 INTERVAL_Z = 1.2815515655446004  # standard normal 90% quantile: an 80% central interval
+SIMULATIONS = 1000
+SIMULATION_SEED = 7
 MACHINE_EPS = float(np.finfo(float).eps)
 
 
@@ -61,9 +64,28 @@ class AdditiveModel:
         b = np.concatenate([y / self.scale, np.zeros(len(penalty))])
         self.beta = np.linalg.lstsq(a, b, rcond=None)[0]
         resid = y - self.predict(ds)
-        self.sigma = float(np.sqrt(np.mean(resid ** 2))) if n else 0.0
+        # The fit takes up some of the noise: as many days' worth as the model has free parameters.
+        used = float(np.trace(np.linalg.lstsq(x.T @ x + np.diag(penalty), x.T @ x, rcond=None)[0]))
+        self.sigma = float(np.sqrt(np.sum(resid ** 2) / max(n - used, 1.0)))
         return self
 
+    def interval(self, ds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What to add to the forecast of each day for its 10% and its 90% quantile."""
+        ahead = np.maximum(0.0, self._t(ds) - 1.0)
+        half = np.full(len(ds), INTERVAL_Z * self.sigma)
+        changes = self.beta[2:2 + len(self.changepoints)]
+        if not ahead.any() or not np.abs(changes).any():
+            return -half, half
+        rng = np.random.default_rng(SIMULATION_SEED)  # the same interval in every run
+        rate = len(changes) / max(float(self.changepoints.max()), 1e-9)
+        count = rng.poisson(rate * ahead.max(), SIMULATIONS)
+        paths = rng.normal(0.0, self.sigma, (SIMULATIONS, len(ds)))
+        for path, n in zip(paths, count):
+            at, size = rng.uniform(0.0, ahead.max(), n), rng.laplace(0.0, np.abs(changes).mean(), n)
+            path += self.scale * (size * np.maximum(0.0, ahead[:, None] - at)).sum(axis=1)
+        low, high = np.quantile(paths, [0.1, 0.9], axis=0)
+        return np.where(ahead > 0, np.minimum(low, -half), -half), np.where(ahead > 0, np.maximum(high, half), half)
+
     def _t(self, ds: np.ndarray) -> np.ndarray:
         return ((ds - self.start) / np.timedelta64(1, "D")).astype(float) / self.span
 
@@ -92,9 +114,9 @@ def _forecast_group(horizon: int):
         future = ds.max() + np.arange(1, horizon + 1).astype("timedelta64[D]")
         all_ds = np.concatenate([ds, future])
         yhat = model.predict(all_ds) if model else np.zeros(len(all_ds))
-        half = INTERVAL_Z * model.sigma if model else 0.0
+        low, high = model.interval(all_ds) if model else (0.0, 0.0)
         return pd.DataFrame({"series": pdf["series"].iloc[0], "ds": all_ds.astype("datetime64[s]").astype(object),
-                             "yhat": yhat, "yhat_lower": yhat - half, "yhat_upper": yhat + half})
+                             "yhat": yhat, "yhat_lower": yhat + low, "yhat_upper": yhat + high})
     return run
 
 

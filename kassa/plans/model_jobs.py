@@ -170,13 +170,13 @@ def score_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests scored as a stream into the ``request_answers`` sink; returns the whole sink.
+    """Requests scored as a stream into the ``answers`` sink; returns the whole sink.
 
     The product score table is written once and read back as the stream's static side, so each
     micro-batch scans it rather than re-running the model over the products."""
     tag = data_tag(data_dir)
     scores = write_output(to_buy_scores(spark, data_dir), f"streams/{tag}/product_scores")
-    answers = requests.answer_stream(requests.request_stream(spark, data_dir), scores)
-    sink = output_path(spark, "streams", tag, "request_answers")
-    requests.run_to_end(answers, sink, output_path(spark, "streams", tag, "_checkpoint"))
-    return spark.read.parquet(sink)
+    sink = output_path(spark, "streams", tag, "answers")
+    requests.run_to_end(requests.request_stream(spark, data_dir), scores, sink, output_path(spark, "streams", tag, "_answered"))
+    answers = requests.stored_answers(spark, sink)
+    return models.score_requests(ShopInputs(spark, data_dir).score_requests.limit(0), scores) if answers is None else answers

@@ -64,12 +64,8 @@ def superseded_versions(spark: SparkSession, name: str) -> list[str]:
     """Folders of all complete versions of a table but the one its name leads to, oldest first.
 
     Nothing in the library removes them. Do so once no query reads them any more."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(output_path(spark, name))
-    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = store.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "*/_SUCCESS")) or []
     text = spark.sql(f"DESCRIBE EXTENDED `{table_name(name)}`").where("col_name = 'View Text'").first()["data_type"]
-    return [s.getPath().getParent().toString() for s in sorted(found, key=lambda s: s.getModificationTime())
-            if s.getPath().getParent().getName() not in text]
+    return [folder for folder in complete_folders(spark, output_path(spark, name)) if folder.rsplit("/", 1)[1] not in text]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -88,15 +84,17 @@ def folder_version(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:12]
 
 
+def complete_folders(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The folders below ``path`` that match a pattern and hold a completely written table, oldest first."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return [status.getPath().getParent().toString() for status in sorted(found, key=lambda status: status.getModificationTime())]
+
+
 def latest_output(spark: SparkSession, name: str) -> DataFrame | None:
     """The newest complete run of the named table, or None if there is none."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(output_path(spark, name))
-    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = list(store.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "*/_SUCCESS")) or [])
-    if not found:
-        return None
-    newest = max(found, key=lambda status: status.getModificationTime())
-    return spark.read.parquet(newest.getPath().getParent().toString())
+    found = complete_folders(spark, output_path(spark, name))
+    return spark.read.parquet(found[-1]) if found else None
 
 
 def write_json_lines(df: DataFrame, name: str) -> DataFrame:
