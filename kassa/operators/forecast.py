@@ -2,10 +2,9 @@
 
 The model is y(t) = piecewise-linear trend + yearly Fourier terms (order 10) + weekly Fourier
 terms (order 3). The trend has 25 potential changepoints spread over the first 80% of the history;
-their slope changes are shrunk towards zero by a ridge penalty, and the whole model is one
-regularised least-squares solve. On the fitted history the 80% interval is yhat ± z·σ, σ the deviation of
-the residuals. After it, the interval also covers changes of the trend that may still come: they are
-drawn as often and as large as those found in the history, so the interval widens with the horizon.
+their slope changes are shrunk towards zero, as far as the series itself suggests. The 80% interval
+covers the noise, what the fit leaves unsure, and changes of the trend that may still come. These are
+simulated as often and as large as those of the history, so the interval widens with the horizon.
 
 Spark aggregates the lines into daily series first; each series (one per product, or the single
 shop-wide series) has one row per day, so its size is bounded by the calendar, not by the number
@@ -25,7 +24,9 @@ N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 YEARLY_ORDER = 10
 WEEKLY_ORDER = 3
-CHANGEPOINT_PENALTY = 10.0
+CHANGEPOINT_PENALTY = 10.0  # to begin with
+PENALTY_RANGE = (1e-4, 1e4)
+PENALTY_STEPS = 30
 SEASONAL_PENALTY = 0.01
 INTERVAL_Z = 1.2815515655446004  # standard normal 90% quantile: an 80% central interval
 SIMULATIONS = 1000
@@ -55,36 +56,39 @@ class AdditiveModel:
         else:
             self.changepoints = np.array([])
         x = self._design(ds)
-        penalty = np.concatenate([
-            [0.0, 0.0],
-            np.full(len(self.changepoints), CHANGEPOINT_PENALTY),
-            np.full(x.shape[1] - 2 - len(self.changepoints), SEASONAL_PENALTY),
-        ])
-        a = np.vstack([x, np.diag(np.sqrt(penalty))])
-        b = np.concatenate([y / self.scale, np.zeros(len(penalty))])
-        self.beta = np.linalg.lstsq(a, b, rcond=None)[0]
-        resid = y - self.predict(ds)
-        # The fit takes up some of the noise: as many days' worth as the model has free parameters.
-        used = float(np.trace(np.linalg.lstsq(x.T @ x + np.diag(penalty), x.T @ x, rcond=None)[0]))
-        self.sigma = float(np.sqrt(np.sum(resid ** 2) / max(n - used, 1.0)))
+        k = len(self.changepoints)
+        penalty = np.concatenate([[0.0, 0.0], np.full(k, CHANGEPOINT_PENALTY), np.full(x.shape[1] - 2 - k, SEASONAL_PENALTY)])
+        target, products = y / self.scale, x.T @ x
+        for _ in range(PENALTY_STEPS):
+            self.spread = np.linalg.pinv(products + np.diag(penalty), hermitian=True)
+            self.beta = self.spread @ (x.T @ target)
+            # The fit takes up some of the noise: as many days' worth as the model has free parameters.
+            free = max(n - float(np.trace(self.spread @ products)), 1.0)
+            self.noise = float(np.sqrt(np.sum((target - x @ self.beta) ** 2) / free))
+            if not k or not self.noise:
+                self.change = 0.0
+                break
+            # The typical change of slope, and with it how far changes are shrunk, comes from the series itself.
+            changes = slice(2, 2 + k)
+            self.change = float(np.sqrt(np.mean(self.beta[changes] ** 2 + self.noise ** 2 * np.diag(self.spread)[changes])))
+            penalty[changes] = np.clip((self.noise / self.change) ** 2, *PENALTY_RANGE) if self.change else PENALTY_RANGE[1]
         return self
 
     def interval(self, ds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What to add to the forecast of each day for its 10% and its 90% quantile."""
-        ahead = np.maximum(0.0, self._t(ds) - 1.0)
-        half = np.full(len(ds), INTERVAL_Z * self.sigma)
-        changes = self.beta[2:2 + len(self.changepoints)]
-        if not ahead.any() or not np.abs(changes).any():
-            return -half, half
+        x, ahead = self._design(ds), np.maximum(0.0, self._t(ds) - 1.0)
+        unsure = self.noise * np.sqrt(1.0 + np.einsum("ij,jk,ik->i", x, self.spread, x))
+        if not ahead.any() or not self.change:
+            return -INTERVAL_Z * unsure * self.scale, INTERVAL_Z * unsure * self.scale
         rng = np.random.default_rng(SIMULATION_SEED)  # the same interval in every run
-        rate = len(changes) / max(float(self.changepoints.max()), 1e-9)
-        count = rng.poisson(rate * ahead.max(), SIMULATIONS)
-        paths = rng.normal(0.0, self.sigma, (SIMULATIONS, len(ds)))
-        for path, n in zip(paths, count):
-            at, size = rng.uniform(0.0, ahead.max(), n), rng.laplace(0.0, np.abs(changes).mean(), n)
-            path += self.scale * (size * np.maximum(0.0, ahead[:, None] - at)).sum(axis=1)
-        low, high = np.quantile(paths, [0.1, 0.9], axis=0)
-        return np.where(ahead > 0, np.minimum(low, -half), -half), np.where(ahead > 0, np.maximum(high, half), half)
+        paths = rng.normal(0.0, 1.0, (SIMULATIONS, len(ds))) * unsure
+        rate = len(self.changepoints) / max(float(self.changepoints.max()), 1.0 / self.span)
+        for path, n in zip(paths, rng.poisson(rate * ahead.max(), SIMULATIONS)):
+            at, size = rng.uniform(0.0, ahead.max(), n), rng.laplace(0.0, self.change / 2 ** 0.5, n)
+            path += np.maximum(0.0, ahead[:, None] - at) @ size
+        low, high = np.quantile(paths, [0.1, 0.9], axis=0) * self.scale
+        known = INTERVAL_Z * unsure * self.scale
+        return np.where(ahead > 0, np.minimum(low, 0.0), -known), np.where(ahead > 0, np.maximum(high, 0.0), known)
 
     def _t(self, ds: np.ndarray) -> np.ndarray:
         return ((ds - self.start) / np.timedelta64(1, "D")).astype(float) / self.span

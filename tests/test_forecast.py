@@ -53,3 +53,23 @@ def test_backtest_errors_agree_with_forecasts(spark):
     assert np.isclose(got[7]["mape"], (err / f["actual"])[f["actual"] > 0].mean())
     assert got[7]["mape_all"] > 1e10
     assert got[8]["n_test"] == 0 and got[8]["rmse"] is None
+
+
+def test_interval_widens_and_covers_about_four_fifths_of_the_days_to_come():
+    """Series whose trend keeps changing, as often after the fitted days as before."""
+    rng = np.random.default_rng(11)
+    inside, near, far = [], [], []
+    for _ in range(60):
+        days, horizon = 700, 90
+        slope = np.cumsum(rng.laplace(0, 0.03, days + horizon) * (rng.random(days + horizon) < 1 / 25))
+        t = np.arange(days + horizon)
+        y = 50 + np.cumsum(slope) + 4 * np.sin(2 * np.pi * t / 7) + rng.normal(0, 2, days + horizon)
+        ds = np.datetime64("2022-01-01") + t.astype("timedelta64[D]")
+        model = forecast.AdditiveModel().fit(ds[:days], y[:days])
+        low, high = model.interval(ds[days:])
+        error = y[days:] - model.predict(ds[days:])
+        inside.append(np.mean((low <= error) & (error <= high)))
+        near.append(high[0] - low[0])
+        far.append(high[-1] - low[-1])
+    assert 0.7 < np.mean(inside) < 0.9
+    assert np.mean(far) > 1.5 * np.mean(near)
