@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kassa.llm.text import WHITE, ascii_lower, text_key, whole
 
 #: A line with more than this share of all lines is handled apart; there are at most 1 / share.
-FREQUENT = 0.005
+FREQUENT = 0.001
 
 
 def line_keys(text: Column) -> Column:
@@ -36,8 +36,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10, id_col: str = "doc_id", t
     line. Rows without an id lose nothing, and no other row loses a line to them. Rows that repeat
     an id count as one document; text_key tells them apart. An empty table gives an empty result.
     """
-    lines = docs.select(F.col(id_col).alias("doc"), text_key(F.col(text_col)).alias("text_key"),
-                        F.posexplode(line_keys(F.col(text_col))).alias("line", "key"))
+    # The hash and the keys are computed once for each text, which the rows of its lines then do without.
+    keyed = docs.select(F.col(id_col).alias("doc"), text_key(F.col(text_col)).alias("text_key"), line_keys(F.col(text_col)).alias("keys"))
+    lines = keyed.select("doc", "text_key", F.posexplode("keys").alias("line", "key"))
     found = (
         lines.where(F.length("key") >= min_chars)
         .select("doc", "text_key", "line", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))

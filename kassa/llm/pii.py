@@ -58,6 +58,10 @@ TRUSTED_VALUES = 3
 TRUSTED_SHARE = 0.6
 
 
+#: Matches that are placed together.
+BLOCK = 256
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches as structs of start, end (code points, end exclusive) and value.
 
@@ -72,7 +76,18 @@ def matches(text: Column, pattern: str) -> Column:
                 F.array_append(done["found"], F.struct(
                     at.alias("start"), (at + F.length(values[i])).alias("end"), values[i].alias("value"))).alias("found")))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), start, add)["found"]
+        def block(first: Column) -> Column:
+            return F.aggregate(F.sequence(first, F.least(first + BLOCK, F.size(values)) - 1), start, add)
+
+        def shifted(blocks: Column) -> Column:
+            none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+            starts = F.aggregate(blocks, none, lambda done, b: F.struct(
+                (done["at"] + b["at"]).alias("at"), F.array_append(done["starts"], done["at"]).alias("starts")))["starts"]
+            return F.flatten(F.zip_with(blocks, starts, lambda b, by: F.transform(b["found"], lambda m: F.struct(
+                (m["start"] + by).alias("start"), (m["end"] + by).alias("end"), m["value"].alias("value")))))
+
+        # Appending copies an array, so places are first counted within blocks, then from the blocks' starts.
+        return let(F.transform(F.sequence(F.lit(0), F.size(values) - 1, F.lit(BLOCK)), block), shifted)
 
     def some(values: Column) -> Column:
         return F.when(F.size(values) == 0, start["found"]).otherwise(

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -355,3 +356,15 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
         assert got == [(i, scores[i]) for i in want]
     assert top_k.top_k(vectors.limit(0), vectors.limit(0), 3).count() == 0
     assert top_k.top_k(vectors.where("vec_id < 3"), vectors.where("vec_id < 3"), 7).count() == 6
+
+
+def test_very_many_addresses_and_lines_in_one_text(spark):
+    """Work that grew with the square of the matches or lines of a text would take many minutes here."""
+    addresses = " ".join(f"u{i}@host{i % 7}.example.com" for i in range(100_000))
+    found = spark.createDataFrame([(addresses,)], "text string").select(pii.matches(F.col("text"), pii.EMAIL).alias("m")).first().m
+    assert [(m.start, m.end) for m in found] == [m.span() for m in re.finditer(r"\S+", addresses)]
+    lines = "\n".join(f"line number {i} of this text" for i in range(100_000))
+    began = time.monotonic()
+    kept = line_dedup.without_repeated_lines(spark.createDataFrame([(1, lines), (2, lines + "\nown")], "doc_id long, text string"))
+    assert sorted((r.doc.doc_id, r.n_dropped, r.kept[-3:]) for r in kept.collect()) == [(1, 0, "ext"), (2, 100_000, "own")]
+    assert time.monotonic() - began < 60
