@@ -38,7 +38,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10, id_col: str = "doc_id", t
     """
     # The hash and the keys are computed once for each text, which the rows of its lines then do without.
     keyed = docs.select(F.col(id_col).alias("doc"), text_key(F.col(text_col)).alias("text_key"), line_keys(F.col(text_col)).alias("keys"))
-    lines = keyed.select("doc", "text_key", F.posexplode("keys").alias("line", "key"))
+    lines = keyed.select("doc", "text_key", F.posexplode_outer("keys").alias("line", "key"))
     found = (
         lines.where(F.length("key") >= min_chars)
         .select("doc", "text_key", "line", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
