@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.operators import demand, forecast, metrics, models, sales
+from kassa.operators import boosting, demand, forecast, metrics, models, sales
 from kassa.plans.common import ShopInputs
-from kassa.plans.model_jobs import _store, model_path
+from kassa.plans.model_jobs import data_tag
 from kassa.sources.tables import write_output
 from kassa.operators.values import with_values
 
@@ -50,15 +50,16 @@ def residual_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> Da
 
 
 def demand_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted regression trees of the seven-day label; stores the model and the test residuals'
+    """Boosted regression trees of the seven-day label; stores the trees and the test residuals'
     histogram, and returns the test errors."""
-    table = models.random_split(training_table(ShopInputs(spark, data_dir)), "line_id", 0.2)
-    table = table.withColumn("label_d", F.col("label").cast("double")).cache()
-    train = table.filter(F.col("part") == "train")
-    model = models.fit_boosted_regressor(train, DEMAND_FEATURES, "label_d", rounds=200, depth=6, rate=0.05)
-    model = _store(model, model_path(spark, data_dir, "demand_regressor"))
-    test = models.regression_prediction(model, table.filter(F.col("part") == "test")) \
-        .select(F.col("label_d").alias("actual"), "predicted")
+    tag = data_tag(data_dir)
+    table = write_output(models.random_split(training_table(ShopInputs(spark, data_dir)), "line_id", 0.2)
+                         .select("part", "label", *DEMAND_FEATURES), f"models/{tag}/demand_lines")
+    trees = boosting.fit_trees(table.filter(F.col("part") == "train"), DEMAND_FEATURES, "label", boosting.SQUARED,
+                               rounds=200, depth=6, rate=0.05)
+    trees = write_output(trees, f"models/{tag}/demand_regressor")
+    test = boosting.with_margin(table.filter(F.col("part") == "test"), trees, DEMAND_FEATURES, "predicted") \
+        .select(F.col("label").cast("double").alias("actual"), "predicted")
     residuals = test.select((F.col("actual") - F.col("predicted")).alias("residual"))
     write_output(metrics.histogram(residuals, ["residual"], 50).drop("column_name"), "demand_residuals")
     return metrics.regression_metrics(test)

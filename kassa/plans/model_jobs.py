@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.operators import cleaning, metrics, models, sales
+from kassa.operators import boosting, cleaning, metrics, models, sales
 from kassa.plans.common import ShopInputs
 from kassa.session import output_path
 from kassa.sources.tables import path_exists, write_output
@@ -104,24 +104,22 @@ BOOSTED_SETTINGS = {"ratio": ("ratio", 200, 6, 0.1), "balanced": ("balanced", 30
 
 
 def to_buy_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gradient-boosted to-buy classifiers in the ratio-weighted and balanced settings."""
+    """Gradient-boosted to-buy classifiers in the ratio-weighted and balanced settings. Both models' trees
+    are written; the result holds their measures on products first sold later."""
     table, features = _first_sale_table(ShopInputs(spark, data_dir))
-    table = table.cache()
-    train_all = table.filter(F.col("part") == "train")
-    test_all = table.filter(F.col("part") == "test")
+    tag = data_tag(data_dir)
+    table = write_output(table.select("label", "part", *features), f"models/{tag}/to_buy_products")
 
     def fit_one(setting: str) -> DataFrame:
         scheme, rounds, depth, rate = BOOSTED_SETTINGS[setting]
-        train = models.with_weights(train_all, scheme)
-        model = models.fit_boosted_classifier(train, features, rounds, depth, rate)
-        model = _store(model, model_path(spark, data_dir, f"to_buy_boosted_{setting}"))
-        test = models.positive_probability(model, test_all).withColumnRenamed("label", "y")
-        return metrics.binary_metrics(test).select(
+        train = models.with_weights(table.filter(F.col("part") == "train"), scheme)
+        trees = boosting.fit_trees(train, features, "label", boosting.LOGISTIC, rounds, depth, rate, models.WEIGHT_COL)
+        trees = write_output(trees, f"models/{tag}/to_buy_boosted_{setting}")
+        test = boosting.with_probability(table.filter(F.col("part") == "test"), trees, features)
+        return metrics.binary_metrics(test.withColumnRenamed("label", "y")).select(
             F.lit(setting).alias("setting"), F.col("n").alias("n_test"), "accuracy", "roc_auc", "average_precision")
 
-    # The two settings are independent fits; submitting both at once lets their stages share the
-    # executors instead of leaving them idle between the many small boosting jobs.
-    with ThreadPoolExecutor(len(BOOSTED_SETTINGS)) as pool:
+    with ThreadPoolExecutor(len(BOOSTED_SETTINGS)) as pool:  # the fits don't depend on each other
         rows = list(pool.map(fit_one, BOOSTED_SETTINGS))
     return reduce(DataFrame.unionByName, rows)
 
