@@ -115,8 +115,12 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
     `pieces` also needs an id in its first column, to spread equal lengths; other columns are carried
     along. Ties and repeated rows get places of their own. An empty table gives an empty result.
+
+    Rows that share length and id, or have no id, are told apart by where they lie, so that many of them
+    don't meet in one task. Pass a written or checkpointed table, whose rows stay where they are.
     """
-    placed = with_position(pieces, [F.col("length"), F.col(pieces.columns[0])])
+    numbered = pieces.withColumn("_row", F.monotonically_increasing_id())
+    placed = with_position(numbered, [F.col("length"), F.col(pieces.columns[0]), F.col("_row")])
     counts = np.zeros(capacity + 1, np.int64)
     for row in placed.groupBy("length").count().toLocalIterator():  # at most one row per length
         counts[row["length"]] = row["count"]

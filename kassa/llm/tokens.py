@@ -10,17 +10,23 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
+from collections.abc import Iterable
 from functools import lru_cache
 from struct import pack
 from typing import Any, NamedTuple
 
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Distinct words that a worker remembers at most; beyond it, the memory starts afresh.
-REMEMBERED = 1_000_000
+#: Bytes of words and their tokens that a worker remembers at most; beyond it, the memory starts afresh.
+REMEMBERED = 200_000_000
+#: What Python needs for an entry beside its content, and the longest chunk that is worth remembering.
+ENTRY, LONGEST = 200, 200
 #: The cuts that the shortcut relies on: contractions, runs of letters, single digits, runs of other characters.
 CUTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: The same cuts for a chunk of lower-case ASCII characters.
+ASCII_CUTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 #: Letters below this one keep their class and composed form in all versions of Unicode.
 LATIN_END = "ɐ"
 
@@ -60,13 +66,23 @@ class ChunkTokens(dict):
         self.tokenizer = Tokenizer.from_str(vocabulary.spec)
         self.model = self.tokenizer.model
         self.by_chunk = cuts_at_white_space(vocabulary.spec)
+        self.added = [token["content"] for token in json.loads(vocabulary.spec).get("added_tokens") or []]
+        self.used = 0
         self.whole = {word: self.made([i]) for word, i in vocabulary.whole.items()}
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.byte_letters = {i: to_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(33, ord(LATIN_END))}
+        self.byte_letters = {i: to_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(ord(LATIN_END))}
 
     def made(self, ids: list[int]) -> Any:
         raise NotImplementedError
 
+    def joined(self, parts: Iterable[Any]) -> Any:
+        raise NotImplementedError
+
+    def of_text(self, text: str | None) -> Any:
+        if not self.by_chunk:
+            return self.encoded(text or "")
+        return self.joined(map(self.__getitem__, (text or "").encode().split()))
+
     def encoded(self, text: str) -> Any:
         return self.made(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
@@ -75,18 +91,31 @@ class ChunkTokens(dict):
         word = text.rstrip(string.punctuation)
         plain = word.lower()
         if word and not (word.isalpha() and plain.isalpha() and max(word + plain) < LATIN_END):
-            found = self.encoded(text)
+            found = self.cut(text)
         elif word and plain != text:  # with capitals or punctuation: the same word without them is known or will be
             found = self[plain.encode()]
             if len(word) < len(text):
                 found += self[text[len(word):].encode()]
         else:
             found = self.one_run(text.translate(self.byte_letters))
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[chunk] = found
+        if len(chunk) <= LONGEST:
+            size = ENTRY + 5 * len(chunk)  # at most one token of four bytes for each byte
+            if self.used + size > REMEMBERED:
+                self.clear()
+                self.used = 0
+            self[chunk] = found
+            self.used += size
         return found
 
+    def cut(self, text: str) -> Any:
+        """A chunk of any characters, cut by the tokenizer's own rules; each part is looked up or merged."""
+        if any(name in text for name in self.added):
+            return self.encoded(text)
+        if text.isascii():
+            return self.joined(self.one_run(part.translate(self.byte_letters)) for part in ASCII_CUTS.findall(text.lower()))
+        normal = self.tokenizer.normalizer.normalize_str(text)
+        return self.joined(self.one_run(letters) for letters, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
     def one_run(self, letters: str) -> Any:
         """What lies between two cuts: a token of the vocabulary, or what the merge rules leave."""
         found = self.whole.get(letters)
@@ -99,10 +128,8 @@ class ChunkIds(ChunkTokens):
     def made(self, ids: list[int]) -> bytes:
         return pack(f"<{len(ids)}I", *ids)
 
-    def of_text(self, text: str | None) -> bytes:
-        if not self.by_chunk:
-            return self.encoded(text or "")
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+    def joined(self, parts: Iterable[bytes]) -> bytes:
+        return b"".join(parts)
 
 
 class ChunkCounts(ChunkTokens):
@@ -111,10 +138,8 @@ class ChunkCounts(ChunkTokens):
     def made(self, ids: list[int]) -> int:
         return len(ids)
 
-    def of_text(self, text: str | None) -> int:
-        if not self.by_chunk:
-            return self.encoded(text or "")
-        return sum(map(self.__getitem__, (text or "").encode().split()))
+    def joined(self, parts: Iterable[int]) -> int:
+        return sum(parts)
 
 
 @lru_cache(maxsize=2)

@@ -27,6 +27,7 @@ from kassa.llm import (
     sharding,
     simhash,
     token_counts,
+    tokens,
     top_k,
 )
 from kassa.llm.tokens import read_vocabulary
@@ -188,6 +189,23 @@ def test_token_counts_of_odd_characters(spark, vocabulary, tokenizer):
     assert [r.n_tokens for r in found.orderBy("doc_id").collect()] == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
 
 
+def test_remembered_words_stay_within_their_bytes(vocabulary, tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 5_000)
+    counts = tokens.ChunkCounts(vocabulary)
+    for text in ["".join(random.Random(i).choices("abc1-é漢", k=i)) for i in range(1, 400)]:
+        assert counts.of_text(text) == len(tokenizer.encode(text, add_special_tokens=False).ids)
+        assert sum(tokens.ENTRY + 5 * len(chunk) for chunk in counts) == counts.used <= 5_000
+        assert all(len(chunk) <= tokens.LONGEST for chunk in counts)
+
+
+def test_equal_pieces_without_an_id_spread_over_tasks(spark):
+    pieces = spark.range(20_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit(100).cast("long").alias("length")).checkpoint()
+    packed = packing.pack(pieces, 1000)
+    assert packed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
+    places = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list("offset")).alias("offsets")).collect()
+    assert len(places) == 2000 and all(p.offsets == list(range(0, 1000, 100)) for p in places)
+
+
 def test_repeated_lines(docs, none, rows):
     first: dict[str, int] = {}
     keys = {i: [x.strip(" \t\n\x0b\f\r").lower() for x in (t or "").split("\n")] for i, t, *_ in rows}
