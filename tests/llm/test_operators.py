@@ -200,8 +200,13 @@ def test_remembered_words_stay_within_their_bytes(vocabulary, tokenizer, monkeyp
 
 def test_equal_pieces_without_an_id_spread_over_tasks(spark):
     pieces = spark.range(20_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit(100).cast("long").alias("length")).checkpoint()
-    packed = packing.pack(pieces, 1000)
-    assert packed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # joins small partitions again, as these are
+    spark.conf.set(merging, "false")
+    try:
+        packed = packing.pack(pieces, 1000)
+        assert packed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
+    finally:
+        spark.conf.set(merging, "true")
     places = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list("offset")).alias("offsets")).collect()
     assert len(places) == 2000 and all(p.offsets == list(range(0, 1000, 100)) for p in places)
 
