@@ -25,17 +25,17 @@ def one_hot(features: DataFrame, col: str = "region", key: str = "order_id") ->
 
 
 def label_table(features: DataFrame, basket: DataFrame, top_names: DataFrame) -> DataFrame:
-    """One row per order and top label name: the order's features and y = 1 if the order holds it."""
+    """One row per order and top label name: the order's features and y = 1 if the order holds it.
+
+    The labels that an order holds are gathered first, so only one row per order is moved, not one per label."""
     names = top_names.agg(F.collect_list(F.struct("rank", "name")).alias("_labels"))
-    held = basket.join(F.broadcast(top_names.select("name")), "name", "left_semi") \
-        .select("order_id", F.col("name").alias("label"), F.col("in_basket").alias("_y"))
-    grid = features.transform(with_values, names).select(
-        "order_id", "region", "month", "weekday", "quantity", F.inline("_labels")) \
-        .withColumnRenamed("name", "label")
-    return grid.join(held, ["order_id", "label"], "left").select(
-        "order_id", "label", "rank", "region", F.col("month").cast("int").alias("month"),
+    held = basket.filter("in_basket = 1").join(F.broadcast(top_names.select("name", "rank")), "name") \
+        .groupBy("order_id").agg(F.collect_set("rank").alias("_held"))
+    return features.join(held, "order_id", "left").transform(with_values, names).select(
+        "order_id", "region", "month", "weekday", "quantity", "_held", F.inline("_labels")).select(
+        "order_id", F.col("name").alias("label"), "rank", "region", F.col("month").cast("int").alias("month"),
         F.col("weekday").cast("int").alias("weekday"), F.col("quantity").cast("long").alias("quantity"),
-        F.coalesce(F.col("_y"), F.lit(0)).cast("int").alias("y"))
+        F.coalesce(F.array_contains("_held", F.col("rank")), F.lit(False)).cast("int").alias("y"))
 
 
 def _ratio(num: F.Column, den: F.Column) -> F.Column:

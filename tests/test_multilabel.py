@@ -65,3 +65,16 @@ def test_predictions_are_stored_for_the_files_they_cover(spark, tmp_path):
     assert latest_output(spark, label_jobs._predictions_name(spark, str(tmp_path))) is not None
     (tmp_path / "orders" / "2.parquet").write_bytes(b"two")
     assert latest_output(spark, label_jobs._predictions_name(spark, str(tmp_path))) is None
+
+
+def test_label_table_moves_orders_and_not_their_labels(spark):
+    orders = [(o, "north", 1, 2, 3) for o in range(400)] + [(None, None, None, None, None)]
+    features = spark.createDataFrame(orders, "order_id long, region string, month int, weekday int, quantity long")
+    basket = spark.createDataFrame([(o, f"p{o % 60}", int(o % 3 > 0)) for o in range(300)], "order_id long, name string, in_basket int")
+    top = spark.createDataFrame([(f"p{i}", i + 1) for i in range(50)], "name string, rank int")
+    table = multilabel.label_table(features, basket, top)
+    found = table.collect()
+    expected = {(o, f"p{i}"): int(o is not None and o < 300 and o % 60 == i and o % 3 > 0) for o, *_ in orders for i in range(50)}
+    assert len(found) == len(expected) and {(r.order_id, r.label): r.y for r in found} == expected
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join"), "labels are listed after the join"
