@@ -1,22 +1,22 @@
-"""Gradient-boosted trees whose training takes one Spark job instead of several per tree.
+"""Gradient-boosted trees over binned features.
 
 Features are cut into a few dozen bins once. Rows that share all bins stay together in every tree, so
-they are first summed into one row, exactly. The summed rows are dealt to tasks that run side by side
-and grow the same trees: at each level they add up their split statistics, whose size depends on the
-bins and the depth only. A lost task restarts the training from the checkpointed sums.
+they are first summed into one row, exactly. Up to a few hundred thousand summed rows are trained on in one
+Spark job. More of them stay in memory as blocks of arrays, and each level of a tree is one short job
+that adds up the blocks' split statistics, whose size depends on the bins and the depth only.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 import sys
-from base64 import b64decode, b64encode
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import BarrierTaskContext
+from pyspark import RDD, StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +30,10 @@ BINS = 128
 RIDGE = 1.0
 #: The least curvature (for regression: weight) on each side of a split.
 LEAST = 1.0
-#: Adding up statistics takes Spark about a second, and a level over this many rows little less.
-ROWS_PER_TASK = 2_000_000
-MAX_TASKS = 64
-#: Bytes that a task receives at once when statistics are added up.
-EXCHANGED = 32_000_000
+#: A level over this many rows takes one task about as long as Spark needs for a short job.
+ROWS_PER_TASK = 500_000
+#: Blocks depend on those of the tree before; after so many trees they are checkpointed.
+CHECKPOINT_TREES = 25
 
 
 class Loss(NamedTuple):
@@ -75,52 +74,121 @@ def bin_limits(rows: DataFrame, features: Sequence[str], bins: int = BINS) -> li
     return [sorted({v for v in values or [] if math.isfinite(v)}) or [0.0] for values in found]
 
 
-def grow_tree(codes: np.ndarray, slope: np.ndarray, curve: np.ndarray, depth: int, bins: int,
-              summed: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(feature, last bin on the left, leaf value) of one complete tree, and the leaf of each row.
+class Block(NamedTuple):
+    """Summed rows: a row of bins per feature, and each row's weight, weighted label and prediction so far."""
 
-    codes holds a row of bins per feature. summed adds up the statistics of all tasks. A node without a
-    useful split sends every row to the left.
-    """
+    codes: np.ndarray
+    weight: np.ndarray
+    total: np.ndarray
+    margin: np.ndarray
+
+
+#: Per level of a tree, each node's feature and the last of its bins on the left.
+Splits = list[tuple[np.ndarray, np.ndarray]]
+
+
+class Growth:
+    """The rows of a block on their way down a tree that is being grown."""
+
+    def __init__(self, block: Block, loss: Loss):
+        self.block, self.passed = block, 0
+        self.slopes = loss.slopes(block.weight, block.total, block.margin)
+        self.at, self.everyone = np.zeros(len(block.weight), np.int64), np.arange(len(block.weight))
+
+    def descend(self, splits: Splits) -> np.ndarray:
+        """The node of each row below all levels of `splits`."""
+        codes = self.block.codes
+        for feature, last in splits[self.passed:]:
+            self.at = 2 * self.at + (codes[feature[self.at], self.everyone] > last[self.at])
+        self.passed = len(splits)
+        return self.at
+
+    def sums(self, splits: Splits, bins: int) -> np.ndarray:
+        """Slope and curve summed by feature, node of the next level and bin."""
+        at, width = self.descend(splits) * bins, 2 ** len(splits)
+        places = [at + code for code in self.block.codes]
+        return np.array([[np.bincount(place, part, width * bins) for place in places] for part in self.slopes]) \
+            .reshape(2, len(places), width, bins)
+
+    def corrected(self, splits: Splits, value: np.ndarray) -> Block:
+        """The block with the finished tree's values added to its predictions."""
+        return self.block._replace(margin=self.block.margin + value[self.descend(splits)])
+
+
+class LocalRows:
+    """All rows in one block."""
+
+    def __init__(self, block: Block, loss: Loss):
+        self.loss, self.growth = loss, Growth(block, loss)
+
+    def sums(self, splits: Splits, bins: int) -> np.ndarray:
+        return self.growth.sums(splits, bins)
+
+    def correct(self, splits: Splits, value: np.ndarray) -> None:
+        self.growth = Growth(self.growth.corrected(splits, value), self.loss)
+
+
+class SpreadRows:
+    """Rows in many blocks, kept by the executors."""
+
+    def __init__(self, blocks: RDD[Block], loss: Loss):
+        self.loss, self.blocks, self.before, self.trees = loss, blocks.persist(StorageLevel.MEMORY_AND_DISK), None, 0
+
+    def sums(self, splits: Splits, bins: int) -> np.ndarray:
+        loss = self.loss
+        found = sum(self.blocks.map(lambda block: Growth(block, loss).sums(splits, bins)).collect())
+        if self.before is not None:  # the corrected blocks are stored by now
+            self.before.unpersist()
+            self.before = None
+        return found
+
+    def correct(self, splits: Splits, value: np.ndarray) -> None:
+        loss, self.before = self.loss, self.blocks
+        self.blocks = self.before.map(lambda block: Growth(block, loss).corrected(splits, value)) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        self.trees += 1
+        if self.trees % CHECKPOINT_TREES == 0:
+            self.blocks.checkpoint()
+
+    def release(self) -> None:
+        for blocks in (self.before, self.blocks):
+            if blocks is not None:
+                blocks.unpersist()
+
+
+def grow_tree(rows: LocalRows | SpreadRows, depth: int, bins: int) -> tuple[Splits, np.ndarray]:
+    """The splits and leaf values of one complete tree. A node without a useful split sends every row to the left."""
     def worth(sums: np.ndarray) -> np.ndarray:
         return sums[0] ** 2 / (sums[1] + RIDGE)
 
-    split_feature, split_bin = [], []
-    at, everyone = np.zeros(len(slope), np.int64), np.arange(len(slope))
+    splits = []
     for level in range(depth):
         width = 2**level
-        stats = np.array([[np.bincount(at * bins + code, part, width * bins) for code in codes] for part in (slope, curve)])
-        left = summed(stats).reshape(2, len(codes), width, bins).cumsum(axis=3)
+        left = rows.sums(splits, bins).cumsum(axis=3)
         total = left[..., -1:]
         gain = worth(left) + worth(total - left) - worth(total)
         gain[(left[1] < LEAST) | (total[1] - left[1] < LEAST)] = 0
         gain = gain.transpose(1, 0, 2).reshape(width, -1)
         best = gain.argmax(axis=1)
         useful = gain[np.arange(width), best] > 1e-9
-        feature, last = np.where(useful, best // bins, 0), np.where(useful, best % bins, bins - 1)
-        split_feature.append(feature)
-        split_bin.append(last)
-        at = 2 * at + (codes[feature[at], everyone] > last[at])
+        splits.append((np.where(useful, best // bins, 0), np.where(useful, best % bins, bins - 1)))
+    feature, last = splits[-1]
     low = left[:, feature, np.arange(width), last]
     sums = np.stack([low, total[:, 0, :, 0] - low], axis=2).reshape(2, -1)
-    return np.concatenate(split_feature), np.concatenate(split_bin), sums[0] / (sums[1] + RIDGE), at
-
+    return splits, sums[0] / (sums[1] + RIDGE)
 
-def _summed_by(context: BarrierTaskContext | None) -> Callable[[np.ndarray], np.ndarray]:
-    """Adds up arrays of one shape over all tasks of the stage, a bounded piece at a time."""
-    if context is None:
-        return lambda own: own
-    step = EXCHANGED // 8 // len(context.getTaskInfos())
 
-    def summed(own: np.ndarray) -> np.ndarray:
-        flat = own.ravel()
-        pieces = []
-        for start in range(0, len(flat), step):
-            sent = context.allGather(b64encode(flat[start:start + step].tobytes()).decode())
-            pieces.append(np.sum([np.frombuffer(b64decode(text)) for text in sent], axis=0))
-        return np.concatenate(pieces).reshape(own.shape)
-
-    return summed
+def grow_trees(rows: LocalRows | SpreadRows, start: float, limits: list[list[float]], rounds: int, depth: int,
+               rate: float) -> list[tuple[int, list[int], list[float], list[float]]]:
+    """The rows of :data:`TREE_SCHEMA` of a model that begins with the constant `start`."""
+    trees = [(0, [], [], [start])]
+    for number in range(1, rounds + 1):
+        splits, value = grow_tree(rows, depth, max(map(len, limits)) + 1)
+        rows.correct(splits, rate * value)
+        feature, last = (np.concatenate(part).tolist() for part in zip(*splits))
+        threshold = [limits[f][b] if b < len(limits[f]) else math.inf for f, b in zip(feature, last)]
+        trees.append((number, feature, threshold, (rate * value).tolist()))
+    return trees
 
 
 def fit_trees(rows: DataFrame, features: Sequence[str], label: str, loss: Loss, rounds: int, depth: int, rate: float,
@@ -129,11 +197,10 @@ def fit_trees(rows: DataFrame, features: Sequence[str], label: str, loss: Loss,
 
     Missing features and NaN count as lower than every value. Rows without a label or weight take no
     part; without any row the model is the constant of a mean of 0. Ties between splits go to the first
-    feature, then the lowest limit. `rows` is read twice. The result trains anew each time it is read, so
-    write it first.
+    feature, then the lowest limit. `rows` is read twice.
 
-    Beyond `rows_per_task` distinct rows of bins, the tasks have to run at the same time, so the cluster
-    needs that many free slots (64 at most, and never more than it has) and a fixed number of executors.
+    Up to `rows_per_task` distinct rows of bins, the result trains anew each time it is read, so write it
+    first. Beyond that, the trees are grown at once, over blocks of at most so many rows.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
@@ -147,28 +214,38 @@ def fit_trees(rows: DataFrame, features: Sequence[str], label: str, loss: Loss,
                         splitsArray=[[-math.inf, *own, math.inf] for own in limits]).transform(known)
     counted = binned.groupBy(*[F.col(n).cast("int").alias(n) for n in names]).agg(
         F.sum("_weight").alias("weight"), F.sum(F.col("_weight") * F.col("_label")).alias("total")).checkpoint()
-    tasks = max(1, min(math.ceil(counted.count() / rows_per_task), MAX_TASKS, spark.sparkContext.defaultParallelism))
-    width = max(map(len, limits)) + 1
+    found = counted.agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("weight"), F.sum("total").alias("total")).first()
+
+    def start_of(weight: float | None, total: float | None) -> float:
+        return loss.start(total / weight if weight else 0.0)
 
-    def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        context = BarrierTaskContext.get() if tasks > 1 else None
+    def block(frames: Iterator[pd.DataFrame], start: float | None = None) -> Block:
+        """All rows of a task, predicted as `start` or, without it, by their own mean."""
         own = pd.concat([pd.DataFrame(columns=[*names, "weight", "total"], dtype=float), *frames]).sort_values(names)
         codes = np.ascontiguousarray(own[names].to_numpy(np.int16).T)
-        weights, totals = own["weight"].to_numpy(float), own["total"].to_numpy(float)
-        summed = _summed_by(context)
-        all_weight, all_total = summed(np.array([weights.sum(), totals.sum()]))
-        start = loss.start(all_total / all_weight if all_weight else 0.0)
-        margin, trees = np.full(len(own), start), [(0, [], [], [start])]
-        for number in range(1, rounds + 1):
-            slope, curve = loss.slopes(weights, totals, margin)
-            feature, last, value, leaf = grow_tree(codes, slope, curve, depth, width, summed)
-            margin += rate * value[leaf]
-            threshold = [limits[f][b] if b < len(limits[f]) else math.inf for f, b in zip(feature, last)]
-            trees.append((number, feature.tolist(), threshold, (rate * value).tolist()))
-        if context is None or context.partitionId() == 0:
+        weight, total = own["weight"].to_numpy(float), own["total"].to_numpy(float)
+        return Block(codes, weight, total, np.full(len(own), start_of(weight.sum(), total.sum()) if start is None else start))
+
+    if found["n"] <= rows_per_task:
+        def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            own = block(frames)
+            start = start_of(own.weight.sum(), own.total.sum())
+            trees = grow_trees(LocalRows(own, loss), start, limits, rounds, depth, rate)
             yield pd.DataFrame(trees, columns=["round", "feature", "threshold", "value"])
 
-    return counted.repartition(tasks, *names).mapInPandas(fit, TREE_SCHEMA, barrier=tasks > 1)
+        return counted.repartition(1).mapInPandas(fit, TREE_SCHEMA)
+
+    start = start_of(found["weight"], found["total"])
+
+    def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"block": [pickle.dumps(block(frames, start))]})
+
+    tasks = max(math.ceil(found["n"] / rows_per_task), spark.sparkContext.defaultParallelism)
+    blocks = counted.repartition(tasks, *names).mapInPandas(packed, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    spread = SpreadRows(blocks, loss)
+    trees = grow_trees(spread, start, limits, rounds, depth, rate)
+    spread.release()
+    return spark.createDataFrame(trees, TREE_SCHEMA)
 
 
 def with_margin(rows: DataFrame, trees: DataFrame, features: Sequence[str], out: str) -> DataFrame:

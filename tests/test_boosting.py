@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import time
 
 import numpy as np
 import pytest
@@ -55,6 +56,15 @@ def test_tasks_side_by_side_grow_the_same_trees(spark, measured):
         assert one.value == pytest.approx(other.value)
 
 
+def test_levels_over_many_blocks_take_no_second_each(spark, measured, monkeypatch):
+    monkeypatch.setattr(boosting, "CHECKPOINT_TREES", 8)
+    begun = time.monotonic()
+    trees = boosting.fit_trees(measured, ["a", "b"], "y", boosting.SQUARED, 20, 3, 0.3, rows_per_task=250)
+    assert trees.count() == 21
+    assert time.monotonic() - begun < 50  # 60 levels
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_boosted_regression_learns_steps_and_missing_values(spark, measured):
     trees = boosting.fit_trees(measured, ["a", "b"], "y", boosting.SQUARED, 80, 4, 0.3)
     errors = boosting.with_margin(measured, trees, ["a", "b"], "m").select(F.max(F.abs(F.col("m") - F.col("y")))).first()[0]
