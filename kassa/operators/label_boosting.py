@@ -60,9 +60,14 @@ def tree_values(nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
     return nodes[at, 2]
 
 
-def fit_labels(rows: DataFrame, features: Sequence[str], rounds: int, depth: int, rate: float) -> DataFrame:
-    """The trees of one model per label, from rows with `label`, `y` and the (non-null) features."""
-    counted = rows.groupBy("label", *features).agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("positive"))
+def fit_labels(rows: DataFrame, features: Sequence[str], rounds: int, depth: int, rate: float,
+               count: str | None = None) -> DataFrame:
+    """The trees of one model per label, from rows with `label`, `y` and the (non-null) features.
+
+    Where a row stands for several orders, `count` names the column with their number, and y is how many
+    of them hold the label."""
+    counted = rows.groupBy("label", *features).agg(
+        F.sum(count if count else F.lit(1)).alias("n"), F.sum("y").alias("positive"))
 
     def fit(counts: pd.DataFrame) -> pd.DataFrame:
         values = counts[list(features)].to_numpy(float)

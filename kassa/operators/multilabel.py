@@ -8,6 +8,7 @@ without a key. The k label names are bounded by k.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -24,18 +25,55 @@ def one_hot(features: DataFrame, col: str = "region", key: str = "order_id") ->
         .select(key, f"{col}_value", (F.col(col) == F.col(f"{col}_value")).cast("int").alias("indicator"))
 
 
+def held_labels(features: DataFrame, basket: DataFrame, top_names: DataFrame) -> DataFrame:
+    """The orders of `features` with `held`, the ranks of the top label names that each order holds."""
+    held = basket.filter("in_basket = 1").join(F.broadcast(top_names.select("name", "rank")), "name") \
+        .groupBy("order_id").agg(F.collect_set("rank").alias("held"))
+    return features.join(held, "order_id", "left").withColumn("held", F.coalesce("held", F.array().cast("array<int>")))
+
+
+def _holds(ranks: str) -> F.Column:
+    return F.array_contains(ranks, F.col("rank")).cast("int")
+
+
+def _per_label(rows: DataFrame, top_names: DataFrame) -> DataFrame:
+    """Each row once per top label name, with `label` and `rank`."""
+    names = top_names.agg(F.collect_list(F.struct("rank", F.col("name").alias("label"))).alias("_labels"))
+    return rows.transform(with_values, names).select(*rows.columns, F.inline("_labels"))
+
+
 def label_table(features: DataFrame, basket: DataFrame, top_names: DataFrame) -> DataFrame:
     """One row per order and top label name: the order's features and y = 1 if the order holds it.
 
     The labels that an order holds are gathered first, so only one row per order is moved, not one per label."""
-    names = top_names.agg(F.collect_list(F.struct("rank", "name")).alias("_labels"))
-    held = basket.filter("in_basket = 1").join(F.broadcast(top_names.select("name", "rank")), "name") \
-        .groupBy("order_id").agg(F.collect_set("rank").alias("_held"))
-    return features.join(held, "order_id", "left").transform(with_values, names).select(
-        "order_id", "region", "month", "weekday", "quantity", "_held", F.inline("_labels")).select(
-        "order_id", F.col("name").alias("label"), "rank", "region", F.col("month").cast("int").alias("month"),
-        F.col("weekday").cast("int").alias("weekday"), F.col("quantity").cast("long").alias("quantity"),
-        F.coalesce(F.array_contains("_held", F.col("rank")), F.lit(False)).cast("int").alias("y"))
+    return _per_label(held_labels(features, basket, top_names), top_names).select(
+        "order_id", "label", "rank", "region", F.col("month").cast("int").alias("month"),
+        F.col("weekday").cast("int").alias("weekday"), F.col("quantity").cast("long").alias("quantity"), _holds("held").alias("y"))
+
+
+def label_counts(orders: DataFrame, top_names: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per label and distinct feature values: `n` orders, of which `y` hold the label.
+
+    An order adds one row for itself (rank 0) and one per label that it holds. Labels are listed once these
+    are counted, so the table moved depends on the distinct feature values, hardly on the orders."""
+    counted = orders.select(*features, F.explode(F.array_append("held", F.lit(0))).alias("rank")) \
+        .groupBy(*features, "rank").agg(F.count(F.lit(1)).alias("n"))
+    found = counted.groupBy(*features).agg(F.map_from_entries(F.collect_list(F.struct("rank", "n"))).alias("found"))
+    return _per_label(found, top_names).select(
+        "label", "rank", *features, F.col("found")[F.lit(0)].alias("n"),
+        F.coalesce(F.col("found")[F.col("rank")], F.lit(0)).alias("y"))
+
+
+def with_likely_labels(orders: DataFrame, scored: DataFrame, features: Sequence[str]) -> DataFrame:
+    """`orders` with `likely`, the ranks of the labels whose `score` is at least 0.5 for the order's features."""
+    likely = scored.groupBy(*features).agg(F.collect_list(F.when(F.col("score") >= 0.5, F.col("rank"))).alias("likely"))
+    return orders.join(likely, list(features))
+
+
+def label_predictions(orders: DataFrame, top_names: DataFrame) -> DataFrame:
+    """Per order and label: whether the order holds it (y) and whether it was likely to (yhat)."""
+    return _per_label(orders.select("order_id", "held", "likely"), top_names) \
+        .select("order_id", "label", _holds("held").alias("y"), _holds("likely").alias("yhat"))
 
 
 def _ratio(num: F.Column, den: F.Column) -> F.Column:

@@ -52,30 +52,45 @@ TEST_SHARE = 0.25
 
 
 def _predictions_name(spark: SparkSession, data_dir: str) -> str:
-    """The table of test predictions for what the folder holds now."""
-    return f"multilabel/{data_tag(data_dir)}/test_predictions/{folder_version(spark, data_dir)}"
+    """The table of test orders, with the labels they hold and those predicted, for what the folder holds now."""
+    return f"multilabel/{data_tag(data_dir)}/test_orders/{folder_version(spark, data_dir)}"
+
+
+def _names_name(predictions: str) -> str:
+    """The table of label names that belongs to a table of predictions."""
+    return f"{predictions}_labels"
 
 
 def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits and stores one model per top label, and writes its predictions for the test orders."""
     name = _predictions_name(spark, data_dir)  # before the reads, so that later files make a new version
-    table = label_table(spark, data_dir)
-    vocab = table.agg(F.array_sort(F.collect_set("region")).alias("_v"))
-    # Orders without a time have no month or weekday; trees see them as their own value, -1.
-    encoded = table.transform(with_values, vocab).select(
-        "order_id", "label", "y", F.coalesce(F.array_position("_v", F.col("region")), F.lit(0)).cast("double").alias("region_index"),
-        F.coalesce("month", F.lit(-1)).alias("month"), F.coalesce("weekday", F.lit(-1)).alias("weekday"),
-        F.coalesce("quantity", F.lit(0)).alias("quantity"))
     tag = data_tag(data_dir)
-    split = write_output(models.random_split(encoded, "order_id", TEST_SHARE), f"multilabel/{tag}/split")
-    trees = label_boosting.fit_labels(
-        split.filter(F.col("part") == "train"), LABEL_FEATURES, RECOMMENDER_ROUNDS, RECOMMENDER_DEPTH, RECOMMENDER_RATE)
+    shop = ShopInputs(spark, data_dir)
+    top = write_output(sales.top_products_by_lines(shop.clean_lines, shop.products, TOP_LABELS), _names_name(name))
+    orders = multilabel.held_labels(_order_features(shop), sales.basket_matrix(shop.clean_lines, shop.products), top)
+    split = write_output(models.random_split(orders, "order_id", TEST_SHARE), f"multilabel/{tag}/split")
+    vocab = split.agg(F.array_sort(F.collect_set("region")).alias("_v"))
+    # Orders without a time have no month or weekday; trees see them as their own value, -1.
+    encoded = split.transform(with_values, vocab).select(
+        "order_id", "part", "held", F.coalesce(F.array_position("_v", F.col("region")), F.lit(0)).cast("double").alias("region_index"),
+        *[F.coalesce(F.col(c).cast("int"), F.lit(-1)).alias(c) for c in ("month", "weekday")],
+        F.coalesce(F.col("quantity").cast("long"), F.lit(0)).alias("quantity"))
+    train, test = (encoded.filter(F.col("part") == part) for part in ("train", "test"))
+    trees = label_boosting.fit_labels(multilabel.label_counts(train, top, LABEL_FEATURES), LABEL_FEATURES,
+                                      RECOMMENDER_ROUNDS, RECOMMENDER_DEPTH, RECOMMENDER_RATE, "n")
     # One folder per model; labels are product names and may be too long for a folder's name.
     named = trees.withColumn("model", F.hex(F.xxhash64("label")))
     stored = write_output(named, f"multilabel/{tag}/models", ["model"]).drop("model")
-    scored = label_boosting.score_labels(split.filter(F.col("part") == "test"), stored, LABEL_FEATURES)
-    return write_output(scored.select("order_id", "label", "y", (F.col("score") >= 0.5).cast("int").alias("yhat")),
-                        name)
+    scored = label_boosting.score_labels(multilabel.label_counts(test, top, LABEL_FEATURES), stored, LABEL_FEATURES)
+    predicted = multilabel.with_likely_labels(test, scored, LABEL_FEATURES).select("order_id", "held", "likely")
+    return multilabel.label_predictions(write_output(predicted, name), top)
+
+
+def _stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The newest predictions for what the folder holds now, or None if there are none."""
+    name = _predictions_name(spark, data_dir)
+    orders, top = latest_output(spark, name), latest_output(spark, _names_name(name))
+    return None if orders is None or top is None else multilabel.label_predictions(orders, top)
 
 
 def multilabel_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +106,7 @@ def product_report(spark: SparkSession, data_dir: str, text: str = "zwart") -> D
     shop = ShopInputs(spark, data_dir)
     names = sales.product_search(shop.clean_lines, shop.products, text)
     lines = sales.lines_per_name(shop.clean_lines, shop.products)
-    stored = latest_output(spark, _predictions_name(spark, data_dir))
+    stored = _stored_predictions(spark, data_dir)
     predictions = _test_predictions(spark, data_dir) if stored is None else stored
     per_label = multilabel.multilabel_report(predictions) \
         .withColumnRenamed("label", "name").withColumnRenamed("support", "true_test")

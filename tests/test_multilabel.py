@@ -78,3 +78,19 @@ def test_label_table_moves_orders_and_not_their_labels(spark):
     assert len(found) == len(expected) and {(r.order_id, r.label): r.y for r in found} == expected
     plan = table._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("Join"), "labels are listed after the join"
+
+
+def test_labels_are_counted_per_distinct_features(spark):
+    orders = spark.range(600).selectExpr(
+        "id AS order_id", "int(id % 3) AS month", "CASE WHEN id % 2 = 0 THEN array(1) WHEN id % 5 = 0 THEN array(1, 2) ELSE array() END AS held")
+    top = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "name string, rank int")
+    counts = multilabel.label_counts(orders, top, ["month"])
+    rows = orders.collect()
+    expected = {(name, m): (200, sum(r.month == m and rank in r.held for r in rows))
+                for rank, name in enumerate("abc", 1) for m in range(3)}
+    assert {(r.label, r.month): (r.n, r.y) for r in counts.collect()} == expected
+    scored = counts.selectExpr("*", "CASE WHEN rank = month + 1 THEN 0.5 ELSE 0.4 END AS score")
+    likely = multilabel.with_likely_labels(orders, scored, ["month"])
+    assert likely.count() == 600, "one row per order, not one per label"
+    assert {(r.order_id, r.label): (r.y, r.yhat) for r in multilabel.label_predictions(likely, top).collect()} == {
+        (r.order_id, name): (int(rank in r.held), int(rank == r.month + 1)) for r in rows for rank, name in enumerate("abc", 1)}
