@@ -94,3 +94,13 @@ def test_labels_are_counted_per_distinct_features(spark):
     assert likely.count() == 600, "one row per order, not one per label"
     assert {(r.order_id, r.label): (r.y, r.yhat) for r in multilabel.label_predictions(likely, top).collect()} == {
         (r.order_id, name): (int(rank in r.held), int(rank == r.month + 1)) for r in rows for rank, name in enumerate("abc", 1)}
+
+
+def test_stored_orders_are_read_back_per_label(spark, tmp_path):
+    (tmp_path / "1.parquet").write_bytes(b"one")
+    name = label_jobs._predictions_name(spark, str(tmp_path))
+    assert label_jobs._stored_predictions(spark, str(tmp_path)) is None
+    write_output(spark.createDataFrame([("a", 1), ("b", 2)], "name string, rank int"), label_jobs._names_name(name))
+    write_output(spark.createDataFrame([(7, [1], []), (8, [], [2])], "order_id long, held array<int>, likely array<int>"), name)
+    found = label_jobs._stored_predictions(spark, str(tmp_path)).collect()
+    assert {tuple(r) for r in found} == {(7, "a", 1, 0), (7, "b", 0, 0), (8, "a", 0, 0), (8, "b", 0, 1)}
