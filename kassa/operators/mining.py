@@ -8,13 +8,18 @@ back to the itemset table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from kassa.operators.values import with_values
+from kassa.session import ensure_checkpoint_dir
 
 MIN_SUPPORT = 0.01
 MIN_LIFT = 1.2
+# Pairs of products that one task counts; about 100 bytes each.
+PAIRS_PER_TASK = 1_000_000
 
 
 def basket_sets(net: DataFrame, key: str = "order_id", item: str = "product_id") -> DataFrame:
@@ -59,16 +64,29 @@ def top_rules(rules: DataFrame, k: int = 10) -> DataFrame:
     return rules.orderBy(F.col("lift").desc(), F.col("support").desc(), "antecedent", "consequent").limit(k)
 
 
+def shared_orders(held: DataFrame) -> DataFrame:
+    """How many orders hold both of two products: ``(product_id, other, shared_orders)``, product_id < other.
+
+    held: each order's distinct products, stored; it is read several times. The pairs are counted first and
+    dealt to as many tasks as they need, so a task's memory does not grow with the orders."""
+    n = F.count("product_id").over(Window.partitionBy("order_id"))
+    found = held.select(n.alias("n")).agg(F.sum((F.col("n") - 1) / 2)).first()[0] or 0
+    tasks = max(math.ceil(found / PAIRS_PER_TASK), held.sparkSession.sparkContext.defaultParallelism)
+    spread = held.repartition(tasks, "order_id")
+    pairs = spread.join(spread.select("order_id", F.col("product_id").alias("other")), "order_id").where("product_id < other")
+    return pairs.select("product_id", "other").repartition(tasks, "product_id", "other") \
+        .groupBy("product_id", "other").agg(F.count(F.lit(1)).alias("shared_orders"))
+
+
 def also_bought(net: DataFrame, k: int = 5) -> DataFrame:
     """For each product the `k` others that share most orders with it, ties by smaller id.
 
     An order counts once for a pair. Pairs are counted before both directions are made, and Spark
     keeps each task's best `k` of a product before it moves any."""
-    held = net.select("order_id", "product_id").repartition("order_id").distinct()
-    pairs = held.join(held.select("order_id", F.col("product_id").alias("other")), "order_id").where("product_id < other")
-    shared = pairs.groupBy("product_id", "other").agg(F.count(F.lit(1)).alias("shared_orders"))
-    both = shared.unionByName(shared.select(
-        F.col("other").alias("product_id"), F.col("product_id").alias("other"), "shared_orders"))
+    ensure_checkpoint_dir(net.sparkSession)
+    held = net.select("order_id", "product_id").distinct().checkpoint()
+    both = shared_orders(held).select("shared_orders", F.inline(F.array(
+        F.struct("product_id", F.col("other").alias("other")), F.struct(F.col("other").alias("product_id"), F.col("product_id").alias("other")))))
     best = Window.partitionBy("product_id").orderBy(F.desc("shared_orders"), "other")
     top = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))

@@ -79,3 +79,12 @@ def test_top_rules_order(basket_df):
     top = mining.top_rules(rules, 5).collect()
     ranked = sorted(rules.collect(), key=lambda r: (-r["lift"], -r["support"], r["antecedent"], r["consequent"]))[:5]
     assert [tuple(r) for r in top] == [tuple(r) for r in ranked]
+
+
+def test_product_pairs_are_dealt_to_more_tasks_when_there_are_more(spark, monkeypatch):
+    monkeypatch.setattr(mining, "PAIRS_PER_TASK", 10)
+    held = spark.createDataFrame([(o, p) for o in range(60) for p in range(o % 3, o % 3 + 5)], "order_id long, product_id long")
+    shared = mining.shared_orders(held)
+    assert shared.rdd.getNumPartitions() == 60
+    expected = {(a, b): 20 * sum(s <= a and b < s + 5 for s in range(3)) for a in range(7) for b in range(a + 1, 7)}
+    assert {(r.product_id, r.other): r.shared_orders for r in shared.collect()} == {k: n for k, n in expected.items() if n}
