@@ -105,6 +105,29 @@ def test_two_crowded_cells_are_not_compared_site_by_site(spark, monkeypatch):
         assert found == linked and len(compared) > 1 and sum(compared) < 400_000
 
 
+@pytest.mark.parametrize("apart", [0.0, 1.6])
+def test_few_pairs_of_cells_are_compared_in_thin_clusters(spark, apart, monkeypatch):
+    """Two thin clouds in many blocks: their sites are linked within blocks, not by pairs of nearby cells."""
+    rng = np.random.default_rng(6)
+    x = rng.normal(0.0, 0.2, size=(1200, 7))
+    x[600:, 0] += apart
+    ids = rng.permutation(len(x)) + 1
+    df = spark.createDataFrame([(int(i), *map(float, p)) for i, p in zip(ids, x)], ["customer_id", *ZC])
+    compared = []
+    plain = segments._compared
+
+    def counting(pairs, *args):
+        compared.append(pairs.count())
+        return plain(pairs, *args)
+
+    monkeypatch.setattr(segments, "_compared", counting)
+    monkeypatch.setattr(segments, "BLOCK_SITES", 200, raising=False)
+    got = {r["customer_id"]: (r["cluster"], r["is_core"]) for r in segments.density_clusters(df, 0.5, 10).collect()}
+    cluster, core = _brute_dbscan(x, ids, 0.5, 10)
+    assert got == {int(i): (int(c), bool(k)) for i, c, k in zip(ids, cluster, core)}
+    assert sum(compared) < len(x)
+
+
 def test_scale_features_constant_and_null_columns(spark):
     rows = [(1, 10.0, None), (2, 10.0, 4.0), (3, 10.0, 8.0)]
     df = spark.createDataFrame(rows, "customer_id long, total_revenue double, avg_order_value double")
