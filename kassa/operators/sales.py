fill_daily_gaps: add the missing days after the only shuffle

Symptom: fill_daily_gaps shuffled every day of every product's history, and built the daily sales twice.
Evidence: on 0.09 GB of shop tables it wrote 488 MB of shuffle data, 245 MB of it calendar days (41.9 million rows) sent to a join with the sale days.
Fix: each sale day now brings the days up to the product's next sale day, so only the sale days are shuffled, once by product, and no join is needed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1868 -> 500 s, shuffle 5.52 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.37 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 599 -> 599 MB; at 6 GB of input CPU 10656 -> 2179 s, shuffle 35.01 -> 13.00 GB, spill 12.83 -> 0.00 GB, read 3.12 -> 2.21 GB, longest task 75 -> 57 s, peak JVM execution memory of a task 1007 -> 729 MB; with hot keys, at 1 GB of input CPU 1828 -> 633 s, shuffle 5.61 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.37 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 666 -> 633 MB.

@@ -144,14 +144,21 @@ def top_products_by_lines(lines: DataFrame, products: DataFrame, k: int = 50) ->
 
 
 def fill_daily_gaps(daily: DataFrame) -> DataFrame:
-    """Zero rows for every day between a product's own first and last sale day."""
-    span = daily.groupBy("product_id").agg(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi"))
-    days = span.select("product_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("sale_date"))
-    sold = daily.withColumn("_sold", F.lit(True))  # a sale day keeps what it has, also an unknown revenue
-    return days.join(sold, ["product_id", "sale_date"], "left").select(
+    """Zero rows for every day between a product's own first and last sale day.
+
+    Each sale day is followed by the days up to the product's next one, so only sale days are shuffled.
+    Sales without a product give one zero row a day; those without a date are left out."""
+    next_sale = F.lead("sale_date").over(Window.partitionBy("product_id").orderBy("sale_date"))
+    dated = daily.filter(F.col("sale_date").isNotNull()).withColumn("_next", next_sale)
+    dated = dated.filter(F.col("product_id").isNotNull() | F.col("_next").isNull() | (F.col("_next") > F.col("sale_date")))
+    until = F.greatest("sale_date", F.date_sub("_next", 1))  # the sale day itself if it is the last or comes again
+    days = dated.select("product_id", "net_units", "revenue", F.col("sale_date").alias("_sold_on"),
+                        F.explode(F.sequence("sale_date", until)).alias("sale_date"))
+    sold = F.col("product_id").isNotNull() & (F.col("sale_date") == F.col("_sold_on"))
+    return days.select(
         "product_id", "sale_date",
-        F.when(F.col("_sold"), F.col("net_units")).otherwise(0).cast("long").alias("net_units"),
-        F.when(F.col("_sold"), F.col("revenue")).otherwise(0.0).alias("revenue"),
+        F.when(sold, F.col("net_units")).otherwise(0).cast("long").alias("net_units"),
+        F.when(sold, F.col("revenue")).otherwise(0.0).alias("revenue"),
     )
 
 

@@ -50,6 +50,24 @@ def test_gap_days_are_zero_and_unknown_revenue_stays_unknown(spark):
     assert filled == [(1, DAY, 2, 9.5), (1, DAY + dt.timedelta(1), 0, 0.0), (1, DAY + dt.timedelta(2), 1, None)]
 
 
+def test_gap_days_of_odd_rows(spark):
+    later = DAY + dt.timedelta(2)
+    rows = [(1, DAY, 2, 9.5), (1, DAY, 3, None), (1, None, 7, 7.0), (1, later, None, 1.0), (2, None, 1, 1.0),
+            (None, DAY, 4, 4.0), (None, DAY, 5, 5.0), (None, later, 6, 6.0), (3, later, 8, 8.0)]
+    daily = spark.createDataFrame(rows, "product_id long, sale_date date, net_units long, revenue double")
+    between = DAY + dt.timedelta(1)
+    expected = [(1, DAY, 2, 9.5), (1, DAY, 3, None), (1, between, 0, 0.0), (1, later, None, 1.0), (3, later, 8, 8.0),
+                (None, DAY, 0, 0.0), (None, between, 0, 0.0), (None, later, 0, 0.0)]
+    assert sorted(map(tuple, sales.fill_daily_gaps(daily).collect()), key=str) == sorted(expected, key=str)
+    assert sales.fill_daily_gaps(daily.limit(0)).count() == 0
+
+
+def test_gap_days_are_added_after_the_only_shuffle(spark):
+    daily = spark.createDataFrame([(1, DAY, 2, 9.5)], "product_id long, sale_date date, net_units long, revenue double")
+    plan = sales.fill_daily_gaps(daily)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
 @pytest.mark.parametrize("text, ids", [("[1,\n2]", [1, 2]), ("[ \t]", []), (" [7 , -8]\n", [7, -8]), ("[1;2]", None), ("[1", None), (None, None)])
 def test_text_baskets(spark, text, ids):
     row = spark.createDataFrame([(text,)], "t string").select(parse_basket_text("t").alias("ids")).first()
