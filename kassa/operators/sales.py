holdout_split: sum up the daily sales once, not again for the cutoff

Symptom: holdout_split computed the filled daily series a second time, only to find its last date.
Evidence: on 0.09 GB of shop tables it wrote 190 MB of shuffle data, 46 MB of it for the cutoff, and its plan filled the gaps twice.
Fix: the cutoff is now the last date of the daily sales before gaps are filled, read in a way that lets Spark reuse the shuffle of the series itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1937 -> 643 s, shuffle 4.58 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 599 -> 599 MB; at 6 GB of input CPU 11531 -> 2884 s, shuffle 29.27 -> 9.69 GB, spill 12.88 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 85 -> 134 s, peak JVM execution memory of a task 1007 -> 863 MB; with hot keys, at 1 GB of input CPU 2008 -> 645 s, shuffle 4.72 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 725 -> 725 MB.

@@ -162,9 +162,12 @@ def fill_daily_gaps(daily: DataFrame) -> DataFrame:
     )
 
 
-def holdout_split(daily: DataFrame, days: int = 30, date_col: str = "sale_date") -> DataFrame:
-    """Cut at the global last date minus ``days``: train on or before the cutoff, test after."""
-    cutoff = daily.agg(F.date_sub(F.max(date_col), days).alias("cutoff"))
+def holdout_split(daily: DataFrame, days: int = 30, date_col: str = "sale_date", dates: DataFrame | None = None) -> DataFrame:
+    """Cut at the global last date minus ``days``: train on or before the cutoff, test after.
+
+    ``dates`` is a table with the same last date that is cheaper to read than ``daily``, such as the sales
+    that a filled series was made from."""
+    cutoff = (daily if dates is None else dates).agg(F.date_sub(F.max(date_col), days).alias("cutoff"))
     return daily.transform(with_values, cutoff).withColumn(
         "part", F.when(F.col(date_col) <= F.col("cutoff"), F.lit("train")).otherwise(F.lit("test")))
 

@@ -93,8 +93,11 @@ def fill_daily_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    filled = sales.fill_daily_gaps(ShopInputs(spark, data_dir).daily_sales)
-    return sales.holdout_split(filled, days).select("product_id", "sale_date", "net_units", "part", "cutoff")
+    daily = ShopInputs(spark, data_dir).daily_sales
+    filled = sales.fill_daily_gaps(daily)
+    # Every day in `daily` has units sold. Reading them here too lets Spark sum up the daily sales once for both uses.
+    sold = daily.filter(F.col("net_units") > 0)
+    return sales.holdout_split(filled, days, dates=sold).select("product_id", "sale_date", "net_units", "part", "cutoff")
 
 
 def first_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,23 @@ def test_gap_days_are_added_after_the_only_shuffle(spark):
     assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
 
 
+def test_holdout_split_sums_up_the_daily_sales_once(spark, data_root):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows reused shuffles before it runs
+    try:
+        plan = sales_jobs.holdout_split(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Generate explode") == 1 and plan.count("FileScan parquet") == 4
+
+
+def test_holdout_split_takes_the_last_date_from_either_table(spark):
+    days = [(1, DAY), (1, DAY + dt.timedelta(3)), (2, None)]
+    daily = spark.createDataFrame(days, "product_id long, sale_date date")
+    expected = [(1, DAY, DAY + dt.timedelta(1), "train"), (1, days[1][1], DAY + dt.timedelta(1), "test"), (2, None, DAY + dt.timedelta(1), "test")]
+    assert sorted(map(tuple, sales.holdout_split(daily, 2).collect())) == expected
+    assert sorted(map(tuple, sales.holdout_split(daily, 2, dates=daily.filter("sale_date > '2025-03-02'")).collect())) == expected
+
+
 @pytest.mark.parametrize("text, ids", [("[1,\n2]", [1, 2]), ("[ \t]", []), (" [7 , -8]\n", [7, -8]), ("[1;2]", None), ("[1", None), (None, None)])
 def test_text_baskets(spark, text, ids):
     row = spark.createDataFrame([(text,)], "t string").select(parse_basket_text("t").alias("ids")).first()
