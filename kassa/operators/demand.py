demand_training_table: find a line's neighbours in one pass per period

Symptom: demand_training_table shuffled every order line many times to find the lines before and after it.
Evidence: on 0.04 GB of lines and products it wrote 654 MB of shuffle data; two passes over day buckets each summed up the days, joined them back and moved all lines again.
Fix: neighbours() can now find both sides at once. Lines are grouped by 30-day period, as the windows after it are, and only each period's first and last line is shuffled again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1126 -> 692 s, shuffle 6.39 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.63 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 638 -> 542 MB; at 6 GB of input CPU 5146 -> 3102 s, shuffle 43.60 -> 24.70 GB, spill 0.06 -> 0.06 GB, read 5.50 -> 3.80 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 1057 -> 666 s, shuffle 6.02 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.63 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 570 -> 542 MB.

@@ -28,18 +28,15 @@ def _valid_lines(lines: DataFrame) -> DataFrame:
 
 def demand_windows(lines: DataFrame) -> DataFrame:
     """Per valid line (non-null product and time): sold_7d, sold_30d, label and forward_label."""
-    base = _valid_lines(lines)
-    order = ["created_on", "line_id"]
-    bucket = F.to_date("created_on")
-    prev = neighbours(base, order, bucket, ["a"], ["product_id"], "prev")
-    both = neighbours(prev, order, bucket, ["a"], ["product_id"], "next")
     at, period = F.col("at"), F.floor(F.col("at") / F.lit(PERIOD))
+    base = _valid_lines(lines).withColumn("at", epoch_micros("created_on")).drop("created_on")
+    both = neighbours(base, ["at", "line_id"], period, ["a"], ["product_id"], "both")
     read_by = F.array(F.lit(0), F.lit(1), F.when(at - period * PERIOD < AHEAD, F.lit(-1)))
     spread = both.select(
         "line_id", "product_id", "a", F.coalesce("prev_a", F.lit(0)).alias("v"), F.coalesce("next_a", F.lit(0)).alias("w"),
-        epoch_micros("created_on").alias("at"))
-    spread = spread.select("*", period.alias("home"), F.explode(F.array_compact(read_by)).alias("_shift")) \
-        .withColumn("period", F.col("home") + F.col("_shift"))
+        "at", F.explode(F.array_compact(read_by)).alias("_shift"))
+    line = F.when(F.col("_shift") == 0, F.col("line_id"))  # only a line's own period returns it
+    spread = spread.withColumns({"period": period + F.col("_shift"), "line_id": line})
     lines_so_far = Window.partitionBy("product_id", "period").orderBy("at", "line_id").rowsBetween(Window.unboundedPreceding, 0)
 
     def until(days: int) -> Window:
@@ -52,9 +49,9 @@ def demand_windows(lines: DataFrame) -> DataFrame:
 
     ahead = F.sum("a").over(until(7)) - F.sum("a").over(until(0))
     return spread.select(
-        "line_id", "product_id", "home", "period", since("v", 7).alias("sold_7d"), since("v", 30).alias("sold_30d"),
+        "line_id", "product_id", "_shift", since("v", 7).alias("sold_7d"), since("v", 30).alias("sold_30d"),
         since("w", 7).alias("label"), ahead.cast("long").alias("forward_label")) \
-        .filter("home = period").drop("home", "period")
+        .filter("_shift = 0").drop("_shift")
 
 
 def trailing_sales(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ calendar day), work inside each ``(key, bucket)`` group, and stitch neighbouring
 through a small per-bucket summary table. Results are exact.
 
 ``running_sums`` gives exact running totals (and therefore row numbers), and ``neighbours``
-gives the previous or next row's values, both in ascending order of the given columns.
+gives the previous or next row's values or both, in ascending order of the given columns.
 """
 
 from __future__ import annotations
@@ -52,14 +52,17 @@ def running_sums(df: DataFrame, order_cols: Sequence[str], bucket: Column, value
 def neighbours(df: DataFrame, order_cols: Sequence[str], bucket: Column, cols: Sequence[str],
                partition_by: Sequence[str] = (), direction: str = "prev") -> DataFrame:
     """Add ``prev_<c>`` (or ``next_<c>``) with the value of ``c`` on the previous (next) row of the
-    same group, rows sorted ascending by ``order_cols``; null on the first (last) row.
+    same group, rows sorted ascending by ``order_cols``; null on the first (last) row. The direction
+    ``both`` adds both. Rows without a group or bucket are left out.
 
     Inside a bucket this is ``lag``/``lead``; the first (last) row of a bucket takes the last (first)
     row of the nearest earlier (later) non-empty bucket, found in a per-bucket summary table.
     """
-    if direction not in ("prev", "next"):
-        raise ValueError("direction must be 'prev' or 'next'")
+    if direction not in ("prev", "next", "both"):
+        raise ValueError("direction must be 'prev', 'next' or 'both'")
     parts = list(partition_by)
+    if direction == "both":
+        return _neighbours_on_both_sides(df, order_cols, bucket, cols, parts)
     d = _with_bucket(df, bucket)
     order = [F.col(c) for c in order_cols]
     w = Window.partitionBy(*parts, _BUCKET).orderBy(*order)
@@ -82,6 +85,32 @@ def neighbours(df: DataFrame, order_cols: Sequence[str], bucket: Column, cols: S
     ])
 
 
+def _neighbours_on_both_sides(df: DataFrame, order_cols: Sequence[str], bucket: Column, cols: Sequence[str],
+                              parts: list[str]) -> DataFrame:
+    """``neighbours`` in both directions, for buckets that mostly hold several rows.
+
+    Only the first and last row of each bucket are shuffled again, by group. There a bucket's first row
+    comes right after the last row of the bucket before it."""
+    def beside(rows: DataFrame, window: Window, prefix: str) -> DataFrame:
+        return rows.select("*", *[F.lag(c).over(window).alias(f"{prefix}prev_{c}") for c in cols],
+                           *[F.lead(c).over(window).alias(f"{prefix}next_{c}") for c in cols])
+
+    d = _with_bucket(df, bucket)
+    for c in (*parts, _BUCKET):
+        d = d.filter(F.col(c).isNotNull())
+    # The rows are sorted once for the ends and once for the rest. Other columns settle ties, so that both agree.
+    order = [*order_cols, *[c for c in df.columns if c not in order_cols and c not in parts]]
+    inside = Window.partitionBy(*parts, _BUCKET).orderBy(*order)
+    local = beside(d, inside, "").withColumns({
+        "_first": F.lag(F.lit(1)).over(inside).isNull(), "_last": F.lead(F.lit(1)).over(inside).isNull()})
+    is_end = F.col("_first") | F.col("_last")
+    ends = beside(local.filter(is_end), Window.partitionBy(*parts).orderBy(_BUCKET, *order), "_far_")
+    found = [f"{side}_{c}" for side in ("prev", "next") for c in cols]
+    far = [F.when(F.col("_first" if c.startswith("prev_") else "_last"), F.col(f"_far_{c}")).otherwise(F.col(c)).alias(c)
+           for c in found]
+    return local.filter(~is_end).select(*df.columns, *found).unionByName(ends.select(*df.columns, *far))
+
+
 def id_bucket(df: DataFrame, id_col: str, n_buckets: int = 4096) -> Column:
     """A bucket column of contiguous id ranges, about ``n_buckets`` of them over the id span.
 
